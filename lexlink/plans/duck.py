@@ -37,3 +37,39 @@ TITLE_WORDS_CTE = (
     "kept AS (SELECT line_no, seq, token, word FROM title_words WHERE word NOT IN (SELECT word FROM stops)), "
     "title_counts AS (SELECT word, count(*)::BIGINT AS cnt FROM kept GROUP BY word)"
 )
+
+_WS = r"' \t\n' || chr(11) || chr(12) || chr(13)"
+_INT = r"'[+-]?[0-9]+'"
+
+# Link feed: one copy per line_id, parsed into good lines and edges.
+LINKS_CTE = (
+    "dedup AS (SELECT line_id, any_value(fetched_at) AS fetched_at, any_value(line) AS line "
+    "FROM link_lines GROUP BY line_id), "
+    "split AS (SELECT line_id, fetched_at, line, "
+    r"line IS NULL OR regexp_full_match(line, '[ \t\n\x0B\f\r]*') AS blank, "
+    "strpos(line, ':') > 0 AS has_colon, "
+    f"trim(split_part(line, ':', 1), {_WS}) AS src_text, "
+    r"regexp_extract_all(split_part(line, ':', 2), '[^ \t\n\x0B\f\r]+') AS pieces FROM dedup), "
+    "classified AS (SELECT line_id, fetched_at, line, "
+    "CASE WHEN blank THEN 'blank' WHEN NOT has_colon THEN 'malformed' "
+    f"WHEN NOT regexp_full_match(src_text, {_INT}) OR try_cast(src_text AS BIGINT) IS NULL THEN 'malformed' "
+    f"WHEN len(list_filter(pieces, lambda p: NOT regexp_full_match(p, {_INT}) "
+    "OR try_cast(p AS BIGINT) IS NULL)) > 0 THEN 'malformed' ELSE 'good' END AS status, "
+    "src_text, pieces FROM split), "
+    "good AS (SELECT line_id, fetched_at, CAST(src_text AS BIGINT) AS src, "
+    "list_transform(pieces, lambda p: CAST(p AS BIGINT)) AS dsts FROM classified WHERE status = 'good'), "
+    "edges AS (SELECT line_id, fetched_at, src, unnest(dsts) AS dst, unnest(range(len(dsts)))::INT AS seq "
+    "FROM good), "
+    "pages AS (SELECT page_id, max(has_line) AS has_line, sum(inb)::BIGINT AS cnt FROM ("
+    "SELECT src AS page_id, 1 AS has_line, 0 AS inb FROM good UNION ALL "
+    "SELECT dst, 0, 1 FROM edges) GROUP BY page_id)"
+)
+
+# League members: trimmed integer spellings, one row per league and id.
+LEAGUE_CTE = (
+    "league_parsed AS (SELECT league, member, CASE WHEN regexp_full_match("
+    r"trim(member, ' \t' || chr(10) || chr(13)), '[+-]?[0-9]+') THEN "
+    r"try_cast(trim(member, ' \t' || chr(10) || chr(13)) AS BIGINT) END AS page_id FROM league_entries), "
+    "members AS (SELECT league, page_id, count(*)::BIGINT AS entries FROM league_parsed "
+    "WHERE page_id IS NOT NULL GROUP BY league, page_id)"
+)
