@@ -73,3 +73,45 @@ LEAGUE_CTE = (
     "members AS (SELECT league, page_id, count(*)::BIGINT AS entries FROM league_parsed "
     "WHERE page_id IS NOT NULL GROUP BY league, page_id)"
 )
+
+# Saved count outputs: distinct lines, split at the first tab, typed per run kind.
+COUNTS_CTE = (
+    "cl AS (SELECT DISTINCT run, kind, line FROM count_lines), "
+    r"cb AS (SELECT run, kind, line, regexp_replace(line, '\r$', '') AS body FROM cl), "
+    "cp AS (SELECT run, kind, line, strpos(body, chr(9)) > 0 AS has_tab, "
+    "CASE WHEN strpos(body, chr(9)) > 0 THEN substr(body, 1, strpos(body, chr(9)) - 1) END AS raw_key, "
+    "CASE WHEN strpos(body, chr(9)) > 0 THEN substr(body, strpos(body, chr(9)) + 1) END AS cnt_text FROM cb), "
+    f"ct AS (SELECT run, kind, line, has_tab, raw_key, CASE WHEN regexp_full_match(cnt_text, {_INT}) "
+    "THEN try_cast(cnt_text AS BIGINT) END AS cnt, "
+    f"CASE WHEN regexp_full_match(trim(raw_key, {_WS}), {_INT}) THEN try_cast(trim(raw_key, {_WS}) AS BIGINT) "
+    "END AS link_id FROM cp), "
+    "count_classified AS (SELECT run, kind, line, CASE WHEN kind = 'link' THEN CAST(link_id AS VARCHAR) "
+    "ELSE raw_key END AS key, cnt, CASE WHEN NOT has_tab THEN 'no_tab' WHEN cnt IS NULL THEN 'bad_count' "
+    "WHEN kind = 'link' AND link_id IS NULL THEN 'bad_key' END AS reason FROM ct), "
+    "saved AS (SELECT run, any_value(kind) AS kind, key, sum(cnt)::BIGINT AS cnt FROM count_classified "
+    "WHERE reason IS NULL GROUP BY run, key)"
+)
+
+# Seeded samples: normalised users, hashed draws, line positions by line_no.
+SAMPLE_CTE = (
+    f"users AS (SELECT DISTINCT {normalize('user_key')} AS user_key FROM sample_requests "
+    f"WHERE user_key IS NOT NULL AND length({normalize('user_key')}) > 0), "
+    "pop AS (SELECT count(*) AS p FROM title_lines), "
+    "numbered AS (SELECT line_no, text, (row_number() OVER (ORDER BY line_no) - 1)::BIGINT AS position "
+    "FROM title_lines), "
+    "draws AS (SELECT u.user_key, d.range::INT AS draw, "
+    "(('0x' || substr(sha1(u.user_key || ':' || CAST(d.range AS VARCHAR)), 1, 15))::BIGINT % pop.p)::BIGINT "
+    "AS position FROM users u CROSS JOIN range(10000) d CROSS JOIN pop), "
+    "drawn AS (SELECT d.user_key, d.draw, d.position, n.line_no, n.text FROM draws d "
+    "JOIN numbered n USING (position)), "
+    "sampled AS (SELECT user_key, line_no, any_value(text) AS text, count(*)::BIGINT AS weight FROM drawn "
+    "GROUP BY user_key, line_no), "
+    "sample_words AS (SELECT user_key, weight, word FROM (SELECT user_key, weight, "
+    f"{normalize('piece')} AS word FROM (SELECT user_key, weight, unnest(regexp_extract_all(text, "
+    f"{ALPHA_TOKEN_RE})) AS piece FROM sampled)) WHERE length(word) > 0 AND word NOT IN "
+    "(SELECT word FROM stop_words WHERE word IS NOT NULL)), "
+    "sample_counts AS (SELECT user_key, word, sum(weight)::BIGINT AS cnt FROM sample_words GROUP BY user_key, word), "
+    "sample_top AS (SELECT user_key, position, word, cnt FROM (SELECT user_key, word, cnt, "
+    "row_number() OVER (PARTITION BY user_key ORDER BY cnt DESC, word ASC)::INT AS position "
+    "FROM sample_counts) WHERE position <= 20)"
+)
