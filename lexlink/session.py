@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
@@ -34,7 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that holds checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Jobs that cut lineage or keep
-    streaming state write below it, never to a machine-local folder.
+    streaming state write below it, never to a machine-local folder. Only a
+    ``local[...]`` session without the setting gets a fresh temporary folder,
+    because there the machine is the whole cluster.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -42,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexlink-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
