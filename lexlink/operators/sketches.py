@@ -53,8 +53,8 @@ def heavy_hitters(df: DataFrame, col: str, report_share: float = 0.001, drop_sha
                  .agg(F.expr(f"approx_top_k(`{col}`, {int(per_bucket)}, {int(tracked)})").alias("_top"),
                       F.count(F.lit(1)).alias("_rows")))
     # One row per bucket, so the window over all of them is small.
-    cands = (per_group.select(F.explode("_top").alias("_item"),
-                              F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+    cands = (per_group.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))
+             .select(F.explode("_top").alias("_item"), "_total")
              .select(F.col("_item.item").alias("_cand"), "_total"))
     exact = (df.select(F.col(col).alias("_cand"))
              .join(F.broadcast(cands), "_cand")

@@ -15,7 +15,7 @@ def integer_statistics(counts: DataFrame, group: list[str] | None = None,
 
     For n counts: Mean = Sum div n and Var = sum((c - Mean)^2) div n, taken
     around the truncated Mean. Squares are summed as DECIMAL(38, 0), so counts
-    above 2^31 do not overflow. An empty input gives no rows. Intended for
+    above 2^31 do not overflow; a Var beyond 64 bits raises instead of wrapping. An empty input gives no rows. Intended for
     bounded sets such as the rows of a top-N cut: one window per group.
     """
     group = group or []
@@ -31,7 +31,7 @@ def integer_statistics(counts: DataFrame, group: list[str] | None = None,
         F.max("_c").alias("Max"),
         F.sum(dev * dev).alias("_sq"),
         F.count(F.lit(1)).alias("_n"),
-    ).withColumn("Var", F.expr("_sq div _n"))
+    ).where(F.col("_n") > 0).withColumn("Var", F.floor(F.col("_sq") / F.col("_n")).cast("bigint"))
     pairs = ", ".join(f"'{s}', `{s}`" for s in STAT_NAMES)
     return agg.select(*group, F.expr(f"stack({len(STAT_NAMES)}, {pairs}) as (stat, value)"))
 
