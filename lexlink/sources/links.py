@@ -16,9 +16,11 @@ from lexlink.functions.text import LINK_SPACE
 
 _PIECE = "[^ \\t\\n\\x0B\\f\\r]+"
 _ONLY_SPACE = "\\A[ \\t\\n\\x0B\\f\\r]*\\z"
-# The target segment holds integers separated by white space, nothing else.
-_TARGETS_SHAPE = ("\\A[ \\t\\n\\x0B\\f\\r]*(?:[+-]?[0-9]+(?:[ \\t\\n\\x0B\\f\\r]+[+-]?[0-9]+)*)?"
-                  "[ \\t\\n\\x0B\\f\\r]*\\z")
+# A character that can never appear in a well-formed target list. The list is
+# checked with this single character class plus a checked cast of every piece,
+# because a repeated regex group recurses once per target in Java and lines
+# may hold thousands of targets.
+_NOT_TARGET_CHAR = "[^ \\t\\n\\x0B\\f\\r0-9+-]"
 
 BLANK, MALFORMED, GOOD = "blank", "malformed", "good"
 
@@ -30,7 +32,7 @@ def parse_adjacency_columns(line: Column) -> dict[str, Column]:
     src_text = F.btrim(F.get(parts, 0), F.lit(LINK_SPACE))
     segment = F.get(parts, 1)
     src = F.when(src_text.rlike(INTEGER_PATTERN), src_text.try_cast("bigint"))
-    shaped = segment.rlike(_TARGETS_SHAPE)
+    shaped = ~segment.rlike(_NOT_TARGET_CHAR)
     dsts = F.when(shaped, F.regexp_extract_all(segment, F.lit(_PIECE), 0).try_cast("array<bigint>"))
     targets_ok = shaped & dsts.isNotNull() & ~F.exists(dsts, lambda d: d.isNull())
     blank = line.isNull() | line.rlike(_ONLY_SPACE)

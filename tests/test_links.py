@@ -109,6 +109,10 @@ def test_daily_counts_use_utc_days(spark, tables):
     ("7: 3.0", "malformed", None, None),
     ("7: #12 1", "malformed", None, None),
     ("7: 12a4", "malformed", None, None),
+    ("7: 1-2", "malformed", None, None),
+    ("7: +-1 4", "malformed", None, None),
+    ("7: - 4", "malformed", None, None),
+    ("7: " + " ".join(str(i) for i in range(6000)), "good", 7, list(range(6000))),
 ])
 def test_parse_rules(spark, line, status, src, dsts):
     df = spark.createDataFrame([(1, datetime(2026, 10, 1), line)], LINK_SCHEMA)
