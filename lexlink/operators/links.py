@@ -33,13 +33,15 @@ def link_count(edges: DataFrame) -> DataFrame:
 def page_table(adj: DataFrame) -> DataFrame:
     """``page_id, has_line, cnt`` for every source of a line and every target.
 
-    Sources contribute ``(src, 1, 0)``, targets ``(dst, 0, 1)``; one ``groupBy``
-    then yields in-degrees with zeros, orphans and dangling targets together.
+    Each line yields ``(src, 1, 0)`` and one ``(dst, 0, 1)`` per target in a
+    single explode; one ``groupBy`` then yields in-degrees with zeros, orphans
+    and dangling targets together.
     """
-    sources = adj.select(F.col("src").alias("page_id"), F.lit(1).alias("_line"), F.lit(0).alias("_in"))
-    targets = explode_links(adj).select(F.col("dst").alias("page_id"), F.lit(0).alias("_line"),
-                                        F.lit(1).alias("_in"))
-    return (sources.unionByName(targets).groupBy("page_id")
+    marks = F.concat(
+        F.array(F.struct(F.col("src").alias("page_id"), F.lit(1).alias("_line"), F.lit(0).alias("_in"))),
+        F.transform("dsts", lambda d: F.struct(d.alias("page_id"), F.lit(0).alias("_line"),
+                                               F.lit(1).alias("_in"))))
+    return (adj.select(F.explode(marks).alias("_m")).select("_m.*").groupBy("page_id")
             .agg((F.max("_line") == 1).alias("has_line"), F.sum("_in").cast("bigint").alias("cnt")))
 
 

@@ -16,7 +16,7 @@ from lexlink.operators.stats import integer_statistics, stat_order
 from lexlink.plans import duck
 from lexlink.sources.lines import write_key_values, write_table
 from lexlink.sources.stopwords import distinct_stop_words
-from lexlink.sources.tables import read_table
+from lexlink.sources.tables import read_table, spread
 
 TOP_TITLES_N = 5
 TOP_CASED_N = 10
@@ -24,7 +24,7 @@ LONG_LINE_CHARS = 1000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "title_lines")
+    return spread(read_table(spark, tables_dir, "title_lines"))
 
 
 def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:

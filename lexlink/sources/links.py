@@ -8,14 +8,13 @@ colon is ignored. Repeated targets and self-links are kept in line order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlink.functions.numbers import INTEGER_PATTERN
 from lexlink.functions.text import LINK_SPACE
 
 _PIECE = "[^ \\t\\n\\x0B\\f\\r]+"
-_ONLY_SPACE = "\\A[ \\t\\n\\x0B\\f\\r]*\\z"
 # A character that can never appear in a well-formed target list. The list is
 # checked with this single character class plus a checked cast of every piece,
 # because a repeated regex group recurses once per target in Java and lines
@@ -25,37 +24,54 @@ _NOT_TARGET_CHAR = "[^ \\t\\n\\x0B\\f\\r0-9+-]"
 BLANK, MALFORMED, GOOD = "blank", "malformed", "good"
 
 
-def parse_adjacency_columns(line: Column) -> dict[str, Column]:
-    """Expressions for ``status``, ``reason``, ``src`` and ``dsts`` of one raw line."""
-    parts = F.split(line, ":", 3)
-    has_colon = F.size(parts) >= 2
-    src_text = F.btrim(F.get(parts, 0), F.lit(LINK_SPACE))
-    segment = F.get(parts, 1)
-    src = F.when(src_text.rlike(INTEGER_PATTERN), src_text.try_cast("bigint"))
-    shaped = ~segment.rlike(_NOT_TARGET_CHAR)
-    dsts = F.when(shaped, F.regexp_extract_all(segment, F.lit(_PIECE), 0).try_cast("array<bigint>"))
-    targets_ok = shaped & dsts.isNotNull() & ~F.exists(dsts, lambda d: d.isNull())
-    blank = line.isNull() | line.rlike(_ONLY_SPACE)
-    reason = (F.when(blank, F.lit(None))
-              .when(~has_colon, F.lit("no_colon"))
-              .when(src.isNull(), F.lit("bad_source"))
+def parse_adjacency(df: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Add ``status``, ``reason``, ``src`` and ``dsts`` parsed from column ``line``.
+
+    The work is staged in separate projections so that each regular
+    expression runs once per line; every step is a JVM expression.
+    """
+    keep = keep if keep is not None else df.columns
+    parts = df.select(*keep, F.split(F.col(line), ":", 3).alias("_parts"))
+    pieces = parts.select(
+        *keep,
+        (F.col(line).isNull() | (F.length(F.btrim(F.col(line), F.lit(LINK_SPACE))) == 0)).alias("_blank"),
+        (F.size("_parts") >= 2).alias("_colon"),
+        F.btrim(F.get(F.col("_parts"), 0), F.lit(LINK_SPACE)).alias("_src"),
+        F.get(F.col("_parts"), 1).alias("_seg"))
+    typed = pieces.select(
+        *keep, "_blank", "_colon",
+        F.when(F.col("_src").rlike(INTEGER_PATTERN), F.col("_src").try_cast("bigint")).alias("_src"),
+        F.when(~F.col("_seg").rlike(_NOT_TARGET_CHAR),
+               F.regexp_extract_all(F.col("_seg"), F.lit(_PIECE), 0).try_cast("array<bigint>")).alias("_dsts"))
+    targets_ok = F.col("_dsts").isNotNull() & (F.size("_dsts") == F.size(F.array_compact("_dsts")))
+    reason = (F.when(F.col("_blank"), F.lit(None).cast("string"))
+              .when(~F.col("_colon"), F.lit("no_colon"))
+              .when(F.col("_src").isNull(), F.lit("bad_source"))
               .when(~targets_ok, F.lit("bad_target")))
-    status = F.when(blank, F.lit(BLANK)).when(reason.isNotNull(), F.lit(MALFORMED)).otherwise(F.lit(GOOD))
-    good = status == F.lit(GOOD)
-    return {"status": status, "reason": reason,
-            "src": F.when(good, src), "dsts": F.when(good, dsts)}
+    flagged = typed.select(*keep, "_blank", "_src", "_dsts", reason.alias("reason"))
+    status = (F.when(F.col("_blank"), F.lit(BLANK))
+              .when(F.col("reason").isNotNull(), F.lit(MALFORMED)).otherwise(F.lit(GOOD)))
+    good = F.col("reason").isNull() & ~F.col("_blank")
+    # Emitting the parsed fields through a one-row generator keeps later filters
+    # (on status, or the non-empty check Spark infers before an explode) above
+    # this point; pushed further down they would repeat the parsing per filter.
+    parsed = F.struct(status.alias("status"), F.col("reason"), F.when(good, F.col("_src")).alias("src"),
+                      F.when(good, F.col("_dsts")).alias("dsts"))
+    return flagged.select(*keep, F.inline(F.array(parsed)))
 
 
 def classify_link_lines(link_lines: DataFrame) -> DataFrame:
     """Each delivered line once, parsed.
 
     Output: ``line_id, fetched_at, line, status, reason, src, dsts``. Copies of a
-    line share its ``line_id`` and are identical, so one copy is kept; the
-    de-duplication is one shuffle on ``line_id``, which spreads evenly.
+    line share its ``line_id`` and are identical, so one copy is kept. The
+    de-duplication is one shuffle on ``line_id``, which spreads evenly, and the
+    parsing runs after it in the shuffle's parallel tasks. On a stream the same
+    ``dropDuplicates`` keeps every seen id in the state store, so a copy
+    arriving in a later batch is dropped too.
     """
     lines = link_lines.select("line_id", "fetched_at", "line").dropDuplicates(["line_id"])
-    cols = parse_adjacency_columns(F.col("line"))
-    return lines.select("line_id", "fetched_at", "line", *(c.alias(n) for n, c in cols.items()))
+    return parse_adjacency(lines)
 
 
 def adjacency(classified: DataFrame) -> DataFrame:
@@ -76,8 +92,7 @@ def read_adjacency(spark: SparkSession, path: str, on_malformed: str = "raise")
     ``on_malformed`` is ``raise`` (fail the job naming the line) or ``drop``.
     """
     raw = spark.read.text(path).withColumnRenamed("value", "line")
-    cols = parse_adjacency_columns(F.col("line"))
-    parsed = raw.select("line", *(c.alias(n) for n, c in cols.items())).where(F.col("status") != BLANK)
+    parsed = parse_adjacency(raw).where(F.col("status") != BLANK)
     if on_malformed == "raise":
         parsed = parsed.withColumn(
             "src", F.when(F.col("status") == GOOD, F.col("src"))
