@@ -1,8 +1,8 @@
 """Iterative graph algorithms on the link multigraph, one Spark job per round.
 
-Each round is a join and an aggregation over DataFrames. Round results are
-persisted and, every few rounds, written with a reliable checkpoint so that
-the lineage stays short and a lost executor only recomputes recent rounds.
+Each round is a join and an aggregation over DataFrames. Every round's result
+is written with a reliable checkpoint, so the plan of the next round starts
+from stored rows and a lost executor recomputes at most the current round.
 Only scalars (a count, a sum, a maximum) reach the Spark driver.
 """
 
@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 from lexlink.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 1
 # A frontier up to this many pages is broadcast into the edge scan.
 FRONTIER_BROADCAST_ROWS = 1_000_000
 
 
 class _Rounds:
-    """Keeps the DataFrame of the current round cached and checkpoints it now and then."""
+    """Checkpoints the DataFrame of each round.
+
+    A round's plan refers to the previous round more than once (a join and an
+    aggregate of it), so without cutting the lineage every round the plan
+    doubles in size per round.
+    """
 
     def __init__(self, spark):
         checkpoint_root(spark)
@@ -30,7 +35,10 @@ class _Rounds:
     def keep(self, df: DataFrame) -> DataFrame:
         self.round += 1
         if self.round % CHECKPOINT_EVERY == 0:
-            df = df.checkpoint(eager=True)
+            # Cached first, so writing the checkpoint reads the rows computed for it.
+            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df = cached.checkpoint(eager=True)
+            cached.unpersist()
         else:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self.previous.append(df)
@@ -101,12 +109,13 @@ def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = N
 
     Breadth-first rounds: the frontier joins the distinct links on their
     source and pages already reached are removed with an anti-join. A small
-    frontier is broadcast, so the cached links are not shuffled.
+    frontier is broadcast, so the cached links are not shuffled. The frontier
+    and the reached set are checkpointed every round: each round's plan then
+    starts from stored rows instead of growing with all earlier rounds.
     """
-    spark = seeds.sparkSession
-    rounds = _Rounds(spark)
-    links = (edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    frontier = rounds.keep(seeds.select("page_id").distinct())
+    checkpoint_root(seeds.sparkSession)
+    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    frontier = seeds.select("page_id").distinct().checkpoint(eager=True)
     reached = frontier.select("page_id", F.lit(0).alias("hops"))
     size = frontier.count()
     hop = 0
@@ -115,13 +124,11 @@ def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = N
         front = frontier.select(F.col("page_id").alias("src"))
         if size <= FRONTIER_BROADCAST_ROWS:
             front = F.broadcast(front)
-        step = (links.join(front, "src", "left_semi").select(F.col("dst").alias("page_id")).distinct()
-                .join(reached.select("page_id"), "page_id", "left_anti"))
-        frontier = rounds.keep(step)
+        frontier = (links.join(front, "src", "left_semi").select(F.col("dst").alias("page_id")).distinct()
+                    .join(reached.select("page_id"), "page_id", "left_anti")
+                    .checkpoint(eager=True))
         size = frontier.count()
-        reached = reached.unionByName(frontier.select("page_id", F.lit(hop).alias("hops")))
-        if hop % CHECKPOINT_EVERY == 0:
-            reached = reached.checkpoint(eager=True)
+        reached = reached.unionByName(frontier.select("page_id", F.lit(hop).alias("hops"))).checkpoint(eager=True)
     links.unpersist()
     return reached.select("page_id", F.col("hops").cast("int").alias("hops"))
 

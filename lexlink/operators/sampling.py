@@ -31,11 +31,22 @@ def sample_users(requests: DataFrame, col: str = "user_key") -> DataFrame:
             .where(F.col("user_key").isNotNull()).distinct())
 
 
-def seeded_draws(users: DataFrame, population: int, draws: int = DRAWS) -> DataFrame:
-    """``user_key, draw, position``: ``draws`` hashed positions in ``[0, population)`` per user."""
+def seeded_draws(users: DataFrame, population: int, draws: int = DRAWS, chunk: int = 1000) -> DataFrame:
+    """``user_key, draw, position``: ``draws`` hashed positions in ``[0, population)`` per user.
+
+    Each user's draws are cut into chunks of ``chunk``; the few chunk rows are
+    spread over the cluster before they expand into draws, so the hashing runs
+    in parallel even when there are only a handful of users.
+    """
     if population <= 0:
         raise ValueError("cannot draw from an empty corpus")
-    seeded = users.select("user_key", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("draw"))
+    chunks = -(-draws // chunk)
+    parallelism = users.sparkSession.sparkContext.defaultParallelism
+    spread = (users.select("user_key", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"))
+              .repartition(parallelism, "user_key", "_chunk"))
+    first = F.col("_chunk") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk - 1), F.lit(draws - 1))
+    seeded = spread.select("user_key", F.explode(F.sequence(first, last)).alias("draw"))
     digest = F.sha1(F.concat(F.col("user_key"), F.lit(":"), F.col("draw").cast("string")))
     value = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
     return seeded.select("user_key", F.col("draw").cast("int").alias("draw"),
