@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlink.operators.joins import is_small
+from lexlink.operators.ranking import top_n
 
 # A set of league member ids is shipped to every task only up to this many ids.
 MEMBER_BROADCAST_ROWS = 2_000_000
@@ -76,6 +77,30 @@ def member_link_count(edges: DataFrame, members: DataFrame) -> DataFrame:
     return members.select("league", "page_id").join(counts, "page_id").select("league", "page_id", "cnt")
 
 
+def league_links(edges: DataFrame, league: DataFrame) -> DataFrame:
+    """Edges that point at a page of ``league`` (``page_id``); a repeated id has no effect."""
+    ids = league.select("page_id").where(F.col("page_id").isNotNull()).distinct()
+    side = F.broadcast(ids) if is_small(ids, MEMBER_BROADCAST_ROWS) else ids
+    return edges.join(side, edges["dst"] == side["page_id"], "left_semi")
+
+
+def league_link_count(edges: DataFrame, league: DataFrame) -> DataFrame:
+    """``page_id, cnt``: in-degree of the linked pages of one league list."""
+    return link_count(league_links(edges, league))
+
+
+def popularity_league(edges: DataFrame, league: DataFrame) -> DataFrame:
+    """``page_id, rank`` for one league list, ordered by ``(cnt, page_id)``; unlinked pages are omitted."""
+    counts = league_link_count(edges, league).withColumn("_league", F.lit(0))
+    ranked = rank_within_groups(counts, "_league")
+    return ranked.orderBy("cnt", "page_id").select("page_id", "rank")
+
+
+def top_popular_links(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``page_id, cnt``: the ``n`` greatest ``(cnt, page_id)`` pairs, ascending."""
+    return top_n(link_count(edges), "page_id", n)
+
+
 def rank_within_groups(counts: DataFrame, group: str = "league", cnt: str = "cnt") -> DataFrame:
     """Add ``rank``: the number of rows of the same group with a strictly smaller ``cnt``.
 

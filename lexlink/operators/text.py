@@ -17,6 +17,8 @@ from lexlink.functions.text import (
     normalize_word,
 )
 from lexlink.operators.joins import maybe_broadcast
+from lexlink.operators.ranking import top_n
+from lexlink.operators.stats import integer_statistics
 from lexlink.sources.stopwords import SHORT_STOP_WORDS, distinct_stop_words
 
 # A stop list is shipped to every task only below this many distinct entries.
@@ -123,3 +125,21 @@ def sample_words(lines: DataFrame, stop_words: DataFrame, col: str = "text",
     pieces = (tokenize_regex(lines, col, keep=keep)
               .select(*(keep or []), normalize_word(F.col("token")).alias("word")))
     return remove_stopwords(drop_empty_tokens(pieces), stop_words)
+
+
+def top_titles(lines: DataFrame, stop_words: DataFrame, col: str = "text", n: int = 10,
+               delimiters: str = TITLE_DELIMITERS) -> DataFrame:
+    """``word, cnt``: the ``n`` greatest ``(cnt, word)`` title-word pairs, ascending."""
+    return top_n(title_count(lines, stop_words, col, delimiters), "word", n)
+
+
+def top_cased_words(lines: DataFrame, col: str = "text", n: int = 10, stop_words=SHORT_STOP_WORDS,
+                    delimiters: str = TITLE_DELIMITERS) -> DataFrame:
+    """``word, cnt``: the ``n`` greatest case-preserving ``(cnt, word)`` pairs, ascending."""
+    return top_n(cased_word_count(lines, col, stop_words, delimiters), "word", n)
+
+
+def top_title_statistics(lines: DataFrame, stop_words: DataFrame, col: str = "text", n: int = 10,
+                         delimiters: str = TITLE_DELIMITERS) -> DataFrame:
+    """``stat, value``: Mean, Sum, Min, Max and Var of the top-``n`` title-word counts."""
+    return integer_statistics(top_titles(lines, stop_words, col, n, delimiters))

@@ -2,7 +2,7 @@
 
 from lexlink.sources.tables import read_table
 from lexlink.sources.lines import (
-    read_lines, read_indexed_lines, write_key_values, write_keys, write_table,
+    read_lines, read_indexed_lines, read_side_list, write_key_values, write_keys, write_table,
 )
 from lexlink.sources.links import (
     classify_link_lines, adjacency, link_quarantine, read_adjacency,
@@ -12,7 +12,7 @@ from lexlink.sources.leagues import classify_league_entries, league_members, unu
 from lexlink.sources.stopwords import DEFAULT_STOP_WORDS, SHORT_STOP_WORDS, stop_word_frame
 
 __all__ = [
-    "read_table", "read_lines", "read_indexed_lines", "write_key_values", "write_keys",
+    "read_table", "read_lines", "read_indexed_lines", "read_side_list", "write_key_values", "write_keys",
     "write_table", "classify_link_lines", "adjacency", "link_quarantine", "read_adjacency",
     "classify_count_lines", "saved_counts", "count_quarantine", "read_counts",
     "classify_league_entries", "league_members", "unusable_league_entries",

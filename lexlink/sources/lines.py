@@ -29,7 +29,6 @@ def read_indexed_lines(spark: SparkSession, path: str) -> DataFrame:
             .select("line_no", "text"))
 
 
-
 def write_key_values(df: DataFrame, path: str, key: str | Column, value: str | Column,
                      order: list[str | Column] | None = None, single_file: bool = False,
                      mode: str = "errorifexists") -> None:
@@ -75,4 +74,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-__all__ = ["read_lines", "read_indexed_lines", "write_key_values", "write_keys", "write_table"]
+def read_side_list(spark: SparkSession, path: str, dtype: str = "string") -> DataFrame:
+    """One ``value`` per line of a small side file (stop words, league ids), not trimmed.
+
+    ``dtype`` other than ``string`` casts strictly; lines that do not cast are dropped.
+    """
+    values = spark.read.text(path)
+    if dtype != "string":
+        values = values.select(F.col("value").try_cast(dtype).alias("value")).where(F.col("value").isNotNull())
+    return values

@@ -121,3 +121,23 @@ def test_parse_rules(spark, line, status, src, dsts):
         assert row.status == "blank"
     else:
         assert (row.status, row.src, row.dsts) == (status, src, dsts)
+
+
+def test_single_league_operators(spark, tables):
+    from lexlink.operators import links as L
+    from lexlink.sources.links import adjacency
+    edges = L.explode_links(adjacency(classify_link_lines(spark.read.parquet(f"{tables}/link_lines.parquet"))))
+    league = spark.createDataFrame([(int(m),) for m in LEAGUE], "page_id bigint")
+    assert _map(L.league_link_count(edges, league)) == {2: 2, 3: 3, 4: 2, 9: 1}
+    assert [(r.page_id, r.rank) for r in L.popularity_league(edges, league).collect()] == [(9, 0), (2, 1), (4, 1), (3, 3)]
+    assert [(r.page_id, r.cnt) for r in L.top_popular_links(edges, 2).collect()] == [(4, 2), (3, 3)]
+
+
+def test_side_list_reader(spark, scratch):
+    import os
+    from lexlink.sources.lines import read_side_list
+    path = os.path.join(scratch, "league.txt")
+    with open(path, "w") as f:
+        f.write("1\n2\n3\n3\nx\n42")
+    assert sorted(r.value for r in read_side_list(spark, path, "bigint").collect()) == [1, 2, 3, 3, 42]
+    assert [r.value for r in read_side_list(spark, path).collect()][-1] == "42"

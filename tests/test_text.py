@@ -155,3 +155,13 @@ def test_heavy_hitter_bounds(spark):
     from lexlink.operators.sketches import heavy_hitters
     got = {r.word: r.est for r in heavy_hitters(df, "word").collect()}
     assert got == {"hot": 300.0, "warm": 30.0}
+
+
+def test_text_compositions(spark, scratch):
+    tables = _tables(spark, scratch)
+    lines = spark.read.parquet(f"{tables}/title_lines.parquet")
+    stops = stop_word_frame(spark)
+    assert [(r.word, r.cnt) for r in text.top_titles(lines, stops, n=2).collect()] == [("york", 2), ("new", 3)]
+    assert [(r.word, r.cnt) for r in text.top_cased_words(lines, n=2).collect()] == [("York", 2), ("New", 3)]
+    stats = {r.stat: r.value for r in text.top_title_statistics(lines, stops, n=3).collect()}
+    assert stats == {"Mean": 2, "Sum": 7, "Min": 2, "Max": 3, "Var": 0}
