@@ -36,3 +36,34 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "position"
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
     return (tagged.join(F.broadcast(offsets), "_part")
             .select(*columns, (F.col("_offset") + local + F.lit(start)).alias(name)))
+
+
+def number_unique_keys(df: DataFrame, key: str, name: str = "position",
+                       rows_per_bucket: int = 1 << 20) -> DataFrame:
+    """Add ``name``: the 0-based rank of the unique integer ``key``, without sampling or checkpoint.
+
+    Keys fall into fixed-width buckets; each bucket holds at most its width in
+    rows because keys are unique. A row's rank is the number of rows in lower
+    buckets (a running sum over the bucket counts, one row per bucket) plus its
+    rank within its own bucket. When the keys are exactly 0 .. n-1 the key is
+    its own rank and nothing is computed.
+    """
+    spark = df.sparkSession
+    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats["n"] == 0:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    if lo == 0 and hi == n - 1:
+        return df.withColumn(name, F.col(key).cast("bigint"))
+    parallelism = spark.sparkContext.defaultParallelism
+    buckets = max(parallelism, -(-n // rows_per_bucket))
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    bucketed = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most ``buckets`` rows, so the running sum and its broadcast are bounded.
+    offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("_bucket").orderBy(key)
+    return (bucketed.join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + F.row_number().over(within) - F.lit(1))
+            .drop("_bucket", "_offset"))

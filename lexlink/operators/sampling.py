@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexlink.functions.text import normalize_word
 from lexlink.operators import ranking, text
-from lexlink.operators.numbering import number_rows
+from lexlink.operators.numbering import number_unique_keys
 
 DRAWS = 10_000
 TOP_WORDS = 20
@@ -54,8 +54,8 @@ def seeded_draws(users: DataFrame, population: int, draws: int = DRAWS, chunk: i
 
 
 def line_positions(lines: DataFrame, order: str = "line_no") -> DataFrame:
-    """``line_no, position``: 0-based rank of every line by ``line_no``."""
-    return number_rows(lines.select(order), [F.col(order)], "position")
+    """``line_no, position``: 0-based rank of every line by its unique ``line_no``."""
+    return number_unique_keys(lines.select(order), order, "position")
 
 
 def draws_with_lines(users: DataFrame, lines: DataFrame, draws: int = DRAWS) -> DataFrame:

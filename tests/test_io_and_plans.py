@@ -113,3 +113,13 @@ def test_link_count_reads_only_needed_columns(spark):
 def test_saved_counts_shuffle_once(spark):
     plan = saved_counts.parse_saved_counts(spark, oracle.data_dir("sf0.001"))._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange hashpartitioning") == 1
+
+
+def test_number_unique_keys_with_gaps(spark):
+    from lexlink.operators.numbering import number_unique_keys
+    keys = [k * k + (7 if k % 3 else 0) for k in range(3000)] + [10**15]
+    df = spark.createDataFrame([(k,) for k in keys], "line_no bigint").repartition(4)
+    got = {r.line_no: r.position for r in number_unique_keys(df, "line_no", rows_per_bucket=100).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
+    dense = spark.createDataFrame([(k,) for k in range(50)], "line_no bigint")
+    assert {r.line_no: r.position for r in number_unique_keys(dense, "line_no").collect()} == {k: k for k in range(50)}
