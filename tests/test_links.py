@@ -141,3 +141,10 @@ def test_side_list_reader(spark, scratch):
         f.write("1\n2\n3\n3\nx\n42")
     assert sorted(r.value for r in read_side_list(spark, path, "bigint").collect()) == [1, 2, 3, 3, 42]
     assert [r.value for r in read_side_list(spark, path).collect()][-1] == "42"
+
+
+def test_component_sizes(spark, tables):
+    from lexlink.plans import graph as graph_jobs
+    got = [(r.component, r.pages, r.links) for r in graph_jobs.component_sizes(spark, tables).collect()]
+    # 1-2-3-4-9-6 are joined; 5 links only to itself; 7 has no links.
+    assert got == [(1, 6, 8), (5, 1, 1), (7, 1, 0)]
