@@ -7,6 +7,7 @@ source and its ordered targets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,22 +231,29 @@ TOP_POPULAR_LINKS_PER_DAY_SQL = (
 
 
 def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row of feed and graph totals: deliveries, bad lines, edges, pages, orphans, ..."""
+    """One row of feed and graph totals: deliveries, bad lines, edges, pages, orphans, ...
+
+    The parsed lines feed four aggregates; they are cached while the single
+    result row is computed, so the feed is parsed once, and released after.
+    """
     raw = read_table(spark, tables_dir, "link_lines")
-    classified = _classified(spark, tables_dir)
+    classified = _classified(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     adj = adjacency(classified)
     edges = L.explode_links(adj)
     pages = L.page_table(adj)
     status = F.col("status")
+    good = status == GOOD
     frames = [
         raw.agg(F.count(F.lit(1)).alias("rows")),
+        # Edge and self-link totals are summed per line from the target lists, without an explode.
         classified.agg(F.count(F.lit(1)).alias("lines"),
                        F.count_if(status == BLANK).alias("blank_lines"),
                        F.count_if(status == MALFORMED).alias("malformed_lines"),
-                       F.count_if(status == GOOD).alias("good_lines"),
-                       F.count_if((status == GOOD) & (F.size("dsts") == 0)).alias("empty_lines")),
-        edges.agg(F.count(F.lit(1)).alias("edges"),
-                  F.count_if(F.col("src") == F.col("dst")).alias("self_links")),
+                       F.count_if(good).alias("good_lines"),
+                       F.count_if(good & (F.size("dsts") == 0)).alias("empty_lines"),
+                       F.coalesce(F.sum(F.when(good, F.size("dsts"))), F.lit(0)).alias("edges"),
+                       F.coalesce(F.sum(F.when(good, F.size(F.filter("dsts", lambda d: d == F.col("src"))))),
+                                  F.lit(0)).alias("self_links")),
         edges.select("src", "dst").distinct().agg(F.count(F.lit(1)).alias("distinct_edges")),
         pages.agg(F.count_if("has_line").alias("sources"),
                   F.count_if(F.col("cnt") > 0).alias("targets"),
@@ -255,7 +263,11 @@ def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     cols = ["rows", "lines", "blank_lines", "malformed_lines", "good_lines", "empty_lines", "sources",
             "edges", "distinct_edges", "self_links", "targets", "pages", "orphans", "dangling"]
-    return combine_single_rows(frames, cols)
+    try:
+        row = combine_single_rows(frames, cols).first()
+    finally:
+        classified.unpersist()
+    return spark.createDataFrame([tuple(row)], ", ".join(f"{c} bigint" for c in cols))
 
 
 LINK_GRAPH_SUMMARY_SQL = (

@@ -183,15 +183,15 @@ def title_token_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.count_if(F.col("text").isNull()).alias("null_lines"))
     words = text.normalize_tokens(text.tokenize_delimited(lines, "text"))
     flagged = text.flag_stopwords(words, _stops(spark, tables_dir))
+    # One pass over the tokens: the distinct count ignores the NULLs given to stop words.
     per_token = flagged.agg(
         F.count(F.lit(1)).alias("tokens"),
         F.count_if("stopped").alias("stopped"),
         F.count_if(~F.col("stopped")).alias("kept"),
-        F.count_if(~F.col("stopped") & (F.col("word") == "")).alias("empty_words"))
-    distinct = (flagged.where(~F.col("stopped")).select("word").distinct()
-                .agg(F.count(F.lit(1)).alias("distinct_words")))
+        F.count_if(~F.col("stopped") & (F.col("word") == "")).alias("empty_words"),
+        F.count_distinct(F.when(~F.col("stopped"), F.col("word"))).alias("distinct_words"))
     cols = ["lines", "null_lines", "tokens", "stopped", "kept", "empty_words", "distinct_words"]
-    return combine_single_rows([per_line, per_token, distinct], cols)
+    return combine_single_rows([per_line, per_token], cols)
 
 
 TITLE_TOKEN_SUMMARY_SQL = (
