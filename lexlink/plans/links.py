@@ -317,7 +317,12 @@ LEAGUE_LINK_COUNT_SQL = (f"WITH {duck.LINKS_CTE}, {duck.LEAGUE_CTE}, {_LEAGUE_CO
 
 def popularity_league_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``league, page_id, rank``: members ranked from 0 (least linked) by inbound edges."""
-    return L.rank_within_groups(league_link_count(spark, tables_dir)).select("league", "page_id", "rank")
+    return _ranked(spark, tables_dir).select("league", "page_id", "rank")
+
+
+def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    largest = L.largest_group_size(_members(spark, tables_dir))
+    return L.rank_within_groups(league_link_count(spark, tables_dir), largest_group=largest)
 
 
 POPULARITY_LEAGUE_SQL = (f"WITH {duck.LINKS_CTE}, {duck.LEAGUE_CTE}, {_LEAGUE_COUNTS_CTE} "
@@ -327,7 +332,7 @@ POPULARITY_LEAGUE_SQL = (f"WITH {duck.LINKS_CTE}, {duck.LEAGUE_CTE}, {_LEAGUE_CO
 
 def run_popularity_league_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write ``page<TAB>rank`` lines in one folder per league, ascending by ``(cnt, page_id)``."""
-    ranked = L.rank_within_groups(league_link_count(spark, tables_dir))
+    ranked = _ranked(spark, tables_dir)
     lines = ranked.select("league", F.concat_ws("\t", F.col("page_id").cast("string"),
                                                 F.col("rank").cast("string")).alias("value"),
                           "cnt", "page_id")
