@@ -105,3 +105,38 @@ def test_sample_answers_once_per_user(spark, scratch, scale):
         lambda stream, st: [stream_sampling.start_sampled_top_words(stream, lines, stops, st)])
     got = oracle.spark_rows(stream_sampling.sampled_top_words_table(spark, state))
     assert got == oracle.spark_rows(sampling.sampled_top_words_job(spark, d))
+
+
+def test_upsert_log_compaction_keeps_the_current_table(spark, scratch):
+    from lexlink.streaming.changelog import UpsertLog
+    keyed = UpsertLog(os.path.join(scratch, "keyed"), "k bigint, v bigint", ["k"], compact_every=2)
+    snap = UpsertLog(os.path.join(scratch, "snap"), "g string, k bigint, v bigint", ["g", "k"], scope=["g"],
+                     compact_every=2)
+    assert keyed.current(spark).count() == 0
+    expected_keyed, expected_snap = {}, {}
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
+        keyed.append(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
+        expected_keyed.update(dict(rows))
+        group = "a" if batch % 2 else "b"
+        snap_rows = [(group, k, batch) for k in range(batch + 1)]
+        snap.append(spark.createDataFrame(snap_rows, "g string, k bigint, v bigint"), batch)
+        expected_snap[group] = {(group, k, v) for _, k, v in snap_rows}
+        if batch == 4:  # a re-run batch appends the same rows again
+            keyed.append(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
+        assert {r.k: r.v for r in keyed.current(spark).collect()} == expected_keyed
+        assert {tuple(r) for r in snap.current(spark).collect()} == set().union(*expected_snap.values())
+    assert keyed._latest_base(spark)[1] == 5
+
+
+def test_streams_resume_with_frequent_compaction(spark, scratch, monkeypatch):
+    import lexlink.streaming.changelog as changelog
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    d = oracle.data_dir(SCALE)
+    state = _run_in_two_phases(spark, os.path.join(scratch, "c"), "link_lines", "line_id",
+                               stream_links.start_link_count, copies=True)
+    assert oracle.spark_rows(stream_links.link_count_table(spark, state)) == oracle.spark_rows(links.link_count(spark, d))
+    state = _run_in_two_phases(spark, os.path.join(scratch, "t"), "link_lines", "line_id",
+                               stream_links.start_top_popular_links, copies=True)
+    assert (oracle.spark_rows(stream_links.top_popular_links_table(spark, state))
+            == oracle.spark_rows(links.top_popular_links_job(spark, d)))
