@@ -34,16 +34,16 @@ def link_count(edges: DataFrame) -> DataFrame:
 def page_table(adj: DataFrame) -> DataFrame:
     """``page_id, has_line, cnt`` for every source of a line and every target.
 
-    Each line yields ``(src, 1, 0)`` and one ``(dst, 0, 1)`` per target in a
-    single explode; one ``groupBy`` then yields in-degrees with zeros, orphans
-    and dangling targets together.
+    One explode of ``[src] + dsts`` per line marks the source and every target;
+    one ``groupBy`` then yields in-degrees with zeros, orphans and dangling
+    targets together.
     """
-    marks = F.concat(
-        F.array(F.struct(F.col("src").alias("page_id"), F.lit(1).alias("_line"), F.lit(0).alias("_in"))),
-        F.transform("dsts", lambda d: F.struct(d.alias("page_id"), F.lit(0).alias("_line"),
-                                               F.lit(1).alias("_in"))))
-    return (adj.select(F.explode(marks).alias("_m")).select("_m.*").groupBy("page_id")
-            .agg((F.max("_line") == 1).alias("has_line"), F.sum("_in").cast("bigint").alias("cnt")))
+    # Position 0 of each list is the line's own source, later positions its targets.
+    pages = F.concat(F.array(F.col("src")), F.col("dsts"))
+    return (adj.select(F.posexplode(pages).alias("_pos", "page_id"))
+            .groupBy("page_id")
+            .agg((F.min("_pos") == 0).alias("has_line"),
+                 F.count_if(F.col("_pos") > 0).cast("bigint").alias("cnt")))
 
 
 def link_count_all_pages(adj: DataFrame) -> DataFrame:
