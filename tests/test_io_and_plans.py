@@ -123,3 +123,30 @@ def test_number_unique_keys_with_gaps(spark):
     assert got == {k: i for i, k in enumerate(sorted(keys))}
     dense = spark.createDataFrame([(k,) for k in range(50)], "line_no bigint")
     assert {r.line_no: r.position for r in number_unique_keys(dense, "line_no").collect()} == {k: k for k in range(50)}
+
+
+def test_read_lines_splits_lf_cr_and_crlf(spark, scratch):
+    folder = _text_files(os.path.join(scratch, "lines"), "t.txt", "a\nb\r\nc\rd")
+    assert sorted(r.text for r in line_io.read_lines(spark, folder).collect()) == ["a", "b", "c", "d"]
+
+
+def test_quarantine_reasons(spark):
+    from datetime import datetime
+    from lexlink.sources.counts import count_quarantine, saved_counts
+    from lexlink.sources.links import classify_link_lines, link_quarantine
+    feed = spark.createDataFrame(
+        [(1, datetime(2026, 10, 1), "7"), (2, datetime(2026, 10, 1), "x7: 1"), (3, datetime(2026, 10, 1), "7: 1 y"),
+         (3, datetime(2026, 10, 1), "7: 1 y"), (4, datetime(2026, 10, 1), "8: 1")],
+        "line_id bigint, fetched_at timestamp, line string")
+    got = sorted((r.line_id, r.reason) for r in link_quarantine(classify_link_lines(feed)).collect())
+    assert got == [(1, "no_colon"), (2, "bad_source"), (3, "bad_target")]
+    lines = spark.createDataFrame(
+        [("r1", "word", "a\t1"), ("r1", "word", "a\t1"), ("r1", "word", "b"), ("r1", "word", "c\t1,204"),
+         ("r1", "word", "d\t2\t3"), ("r1", "word", "\t4\r"), ("r2", "link", "0042\t5"), ("r2", "link", "42\t5"),
+         ("r2", "link", "x\t1"), ("r2", "link", "7\t3000000000")],
+        "run string, kind string, line string")
+    reasons = sorted((r.run, r.line, r.reason) for r in count_quarantine(lines).collect())
+    assert reasons == [("r1", "b", "no_tab"), ("r1", "c\t1,204", "bad_count"), ("r1", "d\t2\t3", "bad_count"),
+                       ("r2", "x\t1", "bad_key")]
+    counts = {(r.run, r.key): r.cnt for r in saved_counts(lines).collect()}
+    assert counts == {("r1", "a"): 1, ("r1", ""): 4, ("r2", "42"): 10, ("r2", "7"): 3000000000}
