@@ -150,3 +150,35 @@ def test_quarantine_reasons(spark):
                        ("r2", "x\t1", "bad_key")]
     counts = {(r.run, r.key): r.cnt for r in saved_counts(lines).collect()}
     assert counts == {("r1", "a"): 1, ("r1", ""): 4, ("r2", "42"): 10, ("r2", "7"): 3000000000}
+
+
+def _folder_lines(folder):
+    rows = []
+    for part in sorted(f for f in os.listdir(folder) if f.startswith("part-")):
+        rows += [line.rstrip("\n") for line in open(os.path.join(folder, part))]
+    return rows
+
+
+def test_league_files_are_ordered_by_count(spark, scratch):
+    d = oracle.data_dir("sf0.01")
+    out = os.path.join(scratch, "ranks")
+    links.run_popularity_league_job(spark, d, out)
+    counts = {(r.league, r.page_id): r.cnt for r in links.league_link_count(spark, d).collect()}
+    leagues = [f[len("league="):] for f in os.listdir(out) if f.startswith("league=")]
+    assert leagues and len(leagues) == len({k[0] for k in counts})
+    for league in leagues:
+        rows = [tuple(int(x) for x in line.split("\t")) for line in _folder_lines(os.path.join(out, f"league={league}"))]
+        keys = [(counts[(league, page)], page) for page, _ in rows]
+        assert keys == sorted(keys)
+        assert [rank for _, rank in rows] == sorted(rank for _, rank in rows)
+
+
+def test_sample_files_are_in_position_order(spark, scratch):
+    d = oracle.data_dir("sf0.001")
+    out = os.path.join(scratch, "samples")
+    sampling.run_sampled_top_words_job(spark, d, out)
+    expected = {}
+    for r in sampling.sampled_top_words_job(spark, d).collect():
+        expected.setdefault(r.user_key, []).append((r.position, r.word))
+    for user, words in expected.items():
+        assert _folder_lines(os.path.join(out, f"user_key={user}")) == [w for _, w in sorted(words)]
