@@ -8,6 +8,8 @@ Only scalars (a count, a sum, a maximum) reach the Spark driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,23 +106,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return ranks.select("page_id", "score")
 
 
+# The reached set is rebuilt from the per-round frontiers and collapsed this often.
+COLLAPSE_EVERY = 8
+
+
 def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page_id, hops``: fewest forward links from any seed; seeds have 0.
 
     Breadth-first rounds: the frontier joins the distinct links on their
     source and pages already reached are removed with an anti-join. A small
-    frontier is broadcast, so the cached links are not shuffled. The frontier
-    and the reached set are checkpointed every round: each round's plan then
-    starts from stored rows instead of growing with all earlier rounds.
+    frontier is broadcast, so the cached links are not shuffled. Each
+    frontier is checkpointed; the reached set is the union of the stored
+    frontiers, collapsed into one checkpoint every few rounds, so plans grow
+    by one scan per round and never double.
     """
     checkpoint_root(seeds.sparkSession)
     links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     frontier = seeds.select("page_id").distinct().checkpoint(eager=True)
-    reached = frontier.select("page_id", F.lit(0).alias("hops"))
+    layers = [frontier.select("page_id", F.lit(0).alias("hops"))]
     size = frontier.count()
     hop = 0
     while size > 0 and (max_rounds is None or hop < max_rounds):
         hop += 1
+        reached = reduce(DataFrame.unionByName, layers)
         front = frontier.select(F.col("page_id").alias("src"))
         if size <= FRONTIER_BROADCAST_ROWS:
             front = F.broadcast(front)
@@ -128,9 +136,11 @@ def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = N
                     .join(reached.select("page_id"), "page_id", "left_anti")
                     .checkpoint(eager=True))
         size = frontier.count()
-        reached = reached.unionByName(frontier.select("page_id", F.lit(hop).alias("hops"))).checkpoint(eager=True)
+        layers.append(frontier.select("page_id", F.lit(hop).alias("hops")))
+        if len(layers) > COLLAPSE_EVERY:
+            layers = [reduce(DataFrame.unionByName, layers).checkpoint(eager=True)]
     links.unpersist()
-    return reached.select("page_id", F.col("hops").cast("int").alias("hops"))
+    return reduce(DataFrame.unionByName, layers).select("page_id", F.col("hops").cast("int").alias("hops"))
 
 
 def _symmetric(pairs: DataFrame) -> DataFrame:

@@ -141,3 +141,11 @@ def test_pagerank_job_on_small_tables(spark):
     got = {r.page_id: r.score for r in graph_jobs.pagerank(spark, d).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[p] - want[p]) / want[p] for p in nodes) <= 1e-3
+
+
+def test_hop_distances_deep_chain(spark):
+    # 20 hops exercise the periodic collapse of the reached set; 5 -> 0 closes a cycle.
+    edges = _edges_df(spark, [(i, i + 1) for i in range(20)] + [(5, 0)])
+    seeds = spark.createDataFrame([(0,)], "page_id bigint")
+    got = {r.page_id: r.hops for r in graph.hop_distances(seeds, edges).collect()}
+    assert got == {i: i for i in range(21)}
