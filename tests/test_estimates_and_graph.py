@@ -149,3 +149,24 @@ def test_hop_distances_deep_chain(spark):
     seeds = spark.createDataFrame([(0,)], "page_id bigint")
     got = {r.page_id: r.hops for r in graph.hop_distances(seeds, edges).collect()}
     assert got == {i: i for i in range(21)}
+
+
+def test_link_components_job_matches_union_find(spark, duck_con):
+    d = oracle.data_dir(SCALE)
+    edges = duck_con.sql(f"WITH {duck.LINKS_CTE} SELECT src, dst FROM edges").fetchall()
+    nodes = [p for (p,) in duck_con.sql(f"WITH {duck.LINKS_CTE} SELECT page_id FROM pages").fetchall()]
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    got = {r.page_id: r.component for r in graph_jobs.link_components(spark, d).collect()}
+    assert got == {n: find(n) for n in nodes}
+    sizes = graph_jobs.component_sizes(spark, d).collect()
+    assert sum(r.pages for r in sizes) == len(nodes) and sum(r.links for r in sizes) == len(edges)
