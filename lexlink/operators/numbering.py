@@ -38,21 +38,30 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "position"
             .select(*columns, (F.col("_offset") + local + F.lit(start)).alias(name)))
 
 
+def key_stats(df: DataFrame, key: str) -> tuple[int, int, int]:
+    """``(min, max, count)`` of an integer key in one aggregate; ``(0, -1, 0)`` when empty."""
+    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not row["n"]:
+        return 0, -1, 0
+    return int(row["lo"]), int(row["hi"]), int(row["n"])
+
+
 def number_unique_keys(df: DataFrame, key: str, name: str = "position",
-                       rows_per_bucket: int = 1 << 20) -> DataFrame:
+                       rows_per_bucket: int = 1 << 20,
+                       stats: tuple[int, int, int] | None = None) -> DataFrame:
     """Add ``name``: the 0-based rank of the unique integer ``key``, without sampling or checkpoint.
 
     Keys fall into fixed-width buckets; each bucket holds at most its width in
     rows because keys are unique. A row's rank is the number of rows in lower
     buckets (a running sum over the bucket counts, one row per bucket) plus its
     rank within its own bucket. When the keys are exactly 0 .. n-1 the key is
-    its own rank and nothing is computed.
+    its own rank and nothing is computed. ``stats`` may pass a ``key_stats``
+    result already at hand.
     """
     spark = df.sparkSession
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    lo, hi, n = stats if stats is not None else key_stats(df, key)
+    if n == 0:
         return df.withColumn(name, F.lit(None).cast("bigint"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     if lo == 0 and hi == n - 1:
         return df.withColumn(name, F.col(key).cast("bigint"))
     parallelism = spark.sparkContext.defaultParallelism

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexlink.functions.text import normalize_word
 from lexlink.operators import ranking, text
-from lexlink.operators.numbering import number_unique_keys
+from lexlink.operators.numbering import key_stats, number_unique_keys
 
 DRAWS = 10_000
 TOP_WORDS = 20
@@ -53,17 +53,24 @@ def seeded_draws(users: DataFrame, population: int, draws: int = DRAWS, chunk: i
                          F.pmod(value, F.lit(population)).alias("position"))
 
 
-def line_positions(lines: DataFrame, order: str = "line_no") -> DataFrame:
+def line_positions(lines: DataFrame, order: str = "line_no",
+                   stats: tuple[int, int, int] | None = None) -> DataFrame:
     """``line_no, position``: 0-based rank of every line by its unique ``line_no``."""
-    return number_unique_keys(lines.select(order), order, "position")
+    return number_unique_keys(lines.select(order), order, "position", stats=stats)
 
 
 def draws_with_lines(users: DataFrame, lines: DataFrame, draws: int = DRAWS) -> DataFrame:
-    """``user_key, draw, position, line_no`` for every draw of every user."""
-    positions = line_positions(lines)
-    population = lines.count()
-    return seeded_draws(users, population, draws).join(positions, "position").select(
-        "user_key", "draw", "position", "line_no")
+    """``user_key, draw, position, line_no`` for every draw of every user.
+
+    When the line numbers are exactly 0 .. P-1 a position is its line number
+    and no join is needed.
+    """
+    lo, hi, population = key_stats(lines, "line_no")
+    drawn = seeded_draws(users, population, draws)
+    if lo == 0 and hi == population - 1:
+        return drawn.select("user_key", "draw", "position", F.col("position").alias("line_no"))
+    positions = line_positions(lines, stats=(lo, hi, population))
+    return drawn.join(positions, "position").select("user_key", "draw", "position", "line_no")
 
 
 def sample_lines(drawn: DataFrame, lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexlink.operators import sampling as S
+from lexlink.operators.numbering import key_stats
 from lexlink.sources.tables import read_table
 from lexlink.streaming.changelog import UpsertLog, state_paths
 from lexlink.streaming.runner import await_all, new_state_dir, with_trigger
@@ -28,8 +29,9 @@ def start_sampled_top_words(requests: DataFrame, lines: DataFrame, stop_words: D
                             trigger: dict | None = None) -> StreamingQuery:
     """Answer each new user of ``requests`` (a stream) with their 20 most frequent sampled words."""
     lines = lines.select("line_no", "text")
-    positions = S.line_positions(lines)
-    population = lines.count()
+    stats = key_stats(lines, "line_no")
+    population = stats[2]
+    positions = S.line_positions(lines, stats=stats)
     users = (requests.select(S.normalize_user_key(F.col("user_key")).alias("user_key"))
              .where(F.col("user_key").isNotNull()).dropDuplicates(["user_key"]))
     log = _answers_log(state_dir)
