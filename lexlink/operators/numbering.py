@@ -67,7 +67,9 @@ def number_unique_keys(df: DataFrame, key: str, name: str = "position",
     parallelism = spark.sparkContext.defaultParallelism
     buckets = max(parallelism, -(-n // rows_per_bucket))
     width = max(1, -(-(hi - lo + 1) // buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    # The distance from the smallest key can exceed 64 bits, so it is taken as DECIMAL(20, 0).
+    bucketed = df.withColumn(
+        "_bucket", F.expr(f"(CAST(`{key}` AS DECIMAL(20, 0)) - CAST({lo} AS DECIMAL(20, 0))) div {width}"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # At most ``buckets`` rows, so the running sum and its broadcast are bounded.
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))

@@ -182,3 +182,12 @@ def test_sample_files_are_in_position_order(spark, scratch):
         expected.setdefault(r.user_key, []).append((r.position, r.word))
     for user, words in expected.items():
         assert _folder_lines(os.path.join(out, f"user_key={user}")) == [w for _, w in sorted(words)]
+
+
+def test_number_unique_keys_near_the_64_bit_limit(spark):
+    from lexlink.operators.numbering import number_unique_keys
+    top = 2**63 - 1
+    keys = [-(2**62), 0, 5, top - 1000, top - 3, top]
+    df = spark.createDataFrame([(k,) for k in keys], "line_no bigint")
+    got = {r.line_no: r.position for r in number_unique_keys(df, "line_no", rows_per_bucket=2).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(keys))}
