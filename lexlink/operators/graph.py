@@ -19,6 +19,8 @@ from lexlink.session import checkpoint_root
 CHECKPOINT_EVERY = 1
 # A frontier up to this many pages is broadcast into the edge scan.
 FRONTIER_BROADCAST_ROWS = 1_000_000
+# Pages per partition of the PageRank tables.
+NODES_PER_PARTITION = 50_000
 
 
 class _Rounds:
@@ -65,22 +67,26 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_w"))
     out_weight = weights.groupBy("src").agg(F.sum("_w").alias("_out"))
+    nodes = nodes.select("page_id").distinct()
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("page_id", F.lit(0.0).alias("score"))
+    # Partitions sized from the page count (about NODES_PER_PARTITION pages each),
+    # capped by the session's shuffle partitions and never below its parallelism.
+    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(spark.sparkContext.defaultParallelism, min(shuffle_parts, -(-n // NODES_PER_PARTITION)))
     transitions = (weights.join(out_weight, "src")
                    .select("src", "dst", (F.col("_w") / F.col("_out")).alias("_p"))
                    .repartition(parts, "src")
                    .persist(StorageLevel.MEMORY_AND_DISK))
-    node_table = (nodes.select("page_id").distinct()
+    node_table = (nodes
                   .join(out_weight.select(F.col("src").alias("page_id"), F.lit(False).alias("_dangling")),
                         "page_id", "left")
                   .select("page_id", F.coalesce("_dangling", F.lit(True)).alias("_dangling"))
                   .repartition(parts, "page_id")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    n = node_table.count()
-    if n == 0:
-        return node_table.select("page_id", F.lit(0.0).alias("score"))
     ranks = rounds.keep(node_table.select("page_id", "_dangling", F.lit(1.0 / n).alias("score")))
     dangling_mass = ranks.where("_dangling").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
