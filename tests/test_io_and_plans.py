@@ -191,3 +191,11 @@ def test_number_unique_keys_near_the_64_bit_limit(spark):
     df = spark.createDataFrame([(k,) for k in keys], "line_no bigint")
     got = {r.line_no: r.position for r in number_unique_keys(df, "line_no", rows_per_bucket=2).collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_link_counts_round_trip_with_numeric_keys(spark, scratch):
+    d = oracle.data_dir("sf0.001")
+    out = os.path.join(scratch, "links")
+    line_io.write_key_values(links.link_count(spark, d), out, "page_id", "cnt", mode="overwrite")
+    back = read_counts(spark, out, key_type="bigint")
+    assert oracle.spark_rows(back) == oracle.spark_rows(links.link_count(spark, d))
