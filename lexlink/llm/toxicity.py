@@ -50,7 +50,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, n_grades: int, penalty: float = 1e-3,
+def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, n_grades: int, penalty: float = 1e-4,
                 steps: int = 400, rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood of ``grades`` (0 to ``n_grades - 1``)."""
     grades = np.asarray(grades, np.int64)
