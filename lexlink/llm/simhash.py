@@ -161,8 +161,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     linked = (connected_components(ends, links).withColumnRenamed("page_id", "fingerprint")
               .join(prints, "fingerprint"))
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    groups = (prints.join(linked.join(smallest, "component").select("fingerprint", "smallest"), "fingerprint", "left")
-              .select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id")))
+    # Written first, so that Spark can split the rows of a frequent fingerprint in the last join.
+    groups = stored(prints.join(linked.join(smallest, "component").select("fingerprint", "smallest"), "fingerprint", "left")
+                    .select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id")), "groups")
     return (rows.join(groups, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
