@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold a paragraph; its points go to the element around them.
@@ -134,7 +135,8 @@ def main_text(html: str | None) -> str:
     element around it, and from each element half of them to the next one
     outward; the share of text inside links is taken off. The element with most
     points is the article, or the ``article`` or ``main`` element around it.
-    Otherwise siblings with a fifth of its points belong to it too. Menus, page headers, footers,
+    Otherwise siblings with a fifth of its points that are not mostly links
+    belong to it too. Menus, page headers, footers,
     side bars, forms, adverts, notices and comments are left out by element,
     role, class and id before the scoring.
     """
@@ -155,14 +157,14 @@ def main_text(html: str | None) -> str:
     else:
         best.kept = True
         for node in page.nodes[1:]:
-            if node.parent is best.parent and node.score >= best.score / 5:
+            if node.parent is best.parent and node.score >= best.score / 5 and node.links < node.chars / 2:
                 node.kept = True
     for node in page.nodes[1:]:
         node.kept = node.kept or node.parent.kept
     return "\n\n".join(text for text, node in page.blocks if node.kept)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _main_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for pages in batches:
         yield pd.Series([main_text(html) for html in pages], dtype=object)

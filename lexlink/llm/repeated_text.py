@@ -10,6 +10,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexlink.llm.columns import stored
 
@@ -99,7 +100,7 @@ def _whole_windows(window: int):
     return find
 
 
-CUT = "n_words long, n_removed long, kept_sha256 string"
+CUT = StructType().add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
 
 
 def _cut(text: str | None, ranges: list | None) -> tuple[int, int, str]:

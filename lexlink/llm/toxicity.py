@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 WORD = re.compile(r"[^\W\d_]+")
 # Lengths of the word beginnings that count as features beside whole words.
@@ -28,7 +29,7 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def _features(texts: pd.Series) -> pd.Series:
     return pd.Series([sorted({f for w in set(WORD.findall((t or "").lower())) for f in word_features(w)})
                       for t in texts])
