@@ -81,9 +81,10 @@ class _Page(HTMLParser):
             node = next(n for n in reversed(self.open) if n.tag in BLOCKS or not n.tag)
             self.blocks.append((text, node))
             node.chars += len(text)
-            node.links += min(self.in_links, len(text))
+            linked = min(self.in_links, len(text))
+            node.links += linked
             holder = node.parent if node.tag in PARAGRAPHS else node
-            holder.points += 1 + text.count(",") + min(len(text) / 100, 3)
+            holder.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         self.pieces, self.in_links = [], 0
 
     def close_to(self, index: int) -> None:
