@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from lexlink.session import checkpoint_root
 
-CHECKPOINT_EVERY = 1
 # A frontier up to this many pages is broadcast into the edge scan.
 FRONTIER_BROADCAST_ROWS = 1_000_000
 # Pages per partition of the PageRank tables.
 NODES_PER_PARTITION = 50_000
+# Distinct links of one source page that stay together.
+LINKS_PER_SPLIT = 100_000
 
 
 class _Rounds:
@@ -34,17 +35,12 @@ class _Rounds:
     def __init__(self, spark):
         checkpoint_root(spark)
         self.previous: list[DataFrame] = []
-        self.round = 0
 
     def keep(self, df: DataFrame) -> DataFrame:
-        self.round += 1
-        if self.round % CHECKPOINT_EVERY == 0:
-            # Cached first, so writing the checkpoint reads the rows computed for it.
-            cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-            df = cached.checkpoint(eager=True)
-            cached.unpersist()
-        else:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Cached first, so writing the checkpoint reads the rows computed for it.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = cached.checkpoint(eager=True)
+        cached.unpersist()
         self.previous.append(df)
         if len(self.previous) > 2:
             self.previous.pop(0).unpersist()
@@ -56,59 +52,64 @@ class _Rounds:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-5,
-             max_rounds: int = 200) -> DataFrame:
+             max_rounds: int = 1000, links_per_split: int = LINKS_PER_SPLIT) -> DataFrame:
     """``page_id, score`` by weighted PageRank; scores sum to 1.
 
     ``nodes`` holds ``page_id``; ``edges`` holds ``src, dst`` with one row per
     link, so repeated links weigh more. Pages without out-links spread their
     score evenly over all pages. Rounds stop when no score changes by more
     than ``tolerance`` relative to itself; the remaining error is then a few
-    times ``tolerance``.
+    times ``tolerance``. If ``max_rounds`` pass before that, an error is raised.
+
+    The links of a page with more than ``links_per_split`` of them are dealt
+    over several partitions, each of which gets a copy of the page's score.
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
     weights = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_w"))
-    out_weight = weights.groupBy("src").agg(F.sum("_w").alias("_out"))
+    out_weight = weights.groupBy("src").agg(
+        F.sum("_w").alias("_out"), F.ceil(F.count(F.lit(1)) / links_per_split).cast("int").alias("_splits"))
     nodes = nodes.select("page_id").distinct()
     n = nodes.count()
     if n == 0:
         return nodes.select("page_id", F.lit(0.0).alias("score"))
-    # Partitions sized from the page count (about NODES_PER_PARTITION pages each),
-    # capped by the session's shuffle partitions and never below its parallelism.
-    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(spark.sparkContext.defaultParallelism, min(shuffle_parts, -(-n // NODES_PER_PARTITION)))
+    # About NODES_PER_PARTITION pages each, and never fewer than the session runs at once.
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // NODES_PER_PARTITION))
     transitions = (weights.join(out_weight, "src")
-                   .select("src", "dst", (F.col("_w") / F.col("_out")).alias("_p"))
-                   .repartition(parts, "src")
+                   .select("src", F.pmod(F.xxhash64("dst"), F.col("_splits")).cast("int").alias("_split"), "dst",
+                           (F.col("_w") / F.col("_out")).alias("_p"))
+                   .repartition(parts, "src", "_split")
                    .persist(StorageLevel.MEMORY_AND_DISK))
     node_table = (nodes
-                  .join(out_weight.select(F.col("src").alias("page_id"), F.lit(False).alias("_dangling")),
-                        "page_id", "left")
-                  .select("page_id", F.coalesce("_dangling", F.lit(True)).alias("_dangling"))
+                  .join(out_weight.select(F.col("src").alias("page_id"), "_splits"), "page_id", "left")
+                  .select("page_id", F.col("_splits").isNull().alias("_dangling"), "_splits")
                   .repartition(parts, "page_id")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    ranks = rounds.keep(node_table.select("page_id", "_dangling", F.lit(1.0 / n).alias("score")))
+    ranks = rounds.keep(node_table.select("page_id", "_dangling", "_splits", F.lit(1.0 / n).alias("score")))
     dangling_mass = ranks.where("_dangling").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        # Both sides are hashed on the page id with the same partition count, so
-        # the join reuses their layout and only the contributions are shuffled.
-        contrib = (transitions.join(ranks.select(F.col("page_id").alias("src"), "score").hint("shuffle_hash"),
-                                    "src")
+        # The links keep their layout; only scores and contributions are shuffled.
+        scores = ranks.select(F.col("page_id").alias("src"), "score",
+                              F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)).alias("_split"))
+        contrib = (transitions.join(scores.hint("shuffle_hash"), ["src", "_split"])
                    .groupBy(F.col("dst").alias("page_id"))
                    .agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
         new = (ranks.join(contrib.hint("shuffle_hash"), "page_id", "left")
-               .select("page_id", "_dangling", F.col("score").alias("_old"),
+               .select("page_id", "_dangling", "_splits", F.col("score").alias("_old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")))
         new = rounds.keep(new)
         stats = new.agg(F.sum(F.when(F.col("_dangling"), F.col("score"))).alias("d"),
                         F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("delta")).first()
         dangling_mass = stats["d"] or 0.0
-        ranks = new.select("page_id", "_dangling", "score")
+        ranks = new.select("page_id", "_dangling", "_splits", "score")
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
     rounds.close()
     transitions.unpersist()
+    node_table.unpersist()
     return ranks.select("page_id", "score")
 
 
@@ -155,43 +156,45 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``page_id, component``: the smallest page id of each undirected component.
 
     Alternates the large-star and small-star rounds of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", 2014), which converge in
     O(log^2 n) rounds. After each pair of rounds every page takes the smallest
     id among itself and its neighbours; the result is final once no edge joins
-    two different labels. Pages without links to other pages label themselves.
+    two different labels. If ``max_rounds`` pass before that, an error is
+    raised. Pages without links to other pages label themselves.
+
+    The smallest neighbours are written before each join. Both sides of the
+    join are then plain shuffles, and Spark splits the many rows of a hub.
     """
     spark = nodes.sparkSession
     rounds = _Rounds(spark)
     sym = rounds.keep(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    labels = None
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the smallest id around u.
-        low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint(eager=True)
         large = (sym.join(low, "u").where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("a"), F.col("m").alias("b")))
         sym = rounds.keep(_symmetric(large))
         # Small star: link u and its smaller neighbours to the smallest of them.
         smaller = sym.where(F.col("v") < F.col("u"))
-        low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+        low = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
         small = (smaller.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
                  .unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))))
         sym = rounds.keep(_symmetric(small))
-        labels = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label"))
+        labels = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).checkpoint(eager=True)
         mismatched = (sym.join(labels.select("u", F.col("label").alias("lu")), "u")
                       .join(labels.select(F.col("u").alias("v"), F.col("label").alias("lv")), "v")
                       .where(F.col("lu") != F.col("lv")))
         if mismatched.limit(1).count() == 0:
             break
-    rounds.close()
-    result = nodes.select("page_id").distinct()
-    if labels is not None:
-        result = result.join(labels.select(F.col("u").alias("page_id"), "label"), "page_id", "left")
     else:
-        result = result.withColumn("label", F.lit(None).cast("bigint"))
+        raise RuntimeError(f"Connected components have not converged after {max_rounds} rounds")
+    rounds.close()
+    result = (nodes.select("page_id").distinct()
+              .join(labels.select(F.col("u").alias("page_id"), "label"), "page_id", "left"))
     return result.select("page_id", F.coalesce("label", F.col("page_id")).alias("component"))
 
 

@@ -101,30 +101,15 @@ def top_popular_links(edges: DataFrame, n: int = 10) -> DataFrame:
     return top_n(link_count(edges), "page_id", n)
 
 
-# A group is ranked with one window only up to this many rows.
-WINDOW_GROUP_ROWS = 1_000_000
-
-
-def rank_within_groups(counts: DataFrame, group: str = "league", cnt: str = "cnt",
-                       largest_group: int | None = None) -> DataFrame:
+def rank_within_groups(counts: DataFrame, group: str = "league", cnt: str = "cnt") -> DataFrame:
     """Add ``rank``: the number of rows of the same group with a strictly smaller ``cnt``.
 
-    Ties share a rank and leave a gap. When ``largest_group`` proves every group
-    small, one ``rank()`` window does it. Otherwise the running sum runs over
-    the histogram of distinct counts per group and is joined back, so a group
-    holding a third of all rows never reaches one task whole.
+    Ties share a rank and leave a gap. The running sum runs over the histogram
+    of distinct counts per group and is joined back, so a group holding a third
+    of all rows never reaches one task whole.
     """
-    if largest_group is not None and largest_group <= WINDOW_GROUP_ROWS:
-        w = Window.partitionBy(group).orderBy(cnt)
-        return counts.withColumn("rank", (F.rank().over(w) - F.lit(1)).cast("bigint"))
     hist = counts.groupBy(group, cnt).agg(F.count(F.lit(1)).alias("_same"))
     smaller = Window.partitionBy(group).orderBy(cnt).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(group, cnt, F.coalesce(F.sum("_same").over(smaller), F.lit(0))
                         .cast("bigint").alias("rank"))
     return counts.join(ranks, [group, cnt])
-
-
-def largest_group_size(df: DataFrame, group: str = "league") -> int:
-    """Rows of the largest group of ``df`` (0 when empty)."""
-    row = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)

@@ -34,30 +34,25 @@ def approx_quantiles(df: DataFrame, col: str, quantiles=DEFAULT_QUANTILES,
 
 
 def heavy_hitters(df: DataFrame, col: str, report_share: float = 0.001, drop_share: float = 0.0005,
-                  buckets: int = 64, per_bucket: int = 512, tracked: int = 8192,
-                  out: str = "est") -> DataFrame:
-    """Values of ``col`` holding at least ``report_share`` of all rows, with their counts.
-
-    Pass one hashes values into ``buckets`` groups and builds one frequent-items
-    sketch per group (``approx_top_k``: at most ``tracked`` counters per task and
-    group, merged by ``buckets`` parallel tasks). Each group yields its
-    ``per_bucket`` most frequent values; a value above ``report_share`` is among
-    them. Pass two counts those ``buckets * per_bucket`` candidates exactly
-    through a broadcast of that bounded list, and values whose count reaches the
-    midpoint of the two shares are reported, so none under ``drop_share`` is.
+                  buckets: int = 64, tracked: int = 65_536, out: str = "est") -> DataFrame:
+    """Values of ``col`` holding at least ``report_share`` of all rows, with their estimated counts.
+
+    One pass over ``df``: values are hashed into ``buckets`` groups and each
+    group keeps a frequent-items sketch of at most ``tracked`` counters per task,
+    merged by parallel tasks. An estimate is off by a few ``tracked``-ths of its
+    group's rows. Values estimated at the midpoint of the two shares or more
+    are reported, so none under ``drop_share`` is. Each group passes on as many
+    values as can reach the midpoint at all, so none is lost to a full group.
     """
     cut = (report_share + drop_share) / 2.0
+    most = int(1.0 / cut) + 1
     bucket = F.pmod(F.hash(F.col(col)), F.lit(int(buckets)))
     per_group = (df.where(F.col(col).isNotNull())
                  .groupBy(bucket.alias("_b"))
-                 .agg(F.expr(f"approx_top_k(`{col}`, {int(per_bucket)}, {int(tracked)})").alias("_top"),
+                 .agg(F.expr(f"approx_top_k(`{col}`, {most}, {int(max(tracked, most))})").alias("_top"),
                       F.count(F.lit(1)).alias("_rows")))
     # One row per bucket, so the window over all of them is small.
-    cands = (per_group.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))
-             .select(F.explode("_top").alias("_item"), "_total")
-             .select(F.col("_item.item").alias("_cand"), "_total"))
-    exact = (df.select(F.col(col).alias("_cand"))
-             .join(F.broadcast(cands), "_cand")
-             .groupBy("_cand", "_total").agg(F.count(F.lit(1)).alias("_cnt")))
-    return (exact.where(F.col("_cnt") >= F.col("_total") * F.lit(cut))
-            .select(F.col("_cand").alias(col), F.col("_cnt").cast("double").alias(out)))
+    return (per_group.withColumn("_total", F.sum("_rows").over(Window.partitionBy()))
+            .select(F.explode("_top").alias("_item"), "_total")
+            .where(F.col("_item.count") >= F.col("_total") * F.lit(cut))
+            .select(F.col("_item.item").alias(col), F.col("_item.count").cast("double").alias(out)))

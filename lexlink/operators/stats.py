@@ -31,7 +31,7 @@ def integer_statistics(counts: DataFrame, group: list[str] | None = None,
         F.max("_c").alias("Max"),
         F.sum(dev * dev).alias("_sq"),
         F.count(F.lit(1)).alias("_n"),
-    ).where(F.col("_n") > 0).withColumn("Var", F.floor(F.col("_sq") / F.col("_n")).cast("bigint"))
+    ).where(F.col("_n") > 0).withColumn("Var", F.expr("cast(_sq div _n as bigint)"))
     pairs = ", ".join(f"'{s}', `{s}`" for s in STAT_NAMES)
     return agg.select(*group, F.expr(f"stack({len(STAT_NAMES)}, {pairs}) as (stat, value)"))
 

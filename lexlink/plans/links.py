@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from lexlink.functions.dates import utc_date
 from lexlink.operators import links as L
 from lexlink.operators import ranking, sketches
-from lexlink.operators.joins import maybe_broadcast
 from lexlink.operators.rows import combine_single_rows
 from lexlink.plans import duck
 from lexlink.sources import leagues
@@ -111,7 +110,7 @@ ORPHAN_PAGES_SQL = f"WITH {duck.LINKS_CTE} SELECT page_id FROM pages WHERE has_l
 
 def run_orphan_pages_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write one page id per line, ascending across part files in name order."""
-    write_keys(orphan_pages_job(spark, tables_dir), out_dir, "page_id", order=["page_id"], mode="overwrite")
+    write_keys(orphan_pages_job(spark, tables_dir), out_dir, "page_id", order=["page_id"])
 
 
 def dangling_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ TOP_POPULAR_LINKS_SQL = (f"WITH {duck.LINKS_CTE} SELECT dst AS page_id, count(*)
 
 def run_top_popular_links_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_key_values(top_popular_links_job(spark, tables_dir), out_dir, "page_id", "cnt",
-                     order=["cnt", "page_id"], single_file=True, mode="overwrite")
+                     order=["cnt", "page_id"], single_file=True)
 
 
 def in_degree_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +236,8 @@ def link_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     result row is computed, so the feed is parsed once, and released after.
     """
     raw = read_table(spark, tables_dir, "link_lines")
-    classified = _classified(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    adj = adjacency(classified)
+    classified = _classified(spark, tables_dir).select("status", "src", "dsts").persist(StorageLevel.MEMORY_AND_DISK)
+    adj = classified.where(F.col("status") == GOOD)
     edges = L.explode_links(adj)
     pages = L.page_table(adj)
     status = F.col("status")
@@ -321,8 +320,7 @@ def popularity_league_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    largest = L.largest_group_size(_members(spark, tables_dir))
-    return L.rank_within_groups(league_link_count(spark, tables_dir), largest_group=largest)
+    return L.rank_within_groups(league_link_count(spark, tables_dir))
 
 
 POPULARITY_LEAGUE_SQL = (f"WITH {duck.LINKS_CTE}, {duck.LEAGUE_CTE}, {_LEAGUE_COUNTS_CTE} "
@@ -337,7 +335,19 @@ def run_popularity_league_job(spark: SparkSession, tables_dir: str, out_dir: str
                                                 F.col("rank").cast("string")).alias("value"),
                           "cnt", "page_id")
     (lines.orderBy("league", "cnt", "page_id").select("league", "value")
-     .write.mode("overwrite").partitionBy("league").text(out_dir))
+     .write.partitionBy("league").text(out_dir))
+
+
+def malformed_link_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``line_id, line``: lines of the feed that name no source or an unreadable target, as delivered."""
+    return link_quarantine(_classified(spark, tables_dir)).select("line_id", "line")
+
+
+def unusable_league_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``league, member, entries``: list entries that name no page, as typed, and how often each occurs."""
+    entries = leagues.classify_league_entries(read_table(spark, tables_dir, "league_entries"))
+    return (entries.where(F.col("page_id").isNull()).groupBy("league", "member")
+            .agg(F.count(F.lit(1)).alias("entries")))
 
 
 def league_membership_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,11 +355,8 @@ def league_membership_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = leagues.classify_league_entries(read_table(spark, tables_dir, "league_entries"))
     pairs = entries.groupBy("league", "member").agg(F.count(F.lit(1)).alias("rows"),
                                                     F.first("page_id").alias("page_id"))
-    ids = pairs.where(F.col("page_id").isNotNull()).select("page_id").distinct()
-    edges = _edges(spark, tables_dir)
-    linked = (edges.join(maybe_broadcast(ids, L.MEMBER_BROADCAST_ROWS), edges["dst"] == ids["page_id"],
-                         "left_semi")
-              .select(F.col("dst").alias("_linked")).distinct())
+    # A hub is one row before the join.
+    linked = _edges(spark, tables_dir).select(F.col("dst").alias("_linked")).distinct()
     audited = pairs.join(linked, pairs["page_id"] == linked["_linked"], "left")
     status = (F.when(F.col("page_id").isNull(), F.lit("unusable"))
               .when(F.col("_linked").isNull(), F.lit("unlinked")).otherwise(F.lit("ranked")))

@@ -62,7 +62,7 @@ def run_sampled_top_words_job(spark: SparkSession, tables_dir: str, out_dir: str
     """Write each user's words, one per line in position order, in one folder per user."""
     top = sampled_top_words_job(spark, tables_dir)
     (top.orderBy("user_key", "position").select("user_key", F.col("word").alias("value"))
-     .write.mode("overwrite").partitionBy("user_key").text(out_dir))
+     .write.partitionBy("user_key").text(out_dir))
 
 
 def sampled_vs_full_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lexlink.operators.stats import integer_statistics, stat_order
 from lexlink.plans import duck
 from lexlink.sources.lines import write_key_values, write_table
 from lexlink.sources.stopwords import distinct_stop_words
-from lexlink.sources.tables import read_table, spread
+from lexlink.sources.tables import read_table
 
 TOP_TITLES_N = 5
 TOP_CASED_N = 10
@@ -24,7 +24,7 @@ LONG_LINE_CHARS = 1000
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "title_lines"))
+    return read_table(spark, tables_dir, "title_lines")
 
 
 def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ TITLE_COUNT_SQL = f"WITH {duck.TITLE_WORDS_CTE} SELECT word, cnt FROM title_coun
 
 def run_title_count_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write ``word<TAB>count`` lines, replacing an earlier output folder."""
-    write_key_values(title_count_job(spark, tables_dir), out_dir, "word", "cnt", mode="overwrite")
+    write_key_values(title_count_job(spark, tables_dir), out_dir, "word", "cnt")
 
 
 def top_titles_job(spark: SparkSession, tables_dir: str, n: int = TOP_TITLES_N) -> DataFrame:
@@ -58,7 +58,7 @@ TOP_TITLES_SQL = (f"WITH {duck.TITLE_WORDS_CTE} SELECT word, cnt FROM title_coun
 def run_top_titles_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write one file of ``word<TAB>count`` lines ascending by ``(cnt, word)``."""
     write_key_values(top_titles_job(spark, tables_dir), out_dir, "word", "cnt",
-                     order=["cnt", "word"], single_file=True, mode="overwrite")
+                     order=["cnt", "word"], single_file=True)
 
 
 def top_title_statistics_job(spark: SparkSession, tables_dir: str, n: int = TOP_TITLES_N) -> DataFrame:
@@ -82,7 +82,7 @@ TOP_TITLE_STATISTICS_SQL = (
 def run_top_title_statistics_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write ``stat<TAB>value`` lines in the order Mean, Sum, Min, Max, Var."""
     stats = top_title_statistics_job(spark, tables_dir).withColumn("_o", stat_order())
-    write_key_values(stats, out_dir, "stat", "value", order=["_o"], single_file=True, mode="overwrite")
+    write_key_values(stats, out_dir, "stat", "value", order=["_o"], single_file=True)
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ WORD_COUNT_SQL = (f"SELECT token AS word, count(*)::BIGINT AS cnt FROM (SELECT "
 
 
 def run_word_count_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    write_key_values(word_count_job(spark, tables_dir), out_dir, "word", "cnt", mode="overwrite")
+    write_key_values(word_count_job(spark, tables_dir), out_dir, "word", "cnt")
 
 
 def cased_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ TOP_CASED_WORDS_SQL = (f"WITH {_CASED_CTE} SELECT word, cnt FROM cased "
 
 def run_top_cased_words_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_key_values(top_cased_words_job(spark, tables_dir), out_dir, "word", "cnt",
-                     order=["cnt", "word"], single_file=True, mode="overwrite")
+                     order=["cnt", "word"], single_file=True)
 
 
 def sort_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ SORT_BY_FREQUENCY_SQL = (f"WITH {duck.TITLE_WORDS_CTE} SELECT row_number() OVER
 def run_sort_by_frequency(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write ``word<TAB>count`` lines in position order (part files in name order)."""
     write_key_values(sort_by_frequency(spark, tables_dir), out_dir, "word", "cnt",
-                     order=["position"], mode="overwrite")
+                     order=["position"])
 
 
 # --- token stream and line-level views ---------------------------------------------
@@ -237,6 +237,24 @@ def run_word_line_index(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     write_table(word_line_index(spark, tables_dir), out_dir)
 
 
+def word_line_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, line_no, cnt``: how often each kept word stands in each line.
+
+    The inverted index with one row per word and line, so that a word found in
+    a third of all lines is many rows and never one long list.
+    """
+    words = text.title_words(_lines(spark, tables_dir), _stops(spark, tables_dir), keep=["line_no"])
+    return words.groupBy("word", "line_no").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+WORD_LINE_POSTINGS_SQL = (f"WITH {duck.TITLE_WORDS_CTE} SELECT word, line_no, count(*)::BIGINT AS cnt "
+                          "FROM kept GROUP BY word, line_no")
+
+
+def run_word_line_postings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    write_table(word_line_postings(spark, tables_dir), out_dir)
+
+
 def case_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, variants, cnt`` for words spelled in at least two ways of capitalisation."""
     tokens = text.normalize_tokens(text.tokenize_delimited(_lines(spark, tables_dir).select("text")))
@@ -272,7 +290,7 @@ def validate_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Partial aggregation folds a text repeated in a third of the rows before the shuffle.
     repeated_texts = (texts.groupBy("text").agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > 1).select("text"))
-    repeated = (texts.join(maybe_broadcast(repeated_texts), "text", "left_semi")
+    repeated = (texts.join(repeated_texts, "text", "left_semi")
                 .select("line_no", F.lit("repeated").alias("reason")))
     return flagged.unionByName(repeated)
 

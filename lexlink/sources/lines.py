@@ -30,8 +30,7 @@ def read_indexed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_key_values(df: DataFrame, path: str, key: str | Column, value: str | Column,
-                     order: list[str | Column] | None = None, single_file: bool = False,
-                     mode: str = "errorifexists") -> None:
+                     order: list[str | Column] | None = None, single_file: bool = False) -> None:
     """Write unquoted ``key<TAB>value`` lines.
 
     With ``order`` the lines are sorted: ``single_file`` writes one ordered
@@ -42,19 +41,18 @@ def write_key_values(df: DataFrame, path: str, key: str | Column, value: str | C
     value_col = F.col(value) if isinstance(value, str) else value
     lines = df.select(F.concat_ws("\t", key_col.cast("string"), value_col.cast("string")).alias("value"),
                       *(order or []))
-    _write_lines(lines, path, order, single_file, mode)
+    _write_lines(lines, path, order, single_file)
 
 
 def write_keys(df: DataFrame, path: str, key: str | Column,
-               order: list[str | Column] | None = None, single_file: bool = False,
-               mode: str = "errorifexists") -> None:
+               order: list[str | Column] | None = None, single_file: bool = False) -> None:
     """Write one key per line."""
     key_col = F.col(key) if isinstance(key, str) else key
     lines = df.select(key_col.cast("string").alias("value"), *(order or []))
-    _write_lines(lines, path, order, single_file, mode)
+    _write_lines(lines, path, order, single_file)
 
 
-def _write_lines(lines: DataFrame, path: str, order, single_file: bool, mode: str) -> None:
+def _write_lines(lines: DataFrame, path: str, order, single_file: bool) -> None:
     if order:
         if single_file:
             lines = lines.repartition(1).sortWithinPartitions(*order)
@@ -62,13 +60,12 @@ def _write_lines(lines: DataFrame, path: str, order, single_file: bool, mode: st
             lines = lines.orderBy(*order)
     elif single_file:
         lines = lines.repartition(1)
-    lines.select("value").write.mode(mode).text(path)
+    lines.select("value").write.text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> None:
-    """Write a typed result table as Parquet; ``overwrite`` replaces an earlier run."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a typed result table as Parquet to a new folder."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -94,10 +94,9 @@ def read_adjacency(spark: SparkSession, path: str, on_malformed: str = "raise")
     raw = spark.read.text(path).withColumnRenamed("value", "line")
     parsed = parse_adjacency(raw).where(F.col("status") != BLANK)
     if on_malformed == "raise":
-        parsed = parsed.withColumn(
-            "src", F.when(F.col("status") == GOOD, F.col("src"))
-            .otherwise(F.raise_error(F.concat(F.lit("malformed adjacency line: "), F.col("line")))
-                       .cast("bigint")))
+        # A filter is evaluated whatever columns later steps use.
+        error = F.raise_error(F.concat(F.lit("malformed adjacency line: "), F.col("line")))
+        parsed = parsed.where(F.when(F.col("status") == GOOD, True).otherwise(error.cast("boolean")))
     elif on_malformed == "drop":
         parsed = parsed.where(F.col("status") == GOOD)
     else:

@@ -9,16 +9,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that splits into fewer tasks than the session runs at once.
-
-    A small file stored as one row group is read by a single task, and the
-    tokenising fused onto the scan would run on one core. Such a scan is
-    hashed round-robin over the session's parallelism; a large input already
-    splits into many tasks and is returned unchanged, without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import oracle
@@ -28,7 +29,8 @@ def test_ranked_output_is_one_ordered_file(spark, scratch):
     rows = [line.rstrip("\n").split("\t") for line in open(os.path.join(out, parts[0]))]
     got = [(w, int(c)) for w, c in rows]
     assert got == sorted(got, key=lambda wc: (wc[1], wc[0]))
-    titles.run_top_titles_job(spark, oracle.data_dir("sf0.001"), out)  # a rerun replaces the output
+    with pytest.raises(AnalysisException):  # an existing folder is the caller's and stays as it is
+        titles.run_top_titles_job(spark, oracle.data_dir("sf0.001"), out)
     back = read_counts(spark, out)
     assert sorted((r.key, r.cnt) for r in back.collect()) == sorted(got)
 
@@ -196,6 +198,6 @@ def test_number_unique_keys_near_the_64_bit_limit(spark):
 def test_link_counts_round_trip_with_numeric_keys(spark, scratch):
     d = oracle.data_dir("sf0.001")
     out = os.path.join(scratch, "links")
-    line_io.write_key_values(links.link_count(spark, d), out, "page_id", "cnt", mode="overwrite")
+    line_io.write_key_values(links.link_count(spark, d), out, "page_id", "cnt")
     back = read_counts(spark, out, key_type="bigint")
     assert oracle.spark_rows(back) == oracle.spark_rows(links.link_count(spark, d))

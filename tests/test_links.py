@@ -150,12 +150,10 @@ def test_component_sizes(spark, tables):
     assert got == [(1, 6, 8), (5, 1, 1), (7, 1, 0)]
 
 
-def test_rank_paths_agree(spark):
+def test_ties_share_a_rank_and_leave_a_gap(spark):
     from lexlink.operators import links as L
     rows = [("a", p, c) for p, c in enumerate([1, 2, 2, 3, 5, 5, 5, 9])] + [("b", 100, 4), ("b", 101, 4)]
     counts = spark.createDataFrame(rows, "league string, page_id bigint, cnt bigint")
-    by_window = {(r.league, r.page_id): r.rank for r in L.rank_within_groups(counts, largest_group=8).collect()}
-    by_histogram = {(r.league, r.page_id): r.rank for r in L.rank_within_groups(counts).collect()}
-    assert by_window == by_histogram
-    assert [by_window[("a", p)] for p in range(8)] == [0, 1, 1, 3, 4, 4, 4, 7]
-    assert by_window[("b", 100)] == 0 and L.largest_group_size(counts) == 8
+    ranks = {(r.league, r.page_id): r.rank for r in L.rank_within_groups(counts).collect()}
+    assert [ranks[("a", p)] for p in range(8)] == [0, 1, 1, 3, 4, 4, 4, 7]
+    assert ranks[("b", 100)] == ranks[("b", 101)] == 0
