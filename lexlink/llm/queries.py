@@ -51,7 +51,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.OrdinalMode
     """Fit on the labelled documents: 0 harmless, 1 toxic, 2 toxic and of low quality."""
     grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
-    return toxicity.fit(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, tables_dir, "documents"), labels)
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,17 +79,21 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, n_gr
     return x[:n_features], x[n_features] + np.concatenate([[0.0], np.cumsum(np.exp(x[n_features + 1:]))])
 
 
-def fit(labelled: DataFrame, text_col: str = "text", grade_col: str = "grade",
-        max_rows: int = TRAINING_ROWS, max_features: int = FEATURES) -> OrdinalModel:
-    """Fit on at most ``max_rows`` distinct labelled texts, chosen by their hash.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        grade_col: str = "grade", max_rows: int = TRAINING_ROWS, max_features: int = FEATURES) -> OrdinalModel:
+    """Fit on the texts of at most ``max_rows`` labelled ids, chosen by the hash of the id.
 
-    Grades are integers from 0 (harmless). Features that mark the higher grades
+    The chosen labels are broadcast, so only their texts leave the scan. Equal
+    texts count once, with their highest grade. Grades are integers from 0 (harmless). Features that mark the higher grades
     are chosen by how much more often they occur there. Rows with a null grade
     are left out. Without two different grades no text is judged toxic.
     """
-    sample = (labelled.where(F.col(grade_col).isNotNull())
-              .select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(grade_col).cast("int").alias("grade"))
-              .withColumn("key", F.xxhash64("text")).dropDuplicates(["key"]).orderBy("key").limit(max_rows)
+    chosen = (labels.where(F.col(grade_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
+              .orderBy(F.xxhash64("id"), "id", "grade").limit(max_rows))
+    sample = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+              .join(F.broadcast(chosen), "id")
+              .groupBy(F.xxhash64("text").alias("key")).agg(F.max("grade").alias("grade"), F.min("text").alias("text"))
               .select("key", "grade", _features("text").alias("features")).persist())
     sizes = {r["grade"]: r["n"] for r in sample.groupBy("grade").agg(F.count(F.lit(1)).alias("n")).collect()}
     harmless, toxic = sizes.get(0, 0), sum(n for g, n in sizes.items() if g > 0)

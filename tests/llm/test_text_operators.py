@@ -240,14 +240,14 @@ def test_toxic_documents_are_found_in_held_out_rows(spark):
     # The insult is an invented word in several forms.
     docs = [(i, _sentence(i, 40) + (f" grumblix{i % 7}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(docs, "doc_id long, text string, grade int")
-    model = toxicity.fit(table.where("doc_id % 2 = 0"))
+    model = toxicity.fit(table, table.where("doc_id % 2 = 0"))
     odd = table.unionByName(spark.createDataFrame([(900, None, 0), (901, "", 0), (902, "GRUMBLIX", 1)], table.schema))
     scored = toxicity.score_toxicity(odd.where("doc_id % 2 = 1 or doc_id >= 900"), model).collect()
     assert all(r.toxicity.toxic == (r.grade > 0) for r in scored)
     fresh = table.where("doc_id % 4 = 0 or doc_id % 4 = 1")
     assert toxicity.drop_toxic(fresh, model).where("grade > 0").count() == 0
     assert toxicity.drop_toxic(fresh, model).count() == 100
-    assert toxicity.drop_toxic(fresh, toxicity.fit(table.limit(0))).count() == fresh.count()
+    assert toxicity.drop_toxic(fresh, toxicity.fit(table, table.limit(0))).count() == fresh.count()
 
 
 # --- archives ----------------------------------------------------------------------------------------
