@@ -84,9 +84,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Fit on the texts of at most ``max_rows`` labelled ids, chosen by the hash of the id.
 
     The chosen labels are broadcast, so only their texts leave the scan. Equal
-    texts count once, with their highest grade. Grades are integers from 0 (harmless). Features that mark the higher grades
-    are chosen by how much more often they occur there. Rows with a null grade
-    are left out. Without two different grades no text is judged toxic.
+    texts count once, with their highest grade. Grades are integers from 0
+    (harmless). Features that mark the higher grades are chosen by how much more
+    often they occur there. Rows with a null grade are left out. Without two
+    different grades no text is judged toxic.
     """
     chosen = (labels.where(F.col(grade_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
