@@ -123,8 +123,11 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     without ``with_payload``. A body that does not match its digest raises an error.
     """
     id_type = dict(index.dtypes)["id"]
+    # The index is small however much it points at, so the number of tasks follows the bytes to read.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // SLICE_BYTES))
     spots = (index.select("file", "offset", "length", F.expr(f"offset div {SLICE_BYTES}").alias("slice"))
-             .repartition("file", "slice").sortWithinPartitions("file", "offset"))
+             .repartition(tasks, "file", "slice").sortWithinPartitions("file", "offset"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
