@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from lexlink.plans import graph, links, sampling, saved_counts, titles
+from lexlink.plans import graph, links, sampling, saved_counts, subjects, titles
 from lexlink.session import build_session
 
 WRITERS = {
@@ -25,12 +25,16 @@ WRITERS = {
     "orphan_pages_job": links.run_orphan_pages_job,
     "top_popular_links_job": links.run_top_popular_links_job,
     "popularity_league_job": links.run_popularity_league_job,
+    "link_history_job": links.run_link_history_job,
+    "word_popularity_job": subjects.run_word_popularity_job,
+    "orphan_link_suggestions_job": subjects.run_orphan_link_suggestions_job,
+    "title_phrases_job": subjects.run_title_phrases_job,
     "sampled_top_words_job": sampling.run_sampled_top_words_job,
     "merge_saved_word_counts": saved_counts.run_merge_saved_word_counts,
     "merge_saved_link_counts": saved_counts.run_merge_saved_link_counts,
 }
 
-QUERY_MODULES = (titles, links, graph, sampling, saved_counts)
+QUERY_MODULES = (titles, links, graph, subjects, sampling, saved_counts)
 
 
 def _query(name: str):

@@ -198,4 +198,79 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return result.select("page_id", F.coalesce("label", F.col("page_id")).alias("component"))
 
 
-__all__ = ["pagerank", "hop_distances", "connected_components"]
+def _lowest_reaching(links: DataFrame, colours: DataFrame) -> DataFrame:
+    """``page_id, colour``: the lowest starting colour among a page and all pages with a path to it."""
+    rounds = _Rounds(links.sparkSession)
+    colours = rounds.keep(colours.select("page_id", "colour", F.lit(True).alias("changed")))
+    while not colours.where("changed").isEmpty():
+        offers = (links.join(colours.where("changed").select(F.col("page_id").alias("src"), "colour"), "src")
+                  .groupBy(F.col("dst").alias("page_id")).agg(F.min("colour").alias("offer")))
+        colours = rounds.keep(colours.join(offers, "page_id", "left").select(
+            "page_id", F.least("colour", "offer").alias("colour"),
+            F.coalesce(F.col("offer") < F.col("colour"), F.lit(False)).alias("changed")))
+    rounds.close()
+    return colours.select("page_id", "colour")
+
+
+def largest_strong_group(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``page_id`` of the most pages that all reach each other by directed paths.
+
+    Among groups of equal size the one with the smallest id is taken; without
+    any cycle between pages that is the smallest page alone. Found by colouring (Orzan, "On
+    Distributed Verification and Verified Distribution", 2004): every page
+    takes the lowest random colour that reaches it, and the pages that lead back
+    to the colour's own page form a group. Groups found are removed and the rest
+    is coloured anew, until too few pages are left for a larger group.
+    """
+    checkpoint_root(nodes.sparkSession)
+    links = edges.select("src", "dst").where("src != dst").distinct().checkpoint()
+    smallest = nodes.agg(F.min("page_id")).first()[0]
+    best, size = nodes.where(F.col("page_id") == F.lit(smallest)).select("page_id").distinct(), 1
+    attempt = 0
+    while True:
+        pages = links.select(F.col("src").alias("page_id")).distinct()
+        # Only a page with links in both directions can be in a group with others.
+        if pages.join(links.select(F.col("dst").alias("page_id")), "page_id", "left_semi").count() < max(size, 2):
+            return best
+        attempt += 1
+        # The hash of a single whole number is unique, so no two pages start with one colour.
+        own = F.xxhash64(F.col("page_id").bitwiseXOR(F.lit(attempt)))
+        pages = pages.union(links.select("dst")).distinct()
+        colours = _lowest_reaching(links, pages.select("page_id", own.alias("colour")))
+        inside = (links.join(colours.select(F.col("page_id").alias("src"), F.col("colour").alias("a")), "src")
+                  .join(colours.select(F.col("page_id").alias("dst"), F.col("colour").alias("b")), "dst")
+                  .where("a = b").select("src", "dst").checkpoint())
+        roots = colours.where(F.col("colour") == own).select("page_id")
+        found = (hop_distances(roots, inside.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                 .join(colours, "page_id").select("page_id", "colour").checkpoint())
+        top = (found.groupBy("colour").agg(F.count(F.lit(1)).alias("n"), F.min("page_id").alias("first"))
+               .orderBy(F.desc("n"), "first").first())
+        if (top["n"], -top["first"]) > (size, -smallest):
+            best, size, smallest = found.where(F.col("colour") == top["colour"]).select("page_id"), top["n"], top["first"]
+        links = (inside.join(found.select(F.col("page_id").alias("src")), "src", "left_anti")
+                 .join(found.select(F.col("page_id").alias("dst")), "dst", "left_anti").select("src", "dst").checkpoint())
+
+
+def bow_tie(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``page_id, part``: ``core``, ``in``, ``out``, ``tendril`` or ``island``.
+
+    The core is the largest group of pages that reach each other. ``in`` leads
+    to it and ``out`` is led to; a tendril is joined to it only if directions are
+    ignored, an island not at all.
+    """
+    nodes = nodes.select("page_id").distinct()
+    if nodes.isEmpty():
+        return nodes.select("page_id", F.lit("core").alias("part"))
+    core = largest_strong_group(nodes, edges)
+    after = hop_distances(core, edges).withColumnRenamed("hops", "after")
+    before = hop_distances(core, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    joined = connected_components(nodes, edges)
+    label = joined.join(core, "page_id", "left_semi").first()["component"]
+    part = (F.when(F.col("after") == 0, "core").when(F.col("hops").isNotNull(), "in")
+            .when(F.col("after").isNotNull(), "out").when(F.col("component") == F.lit(label), "tendril")
+            .otherwise("island"))
+    return (joined.join(after, "page_id", "left").join(before, "page_id", "left")
+            .select("page_id", part.alias("part")))
+
+
+__all__ = ["pagerank", "hop_distances", "connected_components", "largest_strong_group", "bow_tie"]

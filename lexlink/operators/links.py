@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlink.operators.joins import is_small
+from lexlink.operators.numbering import number_rows
 from lexlink.operators.ranking import top_n
 
 # A set of league member ids is shipped to every task only up to this many ids.
@@ -61,6 +62,28 @@ def dangling_targets(adj: DataFrame) -> DataFrame:
     return page_table(adj).where(~F.col("has_line")).select("page_id", "cnt")
 
 
+def link_history(adj: DataFrame) -> DataFrame:
+    """``src, dst, first_line, valid_from, valid_to, fetches``: from when to when each link existed.
+
+    One row per link and unbroken run of fetches of ``src`` that list ``dst``.
+    ``valid_to`` is the time of the next fetch, null while the link exists.
+    Fetches are numbered over all pages at once, then the links found in them;
+    inside a run both numbers grow by one, so their difference names the run.
+    No window holds all fetches of one page, however often it was fetched.
+    """
+    fetches = number_rows(adj.select("src", "fetched_at", "line_id", F.array_distinct("dsts").alias("dsts")),
+                          ["src", "fetched_at", "line_id"], "fetch")
+    following = fetches.select("src", (F.col("fetch") - 1).alias("fetch"), F.col("fetched_at").alias("next_at"))
+    found = (fetches.join(following, ["src", "fetch"], "left")
+             .select("src", F.explode("dsts").alias("dst"), "fetch", "line_id", "fetched_at", "next_at"))
+    runs = (number_rows(found, ["src", "dst", "fetch"], "link")
+            .groupBy("src", "dst", (F.col("fetch") - F.col("link")).alias("run"))
+            .agg(F.min_by("line_id", "fetch").alias("first_line"), F.min("fetched_at").alias("valid_from"),
+                 F.max("next_at").alias("last"), F.count("next_at").alias("ended"), F.count(F.lit(1)).alias("fetches")))
+    return runs.select("src", "dst", "first_line", "valid_from",
+                       F.when(F.col("ended") == F.col("fetches"), F.col("last")).alias("valid_to"), "fetches")
+
+
 def member_link_count(edges: DataFrame, members: DataFrame) -> DataFrame:
     """``league, page_id, cnt`` for members with at least one inbound edge.
 

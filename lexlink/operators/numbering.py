@@ -44,37 +44,3 @@ def key_stats(df: DataFrame, key: str) -> tuple[int, int, int]:
     if not row["n"]:
         return 0, -1, 0
     return int(row["lo"]), int(row["hi"]), int(row["n"])
-
-
-def number_unique_keys(df: DataFrame, key: str, name: str = "position",
-                       rows_per_bucket: int = 1 << 20,
-                       stats: tuple[int, int, int] | None = None) -> DataFrame:
-    """Add ``name``: the 0-based rank of the unique integer ``key``, without sampling or checkpoint.
-
-    Keys fall into fixed-width buckets; each bucket holds at most its width in
-    rows because keys are unique. A row's rank is the number of rows in lower
-    buckets (a running sum over the bucket counts, one row per bucket) plus its
-    rank within its own bucket. When the keys are exactly 0 .. n-1 the key is
-    its own rank and nothing is computed. ``stats`` may pass a ``key_stats``
-    result already at hand.
-    """
-    spark = df.sparkSession
-    lo, hi, n = stats if stats is not None else key_stats(df, key)
-    if n == 0:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    if lo == 0 and hi == n - 1:
-        return df.withColumn(name, F.col(key).cast("bigint"))
-    parallelism = spark.sparkContext.defaultParallelism
-    buckets = max(parallelism, -(-n // rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    # The distance from the smallest key can exceed 64 bits, so it is taken as DECIMAL(20, 0).
-    bucketed = df.withColumn(
-        "_bucket", F.expr(f"(CAST(`{key}` AS DECIMAL(20, 0)) - CAST({lo} AS DECIMAL(20, 0))) div {width}"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most ``buckets`` rows, so the running sum and its broadcast are bounded.
-    offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-               .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
-    within = Window.partitionBy("_bucket").orderBy(key)
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(name, F.col("_offset") + F.row_number().over(within) - F.lit(1))
-            .drop("_bucket", "_offset"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lexlink.functions.text import normalize_word
 from lexlink.operators import ranking, text
-from lexlink.operators.numbering import key_stats, number_unique_keys
+from lexlink.operators.joins import is_small
+from lexlink.operators.numbering import key_stats, number_rows
 
 DRAWS = 10_000
 TOP_WORDS = 20
@@ -53,10 +54,12 @@ def seeded_draws(users: DataFrame, population: int, draws: int = DRAWS, chunk: i
                          F.pmod(value, F.lit(population)).alias("position"))
 
 
-def line_positions(lines: DataFrame, order: str = "line_no",
-                   stats: tuple[int, int, int] | None = None) -> DataFrame:
-    """``line_no, position``: 0-based rank of every line by its unique ``line_no``."""
-    return number_unique_keys(lines.select(order), order, "position", stats=stats)
+def line_positions(lines: DataFrame, order: str = "line_no") -> DataFrame:
+    """``line_no, position``: 0-based rank of every line by its unique ``line_no``.
+
+    The ranks are worked out once, when this is called, however often the result is used.
+    """
+    return number_rows(lines.select(order), [order], "position")
 
 
 def draws_with_lines(users: DataFrame, lines: DataFrame, draws: int = DRAWS) -> DataFrame:
@@ -69,12 +72,18 @@ def draws_with_lines(users: DataFrame, lines: DataFrame, draws: int = DRAWS) ->
     drawn = seeded_draws(users, population, draws)
     if lo == 0 and hi == population - 1:
         return drawn.select("user_key", "draw", "position", F.col("position").alias("line_no"))
-    positions = line_positions(lines, stats=(lo, hi, population))
-    return drawn.join(positions, "position").select("user_key", "draw", "position", "line_no")
+    return drawn.join(line_positions(lines), "position").select("user_key", "draw", "position", "line_no")
 
 
 def sample_lines(drawn: DataFrame, lines: DataFrame) -> DataFrame:
-    """``user_key, line_no, text, weight``: each drawn line once, weighted by its draws."""
+    """``user_key, line_no, text, weight``: each drawn line once, weighted by its draws.
+
+    If the draws are few, their line numbers filter the corpus where it is read,
+    so only drawn lines are shuffled.
+    """
+    if is_small(drawn):
+        ids = drawn.select("line_no").distinct()
+        lines = lines.join(F.broadcast(ids), "line_no", "left_semi")
     weights = drawn.groupBy("user_key", "line_no").agg(F.count(F.lit(1)).alias("weight"))
     return weights.join(lines.select("line_no", "text"), "line_no").select(
         "user_key", "line_no", "text", "weight")

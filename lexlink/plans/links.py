@@ -82,6 +82,25 @@ REPEATED_LINK_DELIVERIES_SQL = ("SELECT line_id, count(*)::BIGINT AS copies FROM
                                 "GROUP BY line_id HAVING count(*) > 1")
 
 
+def link_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, first_line, valid_from, valid_to, fetches``: one row per period in which a link existed."""
+    return L.link_history(_adjacency(spark, tables_dir))
+
+
+LINK_HISTORY_SQL = (
+    f"WITH {duck.LINKS_CTE}, fetches AS (SELECT src, dsts, line_id, fetched_at, row_number() OVER w AS n, "
+    "lead(fetched_at) OVER w AS next_at FROM good WINDOW w AS (PARTITION BY src ORDER BY fetched_at, line_id)), "
+    "found AS (SELECT src, unnest(list_distinct(dsts)) AS dst, n, line_id, fetched_at, next_at FROM fetches), "
+    "runs AS (SELECT *, n - row_number() OVER (PARTITION BY src, dst ORDER BY n) AS run FROM found) "
+    "SELECT src, dst, arg_min(line_id, n) AS first_line, min(fetched_at) AS valid_from, "
+    "CASE WHEN count(next_at) = count(*) THEN max(next_at) END AS valid_to, count(*)::BIGINT AS fetches "
+    "FROM runs GROUP BY src, dst, run")
+
+
+def run_link_history_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    write_table(link_history_job(spark, tables_dir), out_dir)
+
+
 # --- in-degrees -------------------------------------------------------------------------
 
 def link_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,14 +64,17 @@ def classify_link_lines(link_lines: DataFrame) -> DataFrame:
     """Each delivered line once, parsed.
 
     Output: ``line_id, fetched_at, line, status, reason, src, dsts``. Copies of a
-    line share its ``line_id`` and are identical, so one copy is kept. The
-    de-duplication is one shuffle on ``line_id``, which spreads evenly, and the
-    parsing runs after it in the shuffle's parallel tasks. On a stream the same
-    ``dropDuplicates`` keeps every seen id in the state store, so a copy
-    arriving in a later batch is dropped too.
+    line share its ``line_id`` and are identical, so one copy is kept. The lines
+    are shuffled once on ``line_id``, which spreads evenly, and the parsing runs
+    in the shuffle's parallel tasks. With the text among the keys Spark finds
+    copies by hashing; as a value it would have the text sorted before and after
+    the shuffle. On a stream only ``line_id`` is compared, so that the state
+    store keeps ids and no text, and a copy arriving in a later batch is dropped too.
     """
-    lines = link_lines.select("line_id", "fetched_at", "line").dropDuplicates(["line_id"])
-    return parse_adjacency(lines)
+    lines = link_lines.select("line_id", "fetched_at", "line")
+    if lines.isStreaming:
+        return parse_adjacency(lines.dropDuplicates(["line_id"]))
+    return parse_adjacency(lines.repartition("line_id").dropDuplicates(["line_id", "line"]))
 
 
 def adjacency(classified: DataFrame) -> DataFrame:

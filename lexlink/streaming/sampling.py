@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexlink.operators import sampling as S
-from lexlink.operators.numbering import key_stats
 from lexlink.sources.tables import read_table
 from lexlink.streaming.changelog import UpsertLog, state_paths
 from lexlink.streaming.runner import await_all, new_state_dir, with_trigger
@@ -29,17 +28,19 @@ def start_sampled_top_words(requests: DataFrame, lines: DataFrame, stop_words: D
                             trigger: dict | None = None) -> StreamingQuery:
     """Answer each new user of ``requests`` (a stream) with their 20 most frequent sampled words."""
     lines = lines.select("line_no", "text")
-    stats = key_stats(lines, "line_no")
-    population = stats[2]
-    positions = S.line_positions(lines, stats=stats)
+    positions = S.line_positions(lines)
+    population = positions.count()
     users = (requests.select(S.normalize_user_key(F.col("user_key")).alias("user_key"))
              .where(F.col("user_key").isNotNull()).dropDuplicates(["user_key"]))
     log = _answers_log(state_dir)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        # Each use of the batch would otherwise run the stateful de-duplication again.
+        batch = batch.persist()
         drawn = S.seeded_draws(batch, population).join(positions, "position")
         sampled = S.sample_lines(drawn, lines)
         log.append(S.sampled_top_words(S.sampled_word_count(sampled, stop_words)), batch_id)
+        batch.unpersist()
 
     writer = (users.writeStream.outputMode("append")
               .option("checkpointLocation", state_paths(state_dir, "sample_answers")[0])

@@ -117,14 +117,18 @@ def test_saved_counts_shuffle_once(spark):
     assert plan.toString().count("Exchange hashpartitioning") == 1
 
 
-def test_number_unique_keys_with_gaps(spark):
-    from lexlink.operators.numbering import number_unique_keys
-    keys = [k * k + (7 if k % 3 else 0) for k in range(3000)] + [10**15]
+def test_positions_with_gaps_and_an_outlying_line_number(spark):
+    from lexlink.operators.sampling import line_positions
+    keys = [-(2**62), *(k * k + (7 if k % 3 else 0) for k in range(3000)), 2**63 - 1]
     df = spark.createDataFrame([(k,) for k in keys], "line_no bigint").repartition(4)
-    got = {r.line_no: r.position for r in number_unique_keys(df, "line_no", rows_per_bucket=100).collect()}
-    assert got == {k: i for i, k in enumerate(sorted(keys))}
-    dense = spark.createDataFrame([(k,) for k in range(50)], "line_no bigint")
-    assert {r.line_no: r.position for r in number_unique_keys(dense, "line_no").collect()} == {k: k for k in range(50)}
+    got = line_positions(df).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.line_no: r.position for r in got} == {k: i for i, k in enumerate(sorted(keys))}
+    assert len({r.task for r in got}) > 1  # the outlier leaves the other lines spread out
+
+
+def test_link_feed_is_hashed_not_sorted(spark):
+    plan = links.link_count(spark, oracle.data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
 def test_read_lines_splits_lf_cr_and_crlf(spark, scratch):
@@ -186,15 +190,6 @@ def test_sample_files_are_in_position_order(spark, scratch):
         assert _folder_lines(os.path.join(out, f"user_key={user}")) == [w for _, w in sorted(words)]
 
 
-def test_number_unique_keys_near_the_64_bit_limit(spark):
-    from lexlink.operators.numbering import number_unique_keys
-    top = 2**63 - 1
-    keys = [-(2**62), 0, 5, top - 1000, top - 3, top]
-    df = spark.createDataFrame([(k,) for k in keys], "line_no bigint")
-    got = {r.line_no: r.position for r in number_unique_keys(df, "line_no", rows_per_bucket=2).collect()}
-    assert got == {k: i for i, k in enumerate(sorted(keys))}
-
-
 def test_link_counts_round_trip_with_numeric_keys(spark, scratch):
     d = oracle.data_dir("sf0.001")
     out = os.path.join(scratch, "links")

@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from lexlink.plans import graph, links, sampling, saved_counts, titles
+from lexlink.plans import graph, links, sampling, saved_counts, subjects, titles
 
 CASES = [
     (titles.title_count_job, titles.TITLE_COUNT_SQL),
@@ -43,6 +43,9 @@ CASES = [
     (links.league_membership_audit, links.LEAGUE_MEMBERSHIP_AUDIT_SQL),
     (links.orphan_page_titles, links.ORPHAN_PAGE_TITLES_SQL),
     (links.top_popular_links_with_titles, links.TOP_POPULAR_LINKS_WITH_TITLES_SQL),
+    (links.link_history_job, links.LINK_HISTORY_SQL),
+    (subjects.word_popularity_job, subjects.WORD_POPULARITY_SQL),
+    (subjects.orphan_link_suggestions_job, subjects.ORPHAN_LINK_SUGGESTIONS_SQL),
     (graph.hop_distance_from_league, graph.HOP_DISTANCE_FROM_LEAGUE_SQL),
     (saved_counts.parse_saved_counts, saved_counts.PARSE_SAVED_COUNTS_SQL),
     (saved_counts.top_n_saved_word_counts, saved_counts.TOP_N_SAVED_WORD_COUNTS_SQL),
@@ -73,3 +76,11 @@ def test_matches_reference_sql(spark, scale, query, sql):
     got = oracle.spark_rows(query(spark, oracle.data_dir(scale)))
     want = oracle.duck_rows(_duck(scale), sql)
     assert got == want, oracle.diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_phrase_scores_match_reference_sql(spark, scale):
+    got = {r[:3]: r[3] for r in map(tuple, subjects.title_phrases_job(spark, oracle.data_dir(scale)).collect())}
+    want = {r[:3]: r[3] for r in _duck(scale).sql(subjects.TITLE_PHRASES_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9) for k in want)
