@@ -87,6 +87,42 @@ def test_league_ranks_and_ingest_resume(spark, scratch):
             == oracle.spark_rows(links.parse_link_lines(spark, d)))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_league_rank_changes_match_reference_sql(spark, scale):
+    d = oracle.data_dir(scale)
+    got = oracle.spark_rows(stream_links.league_rank_changes(spark, d))
+    want = oracle.duck_rows(oracle.duck_connection(d), stream_links.LEAGUE_RANK_CHANGES_SQL)
+    assert got == want, oracle.diff(got, want)
+
+
+def test_league_rank_changes_resume_and_count_a_repeated_batch_once(spark, scratch):
+    # Pages 1, 2 and 3 of one league gain their links on different days; line 3 comes in two batches.
+    feeds = [[(1, "2024-05-01 10:00:00", "9: 1 2 2")],
+             [(2, "2024-05-02 01:00:00", "9: 1")],
+             [(3, "2024-05-02 09:00:00", "9: 1")],
+             [(3, "2024-05-02 09:00:00", "9: 1"), (4, "2024-05-03 09:00:00", "9: 3 x"),
+              (5, "2024-05-03 09:30:00", "9: 3"), (6, "2024-05-04 09:30:00", "9: 8")]]
+    members = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 4)], "league string, page_id bigint")
+    source, state = os.path.join(scratch, "source"), os.path.join(scratch, "state")
+    os.makedirs(source)
+    for i, rows in enumerate(feeds):
+        staged = os.path.join(scratch, f"feed-{i}")
+        (spark.createDataFrame(rows, "line_id bigint, at string, line string")
+         .select("line_id", F.to_timestamp(F.concat("at", F.lit("+00:00"))).alias("fetched_at"), "line")
+         .coalesce(1).write.parquet(staged))
+        _feed(source, [staged])
+        await_all(stream_links.start_league_rank_changes(stream_parquet(spark, source), members, state))
+    changes = stream_links._rank_changes(state)
+    changes.append(changes.log(spark).where("_batch = 1"), 1)  # as if the second batch had run again
+    got = {(str(r.day), r.league, r.page_id, r.old_rank, r.new_rank)
+           for r in stream_links.league_rank_changes_table(spark, state).collect()}
+    assert got == {
+        ("2024-05-01", "a", 1, None, 0), ("2024-05-01", "a", 2, None, 1),
+        # Page 1 first draws level with page 2, then passes it.
+        ("2024-05-02", "a", 1, 0, 1), ("2024-05-02", "a", 2, 1, 0),
+        ("2024-05-03", "a", 3, None, 0), ("2024-05-03", "a", 2, 0, 1), ("2024-05-03", "a", 1, 1, 2)}
+
+
 def test_title_counts_resume(spark, scratch):
     d = oracle.data_dir(SCALE)
     stops = read_table(spark, d, "stop_words")
