@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexlink.llm.columns import stored
+
 # Permitted sequence lengths, and the fixed cost of a sequence in the same unit.
 CAPACITIES = (512, 1024, 2048, 4096)
 OVERHEAD = 32
@@ -66,7 +68,9 @@ def pack_sequences(docs: DataFrame, length: Column, id_col: str = "doc_id", capa
     repeated rows are packed each time. Other columns are ignored.
     """
     largest = max(capacities)
-    pieces = (docs.select(F.col(id_col).alias("doc_id"), length.cast("long").alias("total")).where("total > 0")
+    # Written first, so that each text is measured once, whatever later steps need its length for.
+    lengths = stored(docs.select(F.col(id_col).alias("doc_id"), length.cast("long").alias("total")), "lengths")
+    pieces = (lengths.where("total > 0")
               .select("doc_id", "total", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1,
                                                                  F.lit(largest).cast("long"))).alias("piece", "start"))
               .select("doc_id", "piece", "start", F.least(F.col("total") - F.col("start"), F.lit(largest))
