@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,16 +31,20 @@ ROLES = frozenset("navigation banner complementary contentinfo search form dialo
 # First words of class names that describe a page and not the element, as in ``with-sidebar``.
 ABOUT_PAGE = frozenset("has with no without".split())
 WHOLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A text of so many characters is a paragraph; a shorter one if it has a comma or ends like a sentence.
+PARAGRAPH_CHARS = 80
+SENTENCE = re.compile(r"""[,،、，]|[.!?:…。！？؟।]["'”’»)\]]*$""")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "links", "kept")
+    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "links", "reads", "kept")
 
     def __init__(self, tag: str, parent: _Node | None, dropped: bool = False):
         self.tag, self.parent = tag, parent
         self.dropped = dropped or (parent is not None and parent.dropped)
         self.linked = tag == "a" or (parent is not None and parent.linked and tag not in BLOCKS)
-        self.points, self.chars, self.links, self.kept = 0.0, 0, 0, False
+        self.points, self.chars, self.links, self.reads, self.kept = 0.0, 0, 0, False, False
 
     @property
     def score(self) -> float:
@@ -79,10 +84,12 @@ class _Page(HTMLParser):
         text = " ".join("".join(self.pieces).split())
         if text:
             node = next(n for n in reversed(self.open) if n.tag in BLOCKS or not n.tag)
-            self.blocks.append((text, node))
-            node.chars += len(text)
             linked = min(self.in_links, len(text))
-            node.links += linked
+            block = _Node("#text", node)
+            block.chars, block.links = len(text), linked
+            block.reads = linked < len(text) / 4 and (len(text) >= PARAGRAPH_CHARS or bool(SENTENCE.search(text)))
+            self.nodes.append(block)
+            self.blocks.append((text, block))
             holder = node.parent if node.tag in PARAGRAPHS else node
             holder.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         self.pieces, self.in_links = [], 0
@@ -129,6 +136,22 @@ class _Page(HTMLParser):
                 self.in_links += len(data.strip())
 
 
+def _keep_beside(inner: _Node, outer: _Node, inside: dict[_Node, list[_Node]], enough: float) -> None:
+    """Keep what belongs to the article among all that stands beside ``inner``, up to the borders of ``outer``."""
+    while inner is not outer:
+        follows = near = False
+        for node in reversed(inside[inner.parent]):
+            if node is inner or node.links < node.chars / 2 and (node.reads or node.score >= enough):
+                node.kept = node.kept or node is not inner
+                follows = near = True
+            elif node.tag in HEADINGS:
+                # A heading goes with the text below it, and the title with any text after it.
+                node.kept = near or follows and node.tag == "h1"
+            elif node.chars and node.links >= node.chars / 2:
+                near = False
+        inner = inner.parent
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, separated by an empty line.
 
@@ -136,30 +159,37 @@ def main_text(html: str | None) -> str:
     element around it, and from each element half of them to the next one
     outward; the share of text inside links is taken off. The element with most
     points is the article, or the ``article`` or ``main`` element around it.
-    Otherwise siblings with a fifth of its points that are not mostly links
-    belong to it too. Menus, page headers, footers,
-    side bars, forms, adverts, notices and comments are left out by element,
-    role, class and id before the scoring.
+
+    Leads, titles and sections beside it belong to it too: up to the outermost
+    ``article`` or ``main`` element, or on the whole page if there is none.
+    Each is judged by itself. It must not be mostly links, and hold a paragraph
+    (by length, comma or full stop, with few links) or a fifth of the article's
+    points. Headings go with the text below them.
+
+    Menus, page headers, footers, side bars, forms, adverts, notices and comments
+    are left out by element, role, class and id before the scoring.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
+    inside = defaultdict(list)
+    for node in page.nodes[1:]:
+        inside[node.parent].append(node)
     for node in reversed(page.nodes[1:]):
         node.parent.points += node.points / 2
         node.parent.chars += node.chars
         node.parent.links += node.links
+        node.parent.reads = node.parent.reads or node.reads
     best = max((n for n in page.nodes if n.tag not in PARAGRAPHS), key=lambda n: n.score)
-    around = best
-    while around is not None and around.tag not in WHOLE:
-        around = around.parent
-    if around is not None:
-        around.kept = True
-    else:
-        best.kept = True
-        for node in page.nodes[1:]:
-            if node.parent is best.parent and node.score >= best.score / 5 and node.links < node.chars / 2:
-                node.kept = True
+    around, node = [], best
+    while node is not None:
+        if node.tag in WHOLE:
+            around.append(node)
+        node = node.parent
+    inner, outer = (around[0], around[-1]) if around else (best, page.nodes[0])
+    inner.kept = True
+    _keep_beside(inner, outer, inside, best.score / 5)
     for node in page.nodes[1:]:
         node.kept = node.kept or node.parent.kept
     return "\n\n".join(text for text, node in page.blocks if node.kept)

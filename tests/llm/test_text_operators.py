@@ -294,6 +294,24 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+TEN = f"<p>{LONG}</p>" * 10
+TEN_TEXT = "\n\n".join([LONG] * 10)
+LINKS = "<ul>" + "<li><a href=x>Another page, and more</a>" * 5 + "</ul>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body><h1>Title</h1><p>{LONG} {LONG}</p><div>{TEN}</div></body>", f"Title\n\n{LONG} {LONG}\n\n{TEN_TEXT}"),
+    (f"<main><h1>Title</h1><p>Short lead.</p><article>{TEN}</article><h2>More</h2>{LINKS}</main><p>{LONG}</p>",
+     f"Title\n\nShort lead.\n\n{TEN_TEXT}"),
+    (f"<div>{LINKS}<section><h2>One</h2><div>{TEN}</div></section><section><h2>Two</h2><div><p>A short one.</div></section>"
+     f"</div><h2>Elsewhere</h2>{LINKS}", f"One\n\n{TEN_TEXT}\n\nTwo\n\nA short one."),
+    (f"<h1>Title</h1>{LINKS}<p>Someone<div>Loose text, first.<div>{TEN}</div></div><p><a href=x>{LONG}</a></p>",
+     f"Title\n\nLoose text, first.\n\n{TEN_TEXT}"),
+])
+def test_leads_and_short_sections_beside_the_article_belong_to_it(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_main_text_as_a_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{LONG}</article>"), (2, None)], "page_id long, html string")
     got = pages.select("page_id", html_text.extract_main_text(F.col("html")).alias("text")).collect()
