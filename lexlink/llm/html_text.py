@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import Column
@@ -20,16 +21,24 @@ BLOCKS = PARAGRAPHS | frozenset("html head body main article section div ul ol d
 # An element of the key's kind ends when one of the listed elements starts beside it.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "tr": {"tr"}, "option": {"option"}}
-NOT_TEXT = frozenset("head script style noscript template nav header footer aside form button select textarea menu "
-                     "dialog iframe object svg canvas audio video".split())
-# Words in class and id names, and roles, that mark what is not the article.
-MARKED = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                   "consent cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice "
-                   "notices pagination popup promo promoted promotion related replies respond share sharing sidebar "
-                   "social sponsor sponsored subscribe toolbar widget".split())
+# What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+NOT_TEXT = frozenset("head title script style noscript template footer button select textarea menu dialog iframe "
+                     "object svg canvas audio video".split())
+# Elements, and words in class and id names, that mark a place beside the article. Layouts are named after them too.
+PLACES = frozenset("nav header aside form".split())
+PLACE_WORDS = frozenset("banner breadcrumb breadcrumbs footer header menu modal nav navbar navigation pagination share "
+                        "sharing sidebar social subscribe toolbar widget".split())
+# Words that mark other texts, which may well be longer than the article.
+OTHER_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus "
+                        "newsletter notice notices popup promo promoted promotion related replies respond sponsor "
+                        "sponsored".split())
 ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu menubar".split())
-# First words of class names that describe a page and not the element, as in ``with-sidebar``.
+# From these words on, a class name tells what else the page has, as in ``content-with-sidebar``.
 ABOUT_PAGE = frozenset("has with no without".split())
+# Last words of class names that tell a setting of the page, as in ``comments-open``.
+SETTINGS = frozenset("open closed enabled disabled on off".split())
+PLACE, OTHER = 1, 2
 WHOLE = frozenset(["article", "main"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A text of so many characters is a paragraph; a shorter one if it has a comma or ends like a sentence.
@@ -38,10 +47,10 @@ SENTENCE = re.compile(r"""[,،、，]|[.!?:…。！？؟।]["'”’»)\]]*$""
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "dropped", "linked", "points", "chars", "links", "reads", "kept")
+    __slots__ = ("tag", "parent", "mark", "dropped", "apart", "linked", "held", "points", "chars", "links", "reads", "kept")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: _Node | None, mark: int = 0, dropped: bool = False):
+        self.tag, self.parent, self.mark, self.apart, self.held = tag, parent, mark, False, 0.0
         self.dropped = dropped or (parent is not None and parent.dropped)
         self.linked = tag == "a" or (parent is not None and parent.linked and tag not in BLOCKS)
         self.points, self.chars, self.links, self.reads, self.kept = 0.0, 0, 0, False, False
@@ -51,22 +60,25 @@ class _Node:
         return self.points * (1 - self.links / self.chars) if self.chars else 0.0
 
 
-def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in NOT_TEXT:
-        return True
+def _mark(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """Whether an element seems to be a ``PLACE`` beside the article, an ``OTHER`` text or neither (0)."""
+    if tag in PLACES:
+        return PLACE
     if tag in WHOLE and not any(k == "class" and re.search("comment|repl", v or "", re.I) for k, v in attrs) \
             or tag in ("html", "body"):
-        return False
+        return 0
+    mark = 0
     for name, value in attrs:
         if name == "hidden" or (name == "role" and (value or "").lower() in ROLES):
-            return True
+            mark = max(mark, PLACE)
         if name in ("class", "id"):
             for label in (value or "").split():
-                words = re.findall("[A-Z]?[a-z]+|[A-Z]+", label)
-                words = [w.lower() for w in words]
-                if words and words[0] not in ABOUT_PAGE and MARKED.intersection(words):
-                    return True
-    return False
+                words = [w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
+                if words and words[-1] in SETTINGS:
+                    continue
+                words = set(takewhile(lambda w: w not in ABOUT_PAGE, words))
+                mark = max(mark, OTHER if words & OTHER_WORDS else PLACE if words & PLACE_WORDS else 0)
+    return mark
 
 
 class _Page(HTMLParser):
@@ -79,6 +91,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, _Node]] = []
         self.pieces: list[str] = []
         self.in_links = 0
+        self.titled = False
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -90,8 +103,7 @@ class _Page(HTMLParser):
             block.reads = linked < len(text) / 4 and (len(text) >= PARAGRAPH_CHARS or bool(SENTENCE.search(text)))
             self.nodes.append(block)
             self.blocks.append((text, block))
-            holder = node.parent if node.tag in PARAGRAPHS else node
-            holder.points += (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+            block.held = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         self.pieces, self.in_links = [], 0
 
     def close_to(self, index: int) -> None:
@@ -108,6 +120,8 @@ class _Page(HTMLParser):
         return 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         if tag in BLOCKS:
             self.end_block()
             if i := self.last_open({"p"}, BLOCKS - {"p"}):
@@ -118,7 +132,14 @@ class _Page(HTMLParser):
         if tag in VOID:
             self.pieces.append(" ")
             return
-        node = _Node(tag, self.open[-1], _is_marked(tag, attrs))
+        if tag == "main" or tag == "h1" and not self.titled:
+            # The title never stands in the comments, so the elements around it are named after something else.
+            self.titled = True
+            for node in self.open:
+                node.mark = min(node.mark, PLACE)
+        mark = _mark(tag, attrs)
+        # Within a line, what is marked goes at once; a block is weighed when the whole page is known.
+        node = _Node(tag, self.open[-1], mark, tag in NOT_TEXT or mark > 0 and tag not in BLOCKS)
         self.open.append(node)
         self.nodes.append(node)
 
@@ -130,12 +151,36 @@ class _Page(HTMLParser):
             self.close_to(i)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_to(len(self.open) - 1)
         if not self.open[-1].dropped:
             self.pieces.append(data)
             if self.open[-1].linked:
                 self.in_links += len(data.strip())
 
 
+def _drop_marked(page: _Page) -> None:
+    """Drop the marked elements, except those that hold most of the page's text, and give out the points of the rest.
+
+    Comments and other texts of their own count only on pages that have nothing else.
+    """
+    for node in page.nodes[1:]:
+        node.apart = node.parent.apart or node.mark == OTHER
+    alone = all(block.apart for _, block in page.blocks)
+    for node in reversed(page.nodes[1:]):
+        if alone or not node.apart:
+            node.parent.held += node.held
+    for node in page.nodes[1:]:
+        node.dropped = node.dropped or node.parent.dropped or (
+            node.mark > 0 and (node.apart and not alone or node.held <= page.nodes[0].held / 2))
+    for _, block in page.blocks:
+        if block.dropped:
+            block.chars, block.links, block.reads = 0, 0, False
+        else:
+            holder = block.parent.parent if block.parent.tag in PARAGRAPHS else block.parent
+            holder.points += block.held
+
+
 def _keep_beside(inner: _Node, outer: _Node, inside: dict[_Node, list[_Node]], enough: float) -> None:
     """Keep what belongs to the article among all that stands beside ``inner``, up to the borders of ``outer``."""
     while inner is not outer:
@@ -167,12 +212,14 @@ def main_text(html: str | None) -> str:
     points. Headings go with the text below them.
 
     Menus, page headers, footers, side bars, forms, adverts, notices and comments
-    are left out by element, role, class and id before the scoring.
+    are left out by element, role, class and id before the scoring. An element
+    that only seems to be one of them, because it holds most of the page's text, stays.
     """
     page = _Page()
     page.feed(html or "")
     page.close()
     page.end_block()
+    _drop_marked(page)
     inside = defaultdict(list)
     for node in page.nodes[1:]:
         inside[node.parent].append(node)
@@ -192,7 +239,7 @@ def main_text(html: str | None) -> str:
     _keep_beside(inner, outer, inside, best.score / 5)
     for node in page.nodes[1:]:
         node.kept = node.kept or node.parent.kept
-    return "\n\n".join(text for text, node in page.blocks if node.kept)
+    return "\n\n".join(text for text, node in page.blocks if node.kept and not node.dropped)
 
 
 @F.pandas_udf(StringType())

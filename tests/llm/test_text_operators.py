@@ -312,6 +312,23 @@ def test_leads_and_short_sections_beside_the_article_belong_to_it(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    (f"<!DOCTYPE html><html><head><title>T</title><meta charset=utf-8><body><h1>Title</h1>{TEN}", f"Title\n\n{TEN_TEXT}"),
+    (f"<head><title>T</title><style>p{{}}</style><div>{TEN}</div>", TEN_TEXT), (f"<title>T</title>{TEN}", TEN_TEXT),
+    (f"<head><title>T</title>\n{LONG}", LONG),
+    (f"<div class='content-with-sidebar'>{TEN}<div class=sidebar>{LONG}</div></div>", TEN_TEXT),
+    (f"<div id=sidebar-layout><p>{LONG}</p>{TEN}</div><div class=sidebar>{TEN}</div>", f"{LONG}\n\n{TEN_TEXT}"),
+    (f"<article class='post comments-open'>{TEN}</article><div class=comments>{TEN}{TEN}</div>", TEN_TEXT),
+    (f"<div class=comments-5><h1>Title</h1>{TEN}</div><p>{LONG}</p>", f"Title\n\n{TEN_TEXT}\n\n{LONG}"),
+    (f"<body><form action=/><nav>{LINKS}</nav><h1>Title</h1>{TEN}<input><div class=replies>{TEN}{TEN}</div></form>",
+     f"Title\n\n{TEN_TEXT}"),
+    (f"<div><p>{LONG}</p></div><div class=comments>{TEN}</div><div id=cookies>{TEN}</div>", LONG),
+    (f"<p>{LONG} <span class=share>Tell all</span> {LONG}</p><p class=share>Tell all, now.</p>", f"{LONG} {LONG}"),
+])
+def test_layouts_named_after_other_parts_keep_the_article(html, text):
+    assert html_text.main_text(html) == text
+
+
 def test_main_text_as_a_column(spark):
     pages = spark.createDataFrame([(1, f"<article>{LONG}</article>"), (2, None)], "page_id long, html string")
     got = pages.select("page_id", html_text.extract_main_text(F.col("html")).alias("text")).collect()
