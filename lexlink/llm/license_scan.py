@@ -36,15 +36,50 @@ TEMPLATES = (
 
 # Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
+# Words in which a wrapped notice must stand, as a multiple of its template's words.
+SPREAD = 1.25
 
 
 def _words(text: str) -> list[str]:
     return list(dict.fromkeys(re.findall(WORD, text.lower())))
 
 
+def _wrapped(docs: DataFrame, templates: DataFrame, words: list[str], reach: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, template, label, block, last, shared, containment``: notices whose words stand on several lines.
+
+    ``templates`` has a row per template and word of its prefix, ``words`` are
+    all those words. Only the ``reach`` words before and after each of them in a
+    text are looked at, in windows of the template's ``span`` words.
+    """
+    text = F.col(text_col)
+    placed = F.flatten(F.transform(F.split(ascii_lower(text), "\n"), lambda line, i: F.transform(
+        F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    texts = (docs.where(text.contains("\n") & text.rlike(f"(?i)(?:{'|'.join(words)})(?![0-9a-z])"))
+             .select(F.col(id_col).alias("doc_id"), placed.alias("words")))
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i)["word"].isin(words))
+    around = texts.select("doc_id", F.inline(F.transform(places, lambda i: F.struct(
+        F.get("words", i)["word"].alias("word"),
+        F.slice("words", F.greatest(i - reach + 2, F.lit(1)), F.lit(2 * reach - 1)).alias("near")))))
+
+    def shared(of: Column) -> Column:
+        return F.size(F.array_intersect(of, F.col("template_words")))
+
+    # Of equal windows the last, which starts with the notice.
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), lambda i: F.struct(
+        shared(F.slice("near.word", i, F.col("span"))).alias("shared"), i.alias("start"))))
+    lines = F.transform(F.filter(F.slice("near", F.col("best.start"), F.col("span")),
+                                 lambda w: F.array_contains("template_words", w["word"])), lambda w: w["line"])
+    return (around.join(F.broadcast(templates), "word").where(shared(F.col("near.word")) >= F.col("need"))
+            .withColumn("best", best).where(F.col("best.shared") >= F.col("need"))
+            .select("doc_id", "template", "label", F.array_min(lines).alias("block"), F.array_max(lines).alias("last"),
+                    F.col("best.shared").alias("shared"),
+                    (F.col("best.shared") / F.size("template_words")).alias("containment"))
+            .where("last > block").distinct())
+
+
 def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, id_col: str = "doc_id",
                    text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, block, label, shared, containment``: every line that contains enough of a template.
+    """``doc_id, block, label, shared, containment``: every notice that contains enough of a template.
 
     An exact set-similarity join. Only template words can count, so each line
     keeps just those, ordered from the rarest in the corpus to the most common.
@@ -54,6 +89,11 @@ def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEM
     out before the overlap is counted. ``block`` is the line number from 0 and
     ``shared`` the number of template words in it.
 
+    A notice may also be wrapped: its words then stand on several lines, none of
+    which has enough of them, and within ``SPREAD`` times the length of the
+    template. ``block`` is its first line. The prefix filter finds the places to
+    look at.
+
     Null texts have no lines. A line that repeats is reported each time.
     """
     spark = docs.sparkSession
@@ -61,10 +101,11 @@ def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEM
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for s in sets for w in s[2]})])
     least = min(math.ceil(containment * len(s[2])) for s in sets)
     blocks = stored(
-        docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(ascii_lower(F.col(text_col)), "\n"))
-                    .alias("block", "line"))
-        .select("doc_id", "block", F.array_intersect(F.regexp_extract_all("line", F.lit(WORD), F.lit(0)), vocabulary)
-                .alias("words"))
+        # Split before the rows are made, because the filter on them would split each line again.
+        docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.transform(
+            F.split(ascii_lower(F.col(text_col)), "\n"),
+            lambda line: F.array_intersect(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), vocabulary)))
+            .alias("block", "words"))
         .where(F.size("words") >= least), "blocks")
     # Words that no block has come first: none of them can be matched.
     counts = {r["w"]: r["n"] for r in blocks.select(F.explode("words").alias("w"))
@@ -72,22 +113,35 @@ def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEM
     ranked = sorted({w for s in sets for w in s[2]}, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i for i, w in enumerate(ranked)}
     ranks = F.create_map(*[F.lit(x) for w in ranked for x in (w, rank[w])])
-    prefixes = []
+    prefixes, leads, reach = [], [], 0
     for k, label, words in sets:
         need, own = math.ceil(containment * len(words)), sorted(rank[w] for w in words)
         prefixes += [(t, i, k, label, own, need) for i, t in enumerate(own[:len(own) - need + 1])]
+        span = math.ceil(SPREAD * len(re.findall(WORD, templates[k][0].lower())))
+        leads += [(ranked[t], k, label, words, need, span) for t in own[:len(own) - need + 1]]
+        reach = max(reach, span)
     prefix = spark.createDataFrame(
         prefixes, "rank int, at int, template int, label string, template_ranks array<int>, need int")
     ordered = blocks.select("doc_id", "block", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
     shared = F.size(F.array_intersect("ranks", "template_ranks"))
-    return (ordered.select("doc_id", "block", "ranks", F.posexplode("ranks").alias("pos", "rank"))
-            .join(F.broadcast(prefix), "rank")
-            .where((F.size("ranks") - F.col("pos") >= F.col("need"))
-                   & (F.size("template_ranks") - F.col("at") >= F.col("need")))
-            # A pair is counted at its first shared word only.
-            .where(F.array_min(F.array_intersect("ranks", "template_ranks")) == F.col("rank"))
-            .where(shared >= F.col("need"))
-            .select("doc_id", "block", "label", shared.alias("shared"), (shared / F.size("template_ranks")).alias("containment")))
+    lines = stored(
+        ordered.select("doc_id", "block", "ranks", F.posexplode("ranks").alias("pos", "rank"))
+        .join(F.broadcast(prefix), "rank")
+        .where((F.size("ranks") - F.col("pos") >= F.col("need"))
+               & (F.size("template_ranks") - F.col("at") >= F.col("need")))
+        # A pair is counted at its first shared word only.
+        .where(F.array_min(F.array_intersect("ranks", "template_ranks")) == F.col("rank"))
+        .where(shared >= F.col("need"))
+        .select("doc_id", "template", "label", "block", shared.alias("shared"),
+                (shared / F.size("template_ranks")).alias("containment")), "notices")
+    wrapped = _wrapped(docs, spark.createDataFrame(
+        leads, "word string, template int, label string, template_words array<string>, need int, span int"),
+        sorted({lead[0] for lead in leads}), reach, id_col, text_col)
+    whole = lines.select("doc_id", "template", F.col("block").alias("line"))
+    wrapped = wrapped.join(whole, (wrapped["doc_id"] == whole["doc_id"]) & (wrapped["template"] == whole["template"])
+                           & whole["line"].between(wrapped["block"], wrapped["last"]), "left_anti")
+    columns = ["doc_id", "block", "label", "shared", "containment"]
+    return lines.select(columns).unionByName(wrapped.select(columns))
 
 
 def _places(words: Column, phrase: str, label: str) -> Column:
@@ -124,7 +178,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                        .alias("n_words"), words.alias("words"))
     base = base.select("doc_id", "n_words", F.when(F.size("words") > 0, F.flatten(F.array(*[
         _places(F.col("words"), phrase, label) for phrase, label in phrases.items()]))).alias("found"))
-    # Of several templates in one line, the one with most words there is the notice.
+    # Of several templates that start in one line, the one with most words there is the notice.
     notices = (similar_blocks(docs, templates, id_col, text_col).groupBy("doc_id", "block")
                .agg(F.max(F.struct("shared", "containment", "label")).alias("most"))
                .groupBy("doc_id").agg(F.collect_set("most.label").alias("own"), F.max("most.containment").alias("best")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 from collections import defaultdict
 from datetime import datetime
 
@@ -102,6 +103,19 @@ def test_similar_blocks_equal_brute_force(spark):
     assert got == expected
 
 
+def test_wrapped_notices_are_found(spark):
+    by_label = {label: text for text, label in license_scan.TEMPLATES}
+    permission = license_scan.TEMPLATES[-2][0]
+    texts = ["Intro\n\n" + textwrap.fill(permission + ' (the "Software"), to deal in the Software', 78) + "\nmore",
+             textwrap.fill(by_label["bsd"] + ":", 72, initial_indent="# ", subsequent_indent="# "),
+             "By the author.\r\nLicensed under CC\r\nBY-SA 4.0", textwrap.fill(permission, 20),
+             "Redistribution and use\n" + "of other words\n" * 20 + by_label["bsd"][23:], by_label["bsd"], None]
+    got = {r.doc_id: r for r in license_scan.scan_licenses(_docs(spark, texts)).collect()}
+    assert [got[i].labels for i in range(7)] == ["mit", "bsd", "cc-by,cc-by-sa-4.0", "mit", "", "bsd", ""]
+    blocks = license_scan.similar_blocks(_docs(spark, texts)).where("doc_id in (0, 1, 3, 5)").collect()
+    assert sorted((r.doc_id, r.block, r.containment) for r in blocks) == [(0, 2, 1), (1, 0, 1), (3, 0, 1), (5, 0, 1)]
+
+
 # --- benchmark passages ------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("block_words", [1_000_000, 15])
