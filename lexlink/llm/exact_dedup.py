@@ -44,5 +44,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row keeps; columns are unchanged."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti")
+    # By id and text, because another text may have the same id.
+    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(
+        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")).distinct()
+    return docs.join(dropped, (docs[id_col] == F.col("_dropped_id"))
+                     & (F.sha2(F.coalesce(docs[text_col], F.lit("")), 256) == F.col("_dropped_text")), "left_anti")

@@ -170,6 +170,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates; columns are unchanged."""
+    # By id and fingerprint, because another text may have the same id.
     dropped = (near_duplicate_groups(docs, id_col, text_col).where("doc_id != component_id")
-               .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti")
+               .select(F.col("doc_id").alias("_dropped_id"), F.conv("fingerprint", 16, -10).cast("long").alias("_dropped_print"))
+               .distinct())
+    return (docs.withColumn("_print", fingerprints(F.col(text_col)))
+            .join(dropped, (F.col(id_col) == F.col("_dropped_id")) & (F.col("_print") == F.col("_dropped_print")), "left_anti")
+            .drop("_print"))

@@ -57,6 +57,14 @@ def test_rows_without_id_and_empty_tables_survive_exact_dedup(spark):
     assert exact_dedup.drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_text_stays_when_another_with_its_id_is_dropped(spark):
+    same, other = _sentence(1, 40), _sentence(2, 40)
+    docs = spark.createDataFrame([(5, same), (9, same), (5, other)], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == [(5, other), (9, same)]
+    docs = spark.createDataFrame([(5, same), (3, same), (5, other)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(3, same), (5, other)]
+
+
 # --- url rules ---------------------------------------------------------------------------------------
 
 def test_longest_rule_decides(spark):
