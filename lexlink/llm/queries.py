@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexlink.llm import (decontaminate, exact_dedup, html_text, license_scan, packing, repeated_text as
+from lexlink.llm import (byte_pairs, decontaminate, exact_dedup, html_text, license_scan, packing, repeated_text as
                          repeated_text_removal, simhash, toxicity, url_rules, warc)
 from lexlink.llm.columns import word_count
 from lexlink.session import checkpoint_root
@@ -93,3 +94,18 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, counted in words, placed in training sequences of several lengths."""
     return packing.pack_sequences(read_table(spark, tables_dir, "documents"), word_count(F.col("text")))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Size and digests of each document's byte-pair token ids, and of the text decoded from them.
+
+    ``vocabulary`` is the path of a rank file; by default the multilingual one in ``TOKENIZER_DIR``.
+    """
+    ranks = byte_pairs.read_vocabulary(
+        vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encode, decode = byte_pairs.encoder(ranks), byte_pairs.decoder(ranks)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return (docs.select("doc_id", encode("text").alias("ids"))
+            .select("doc_id", "ids", decode("ids").alias("decoded"))
+            .select("doc_id", (F.length("ids") / byte_pairs.ID.itemsize).cast("long").alias("n_tokens"),
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
