@@ -9,15 +9,17 @@ neighbours to the table of merges and contracts each word's lowest pair in every
 step. Decoding joins ids to the bytes of their tokens and puts them together in
 order. Only the vocabulary is sent to the tasks; its size does not depend on the texts.
 
-All places of a word's lowest pair are contracted in one step. That equals
-contracting them one by one if every token is what its own bytes are merged to,
-as in any vocabulary that comes from counting pairs.
+Besides the lowest pair, a step contracts every other pair whose tokens no lower
+merge can reach any more, and all places of a repeated pair. The result is that of
+one merge at a time if every token is what its own bytes are merged to, as in any
+vocabulary that comes from counting pairs.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -30,35 +32,45 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID = np.dtype("<u4")
-# Bytes of words that one query encodes, rows that its steps may add up to, and tokens that one query decodes.
-WORD_BYTES = 500_000
+SLICE = 500  # texts that are converted at once
+# Bytes of words that one query encodes, and rows that its steps may add up to.
+WORD_BYTES = 200_000
 STEP_ROWS = 10_000_000
-DECODED_TOKENS = 1_000_000
 # Encoded words that a task remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
-# ``n`` counts a word's tokens from 1. Where the lowest pair repeats one token (``a a a``), every second place of
-# a run is contracted: ``other`` is the last place before this one that is not such a pair.
+# A token spans the bytes from ``pos`` to ``fin``; words lie apart, so a token's neighbour starts where it ends.
 MERGE_WORDS_SQL = """
 WITH RECURSIVE steps AS (
-    SELECT word, pos, token, 0 AS step FROM words
+    SELECT word, pos, fin, token, 0 AS step FROM words
     UNION ALL
-    SELECT word, pos, CASE WHEN hit THEN merged ELSE token END, step + 1
-    FROM (
-        SELECT *, coalesce(max(CASE WHEN NOT hit THEN n END) OVER (
-            PARTITION BY word ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS other
-        FROM (
-            SELECT *, coalesce(merged = min(merged) OVER (PARTITION BY word), false) AS hit,
-                   min(merged) OVER (PARTITION BY word) AS lowest
-            FROM (SELECT *, lead(token) OVER place AS following, row_number() OVER place AS n
-                  FROM steps WINDOW place AS (PARTITION BY word ORDER BY pos)) AS pairs
-            LEFT JOIN merges ON token = first_id AND following = second_id)
-        WHERE lowest IS NOT NULL)
-    WHERE (n - 1 - other) % 2 = 0 AND step < $steps
+    (WITH pairs AS MATERIALIZED (
+        SELECT a.word, a.pos, a.fin AS middle, b.fin, a.token = b.token AS twin, merged, takes_second, takes_first
+        FROM steps a JOIN steps b ON a.fin = b.pos JOIN merges ON a.token = first_id AND b.token = second_id
+        WHERE a.step < $steps
+    ), lowest AS MATERIALIZED (
+        SELECT word, min(merged) AS lowest FROM pairs GROUP BY word HAVING lowest IS NOT NULL
+    ), twins AS (  -- places of a lowest pair such as (a, a), numbered within each run a a a ...
+        SELECT pos, row_number() OVER (PARTITION BY word, run ORDER BY pos) AS n
+        FROM (SELECT word, pos, pos - (middle - pos) * row_number() OVER (PARTITION BY word ORDER BY pos) AS run
+              FROM pairs JOIN lowest USING (word) WHERE twin AND merged = lowest)
+    ), hits AS MATERIALIZED (
+        SELECT pair.pos, pair.middle, pair.word, pair.fin, pair.merged
+        FROM pairs pair JOIN lowest USING (word)
+        LEFT JOIN pairs before ON before.middle = pair.pos LEFT JOIN pairs after ON after.pos = pair.middle
+        ANTI JOIN (SELECT pos FROM twins WHERE n % 2 = 0) AS overlapping ON overlapping.pos = pair.pos
+        WHERE pair.merged = lowest OR (pair.merged < coalesce(before.takes_second, pair.merged + 1)
+                                       AND pair.merged <= coalesce(after.takes_first, pair.merged))
+    )
+    SELECT word, pos, fin, merged, (SELECT any_value(step) FROM steps) + 1 FROM hits
+    UNION ALL
+    SELECT word, pos, fin, token, step + 1 FROM steps SEMI JOIN lowest USING (word)
+    ANTI JOIN (SELECT pos FROM hits UNION ALL SELECT middle FROM hits) AS merging USING (pos)
+    WHERE step < $steps)
 )
-SELECT word, pos, token, last = $steps AS unfinished
-FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM steps)
-WHERE step = last ORDER BY word, pos
+SELECT word, pos, fin, token, step = $steps AS unfinished
+FROM steps SEMI JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) AS last USING (word, step)
+ORDER BY pos
 """
 
 DECODE_SQL = """
@@ -81,11 +93,38 @@ def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
 
 
 def _merges(vocabulary: dict[bytes, int]) -> pa.Table:
-    """Every way to put a token together from two others."""
-    rows = [(vocabulary[token[:i]], vocabulary[token[i:]], merged) for token, merged in vocabulary.items()
-            for i in range(1, len(token)) if token[:i] in vocabulary and token[i:] in vocabulary]
-    columns = np.array(rows, np.int32).reshape(-1, 3).T
-    return pa.table(dict(zip(("first_id", "second_id", "merged"), columns)))
+    """For two neighbours: the token they form, and the lowest tokens that would part them.
+
+    ``takes_second`` is the lowest token of something that ends with the first neighbour, and the second;
+    ``takes_first`` that of the first neighbour, and something that begins with the second.
+    """
+    rows: dict[tuple[int, int], list[int | None]] = {}
+
+    def note(first: bytes, second: bytes, column: int, token: int) -> None:
+        if first in vocabulary and second in vocabulary:
+            row = rows.setdefault((vocabulary[first], vocabulary[second]), [None, None, None])
+            row[column] = token if row[column] is None else min(row[column], token)
+
+    for token, rank in vocabulary.items():
+        for cut in range(1, len(token)):
+            first, second = token[:cut], token[cut:]
+            if first in vocabulary and second in vocabulary:
+                note(first, second, 0, rank)
+                for i in range(len(first)):
+                    note(first[i:], second, 1, rank)
+                for i in range(1, len(second) + 1):
+                    note(first, second[:i], 2, rank)
+    names = ("first_id", "second_id", "merged", "takes_second", "takes_first")
+    columns = zip(*((*pair, *row) for pair, row in rows.items())) if rows else [[]] * len(names)
+    return pa.table({name: pa.array(column, pa.int32()) for name, column in zip(names, columns)})
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class _Encoder:
@@ -96,47 +135,74 @@ class _Encoder:
         self.byte_ids = np.array([vocabulary[bytes([b])] for b in range(256)], np.int32)
         self.con = _database("merges", merges)
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.numbers, self.ids = _Numbers(), []  # of each word: its number, and at that place its token ids
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        cut = [None if t is None else self.split(t) for t in texts.to_pylist()]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn({word for words in cut if words for word in words if word not in self.known})
-        return pa.array([None if words is None else b"".join(map(self.known.__getitem__, words)) for words in cut],
-                        pa.binary())
-
-    def _learn(self, words: set[str]) -> None:
+        if len(self.numbers) > KNOWN_WORDS:
+            self.numbers, self.ids = _Numbers(), []
+        # Four bytes a word, because the words of all texts at once would take many times the texts' size.
+        cut = [np.fromiter(map(self.numbers.__getitem__, self.split(t.as_py())), np.int32) if t.is_valid else None
+               for t in texts]
+        self._learn(islice(self.numbers, len(self.ids), None))
+        return pa.array([None if words is None else b"".join(map(self.ids.__getitem__, words.tolist()))
+                         for words in cut], pa.binary())
+
+    def _learn(self, words: Iterable[str]) -> None:
         waiting, size = [], 0
-        for word in words:
+        for number, word in enumerate(words, len(self.ids)):
             data = word.encode()
-            if data in self.vocabulary:
-                self.known[word] = np.array([self.vocabulary[data]], ID).tobytes()
-                continue
-            if waiting and size + len(data) > WORD_BYTES:
+            whole = self.vocabulary.get(data)
+            self.ids.append(b"" if whole is None else whole.to_bytes(ID.itemsize, "little"))
+            if whole is None:
+                waiting.append((number, data))
+                size += len(data)
+            if size > WORD_BYTES:
                 self._merge(waiting)
                 waiting, size = [], 0
-            waiting.append((word, data))
-            size += len(data)
         if waiting:
             self._merge(waiting)
 
-    def _merge(self, words: list[tuple[str, bytes]]) -> None:
+    def _merge(self, words: list[tuple[int, bytes]]) -> None:
         lengths = np.array([len(data) for _, data in words])
-        rows = pa.table({"word": np.repeat(np.arange(len(words), dtype=np.int32), lengths),
-                         "pos": np.arange(lengths.sum(), dtype=np.int32),
-                         "token": self.byte_ids[np.frombuffer(b"".join(data for _, data in words), np.uint8)]})
-        while len(rows):  # one pass, but for very long words
-            self.con.register("words", rows)
-            done = self.con.execute(MERGE_WORDS_SQL, {"steps": max(1, STEP_ROWS // len(rows))}).fetchnumpy()
-            ended = ~np.asarray(done["unfinished"])
-            word, tokens = done["word"][ended], done["token"][ended].astype(ID)
-            starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]][:len(word)])
-            data = tokens.tobytes()
+        word = np.repeat(np.arange(len(words)), lengths)
+        pos = np.arange(len(word)) + word  # one free place after each word
+        token = self.byte_ids[np.frombuffer(b"".join(data for _, data in words), np.uint8)]
+        rows = {"word": word.astype(np.int32), "pos": pos, "fin": pos + 1, "token": token}
+        while len(rows["word"]):  # one pass, but for very long words
+            self.con.register("words", pa.table(rows))
+            steps = max(1, STEP_ROWS // len(rows["word"]))
+            done = self.con.execute(MERGE_WORDS_SQL, {"steps": steps}).fetchnumpy()
+            unfinished = np.asarray(done.pop("unfinished"))
+            rows = {name: np.asarray(column)[unfinished] for name, column in done.items()}
+            word, ids = done["word"][~unfinished], done["token"][~unfinished].astype(ID).tobytes()
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            ends = np.append(starts[1:], len(word))
             for number, start, end in zip(word[starts].tolist(), (starts * ID.itemsize).tolist(),
-                                          (np.r_[starts[1:], len(word)] * ID.itemsize).tolist()):
-                self.known[words[number][0]] = data[start:end]
-            rows = pa.table({name: done[name][~ended] for name in ("word", "pos", "token")})
+                                          (ends * ID.itemsize).tolist()):
+                self.ids[words[number][0]] = ids[start:end]
+
+
+class _Decoder:
+    """Puts texts together from token ids in one task."""
+
+    def __init__(self, vocabulary: dict[bytes, int]):
+        self.con = _database("vocabulary", pa.table({"id": pa.array(vocabulary.values(), pa.int32()),
+                                                     "hex": [token.hex() for token in vocabulary]}))
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        ids = ids.to_pylist()
+        lengths = np.array([len(i or b"") // ID.itemsize for i in ids], np.int64)
+        tokens = np.frombuffer(b"".join(i or b"" for i in ids), ID)
+        self.con.register("tokens", pa.table({"text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
+                                              "pos": np.arange(len(tokens)), "id": tokens.astype(np.int32)}))
+        found = dict(self.con.execute(DECODE_SQL).fetchall())
+        return pa.array([None if i is None else found.get(n, b"") for n, i in enumerate(ids)], pa.binary())
+
+
+def _by_slices(convert: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Convert a few texts at a time, so that only the results of a whole batch are held."""
+    for batch in batches:
+        yield pa.concat_arrays([convert(batch[i:i + SLICE]) for i in range(0, max(1, len(batch)), SLICE)])
 
 
 def encoder(vocabulary: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
@@ -148,40 +214,38 @@ def encoder(vocabulary: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Calla
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        task = _Encoder(vocabulary, merges, pattern)
-        for texts in batches:
-            yield task.encode(texts)
+        return _by_slices(_Encoder(vocabulary, merges, pattern).encode, batches)
 
     return encode
 
 
-def _decode(con: duckdb.DuckDBPyConnection, ids: list[bytes | None]) -> list[bytes | None]:
-    lengths = np.array([len(i or b"") // ID.itemsize for i in ids], np.int64)
-    tokens = np.frombuffer(b"".join(i or b"" for i in ids), ID)
-    con.register("tokens", pa.table({"text": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-                                     "pos": np.arange(len(tokens), dtype=np.int64), "id": tokens.astype(np.int32)}))
-    found = dict(con.execute(DECODE_SQL).fetchall())
-    return [None if i is None else found.get(n, b"") for n, i in enumerate(ids)]
-
-
 def decoder(vocabulary: dict[bytes, int]) -> Callable[[Column], Column]:
     """A column function from token ids, as ``encoder`` gives them, to the bytes of the text; null stays null.
 
     Ids that the vocabulary lacks stand for nothing.
     """
-    table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "hex": [t.hex() for t in vocabulary]})
-
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        con = _database("vocabulary", table)
-        for batch in batches:
-            waiting, size, out = [], 0, []
-            for ids in batch.to_pylist():
-                waiting.append(ids)
-                size += len(ids or b"") // ID.itemsize
-                if size > DECODED_TOKENS:
-                    out += _decode(con, waiting)
-                    waiting, size = [], 0
-            yield pa.array(out + _decode(con, waiting), pa.binary())
+        return _by_slices(_Decoder(vocabulary).decode, batches)
 
     return decode
+
+
+def round_trip(vocabulary: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """A column function from texts to ``ids`` and the bytes ``decoded`` from them, in one pass.
+
+    The results are those of ``encoder`` and ``decoder``; a task needs one Python process instead of two.
+    """
+    merges = _merges(vocabulary)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, decode = _Encoder(vocabulary, merges, pattern).encode, _Decoder(vocabulary).decode
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return _by_slices(both, batches)
+
+    return encode_and_decode

@@ -103,9 +103,7 @@ def token_ids(spark: SparkSession, tables_dir: str, vocabulary: str | None = Non
     """
     ranks = byte_pairs.read_vocabulary(
         vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encode, decode = byte_pairs.encoder(ranks), byte_pairs.decoder(ranks)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return (docs.select("doc_id", encode("text").alias("ids"))
-            .select("doc_id", "ids", decode("ids").alias("decoded"))
+    return (docs.select("doc_id", byte_pairs.round_trip(ranks)("text").alias("tokens")).select("doc_id", "tokens.*")
             .select("doc_id", (F.length("ids") / byte_pairs.ID.itemsize).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
