@@ -124,6 +124,17 @@ def top_popular_links(edges: DataFrame, n: int = 10) -> DataFrame:
     return top_n(link_count(edges), "page_id", n)
 
 
+def league_cube(daily: DataFrame, members: DataFrame) -> DataFrame:
+    """``league, day, links, pages``: inbound links of members by league and day, by either, and in total.
+
+    ``daily`` holds ``day, page_id, cnt``, so a hub is one row a day before it meets
+    its leagues. A null league or day stands for all of them. A link to a member of
+    several leagues counts in each; a page counts once per row.
+    """
+    return (daily.join(members.select("league", "page_id"), "page_id").cube("league", "day")
+            .agg(F.sum("cnt").alias("links"), F.count_distinct("page_id").alias("pages")))
+
+
 def rank_within_groups(counts: DataFrame, group: str = "league", cnt: str = "cnt") -> DataFrame:
     """Add ``rank``: the number of rows of the same group with a strictly smaller ``cnt``.
 

@@ -7,7 +7,7 @@ frequency ranking orders by count descending with the *smaller* key first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlink.operators.numbering import number_rows
@@ -51,6 +51,6 @@ def sort_by_frequency(counts: DataFrame, key: str = "word", cnt: str = "cnt") ->
     return number_rows(counts, [F.desc(cnt), F.asc(key)], "position", start=1)
 
 
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Rows in key order (a distributed range sort)."""
-    return df.orderBy(key)
+    return df.orderBy(*keys)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# log2 of the registers of a stored distinct-count sketch; its relative standard error is 0.8%.
+STORED_SKETCH_LG = 14
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
@@ -56,3 +58,26 @@ def heavy_hitters(df: DataFrame, col: str, report_share: float = 0.001, drop_sha
             .select(F.explode("_top").alias("_item"), "_total")
             .where(F.col("_item.count") >= F.col("_total") * F.lit(cut))
             .select(F.col("_item.item").alias(col), F.col("_item.count").cast("double").alias(out)))
+
+
+def daily_distinct(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``day, key, sketch``: what is needed to estimate the distinct ``value`` of a key over any range of days.
+
+    A sketch is a few bytes for few values and at most some kilobytes.
+    """
+    return rows.groupBy("day", key).agg(F.hll_sketch_agg(value, STORED_SKETCH_LG).alias("sketch"))
+
+
+def distinct_over_days(sketches: DataFrame, key: str, last_day, spans: dict[str, int]) -> DataFrame:
+    """The estimated number of distinct values per key in the last days up to ``last_day``.
+
+    ``spans`` names each column and its number of days. Keys without a value in the
+    longest span are left out; days before it are not read.
+    """
+    since = {name: F.date_sub(F.lit(last_day), days) for name, days in spans.items()}
+    recent = sketches.where((F.col("day") > F.date_sub(F.lit(last_day), max(spans.values())))
+                            & (F.col("day") <= F.lit(last_day)))
+    merged = recent.groupBy(key).agg(*(F.hll_union_agg(F.when(F.col("day") > day, F.col("sketch"))).alias(name)
+                                       for name, day in since.items()))
+    return merged.select(key, *(F.coalesce(F.hll_sketch_estimate(name), F.lit(0)).cast("double").alias(name)
+                                for name in spans))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexlink.operators.numbering import number_rows
+from lexlink.operators.ranking import sort_by_key
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _write_lines(lines: DataFrame, path: str, order, single_file: bool) -> None:
         if single_file:
             lines = lines.repartition(1).sortWithinPartitions(*order)
         else:
-            lines = lines.orderBy(*order)
+            lines = sort_by_key(lines, *order)
     elif single_file:
         lines = lines.repartition(1)
     lines.select("value").write.text(path)
