@@ -13,15 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexlink.operators import sampling as S
 from lexlink.sources.tables import read_table
-from lexlink.streaming.changelog import UpsertLog, state_paths
-from lexlink.streaming.runner import await_all, new_state_dir, with_trigger
+from lexlink.streaming.changelog import ChangedRows, start_updates, state_paths
+from lexlink.streaming.runner import await_all, new_state_dir
 from lexlink.streaming.sources import stream_table
 
 ANSWER_SCHEMA = "user_key string, position int, word string, cnt bigint"
 
 
-def _answers_log(state_dir: str) -> UpsertLog:
-    return UpsertLog(state_paths(state_dir, "sample_answers")[1], ANSWER_SCHEMA, ["user_key", "position"])
+def _answers(state_dir: str) -> ChangedRows:
+    return ChangedRows(state_paths(state_dir, "sample_answers")[1], ANSWER_SCHEMA, ["user_key", "position"])
 
 
 def start_sampled_top_words(requests: DataFrame, lines: DataFrame, stop_words: DataFrame, state_dir: str,
@@ -32,24 +32,21 @@ def start_sampled_top_words(requests: DataFrame, lines: DataFrame, stop_words: D
     population = positions.count()
     users = (requests.select(S.normalize_user_key(F.col("user_key")).alias("user_key"))
              .where(F.col("user_key").isNotNull()).dropDuplicates(["user_key"]))
-    log = _answers_log(state_dir)
+    answers = _answers(state_dir)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Each use of the batch would otherwise run the stateful de-duplication again.
         batch = batch.persist()
         drawn = S.seeded_draws(batch, population).join(positions, "position")
         sampled = S.sample_lines(drawn, lines)
-        log.append(S.sampled_top_words(S.sampled_word_count(sampled, stop_words)), batch_id)
+        answers.append(S.sampled_top_words(S.sampled_word_count(sampled, stop_words)), batch_id)
         batch.unpersist()
 
-    writer = (users.writeStream.outputMode("append")
-              .option("checkpointLocation", state_paths(state_dir, "sample_answers")[0])
-              .foreachBatch(answer))
-    return with_trigger(writer, trigger).start()
+    return start_updates(users, [answers], state_paths(state_dir, "sample_answers")[0], trigger, answer)
 
 
 def sampled_top_words_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _answers_log(state_dir).current(spark)
+    return _answers(state_dir).current(spark)
 
 
 def streaming_sampled_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming word counts of title lines.
 
 The running counts live in the state store of a streaming aggregation; each
-micro-batch appends the words whose counts changed to an upsert log.
+micro-batch writes the words whose counts changed.
 """
 
 from __future__ import annotations
@@ -11,19 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexlink.operators import text
 from lexlink.sources.tables import read_table
-from lexlink.streaming.changelog import UpsertLog, state_paths
-from lexlink.streaming.runner import await_all, new_state_dir, with_trigger
+from lexlink.streaming.changelog import ChangedRows, start_updates, state_paths
+from lexlink.streaming.runner import await_all, new_state_dir
 from lexlink.streaming.sources import stream_table
 
 COUNT_SCHEMA = "word string, cnt bigint"
 
 
+def _counts(state_dir: str, name: str) -> ChangedRows:
+    return ChangedRows(state_paths(state_dir, name)[1], COUNT_SCHEMA, ["word"])
+
+
 def _start_counts(counts: DataFrame, state_dir: str, name: str, trigger: dict | None) -> StreamingQuery:
-    checkpoint, result = state_paths(state_dir, name)
-    log = UpsertLog(result, COUNT_SCHEMA, ["word"])
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: log.append(batch, batch_id)))
-    return with_trigger(writer, trigger).start()
+    return start_updates(counts, [_counts(state_dir, name)], state_paths(state_dir, name)[0], trigger)
 
 
 def start_title_count(lines: DataFrame, stop_words: DataFrame, state_dir: str,
@@ -33,7 +33,7 @@ def start_title_count(lines: DataFrame, stop_words: DataFrame, state_dir: str,
 
 
 def title_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return UpsertLog(state_paths(state_dir, "title_count")[1], COUNT_SCHEMA, ["word"]).current(spark)
+    return _counts(state_dir, "title_count").current(spark)
 
 
 def start_word_count(lines: DataFrame, state_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -42,7 +42,7 @@ def start_word_count(lines: DataFrame, state_dir: str, trigger: dict | None = No
 
 
 def word_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return UpsertLog(state_paths(state_dir, "word_count")[1], COUNT_SCHEMA, ["word"]).current(spark)
+    return _counts(state_dir, "word_count").current(spark)
 
 
 def streaming_title_count(spark: SparkSession, tables_dir: str) -> DataFrame:

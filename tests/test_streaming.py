@@ -1,17 +1,20 @@
 """Streaming jobs end where the batch jobs are, over many batches and a restart."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from conftest import write_tables
 from lexlink.plans import links, sampling, titles
 from lexlink.sources import leagues
 from lexlink.sources.tables import read_table
 from lexlink.streaming import links as stream_links
 from lexlink.streaming import sampling as stream_sampling
 from lexlink.streaming import titles as stream_titles
+from lexlink.streaming.changelog import ChangedRows
 from lexlink.streaming.runner import await_all
 from lexlink.streaming.sources import stream_parquet
 
@@ -68,7 +71,7 @@ def test_orphans_and_top_pages_resume(spark, scratch):
     assert (oracle.spark_rows(stream_links.orphan_pages_table(spark, state))
             == oracle.spark_rows(links.orphan_pages_job(spark, d)))
     state = _run_in_two_phases(spark, os.path.join(scratch, "t"), "link_lines", "line_id",
-                               stream_links.start_top_popular_links, copies=True)
+                               stream_links.start_link_count, copies=True)
     assert (oracle.spark_rows(stream_links.top_popular_links_table(spark, state))
             == oracle.spark_rows(links.top_popular_links_job(spark, d)))
 
@@ -113,7 +116,7 @@ def test_league_rank_changes_resume_and_count_a_repeated_batch_once(spark, scrat
         _feed(source, [staged])
         await_all(stream_links.start_league_rank_changes(stream_parquet(spark, source), members, state))
     changes = stream_links._rank_changes(state)
-    changes.append(changes.log(spark).where("_batch = 1"), 1)  # as if the second batch had run again
+    changes.append(changes.all_rows(spark).where("_batch = 1"), 1)  # as if the second batch had run again
     got = {(str(r.day), r.league, r.page_id, r.old_rank, r.new_rank)
            for r in stream_links.league_rank_changes_table(spark, state).collect()}
     assert got == {
@@ -143,36 +146,54 @@ def test_sample_answers_once_per_user(spark, scratch, scale):
     assert got == oracle.spark_rows(sampling.sampled_top_words_job(spark, d))
 
 
-def test_upsert_log_compaction_keeps_the_current_table(spark, scratch):
-    from lexlink.streaming.changelog import UpsertLog
-    keyed = UpsertLog(os.path.join(scratch, "keyed"), "k bigint, v bigint", ["k"], compact_every=2)
-    snap = UpsertLog(os.path.join(scratch, "snap"), "g string, k bigint, v bigint", ["g", "k"], scope=["g"],
-                     compact_every=2)
-    assert keyed.current(spark).count() == 0
-    expected_keyed, expected_snap = {}, {}
-    for batch in range(7):
+def test_word_counts_resume(spark, scratch):
+    state = _run_in_two_phases(spark, scratch, "title_lines", "line_no",
+                               lambda stream, st: stream_titles.start_word_count(stream.select("text"), st))
+    assert (oracle.spark_rows(stream_titles.word_count_table(spark, state))
+            == oracle.spark_rows(titles.word_count_job(spark, oracle.data_dir(SCALE))))
+
+
+def test_a_repeated_batch_leaves_the_current_table_as_it_is(spark, scratch):
+    table = ChangedRows(os.path.join(scratch, "rows"), "k bigint, v bigint", ["k"])
+    table.create(spark)
+    assert table.current(spark).count() == 0
+    expected = {}
+    for batch in (0, 1, 2, 2, 3):
         rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
-        keyed.append(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
-        expected_keyed.update(dict(rows))
-        group = "a" if batch % 2 else "b"
-        snap_rows = [(group, k, batch) for k in range(batch + 1)]
-        snap.append(spark.createDataFrame(snap_rows, "g string, k bigint, v bigint"), batch)
-        expected_snap[group] = {(group, k, v) for _, k, v in snap_rows}
-        if batch == 4:  # a re-run batch appends the same rows again
-            keyed.append(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
-        assert {r.k: r.v for r in keyed.current(spark).collect()} == expected_keyed
-        assert {tuple(r) for r in snap.current(spark).collect()} == set().union(*expected_snap.values())
-    assert keyed._latest_base(spark)[1] == 5
-
-
-def test_streams_resume_with_frequent_compaction(spark, scratch, monkeypatch):
-    import lexlink.streaming.changelog as changelog
-    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
-    d = oracle.data_dir(SCALE)
-    state = _run_in_two_phases(spark, os.path.join(scratch, "c"), "link_lines", "line_id",
-                               stream_links.start_link_count, copies=True)
-    assert oracle.spark_rows(stream_links.link_count_table(spark, state)) == oracle.spark_rows(links.link_count(spark, d))
-    state = _run_in_two_phases(spark, os.path.join(scratch, "t"), "link_lines", "line_id",
-                               stream_links.start_top_popular_links, copies=True)
-    assert (oracle.spark_rows(stream_links.top_popular_links_table(spark, state))
-            == oracle.spark_rows(links.top_popular_links_job(spark, d)))
+        table.append(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
+        expected.update(rows)
+        assert {r.k: r.v for r in table.current(spark).collect()} == expected
+    assert {r.k for r in table.current(spark, before=1).collect()} == {0, 2, 4}
+
+
+QUERIES = [(stream_titles.streaming_title_count, titles.title_count_job),
+           (stream_titles.streaming_word_count, titles.word_count_job),
+           (stream_links.streaming_link_count, links.link_count),
+           (stream_links.streaming_orphan_pages, links.orphan_pages_job),
+           (stream_links.streaming_top_popular_links, links.top_popular_links_job),
+           (stream_links.streaming_popularity_league, links.popularity_league_job),
+           (stream_links.streaming_link_ingest, links.parse_link_lines),
+           (stream_sampling.streaming_sampled_top_words, sampling.sampled_top_words_job)]
+
+
+@pytest.mark.parametrize("stream,batch", QUERIES, ids=[s.__name__ for s, _ in QUERIES])
+def test_tables_stored_as_folders(spark, folder_tables, stream, batch):
+    got = oracle.spark_rows(stream(spark, folder_tables))
+    assert got == oracle.spark_rows(batch(spark, folder_tables)) and got
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark):
+    """The smallest tables, each stored as a folder of three files."""
+    folder = tempfile.mkdtemp(prefix="lexlink-test-")
+    for table in oracle.TABLES:
+        (read_table(spark, oracle.data_dir("sf0.001"), table).repartition(3)
+         .write.parquet(os.path.join(folder, f"{table}.parquet")))
+    return folder
+
+
+@pytest.mark.parametrize("stream", [s for s, _ in QUERIES[2:7]] + [stream_links.league_rank_changes])
+def test_feeds_without_links_give_no_rows(spark, scratch, stream):
+    write_tables(spark, scratch, league_entries=([("a", "1")], "league string, member string"),
+                 link_lines=([], "line_id bigint, fetched_at timestamp, line string"))
+    assert stream(spark, scratch).count() == 0
