@@ -1,4 +1,8 @@
-"""Licence notices: fixed phrases by position and templates by exact set similarity."""
+"""Licence notices: fixed phrases by position and templates by exact set similarity.
+
+Each text is cut into words once. Of these only the words of phrases and templates
+are kept, with their places, and both searches work on them alone.
+"""
 
 from __future__ import annotations
 
@@ -36,125 +40,88 @@ TEMPLATES = (
 
 # Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
-# Words in which a wrapped notice must stand, as a multiple of its template's words.
+# Length of a block in words, as a multiple of its template's words.
 SPREAD = 1.25
 
 
 def _words(text: str) -> list[str]:
-    return list(dict.fromkeys(re.findall(WORD, text.lower())))
-
-
-def _wrapped(docs: DataFrame, templates: DataFrame, words: list[str], reach: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, template, label, block, last, shared, containment``: notices whose words stand on several lines.
-
-    ``templates`` has a row per template and word of its prefix, ``words`` are
-    all those words. Only the ``reach`` words before and after each of them in a
-    text are looked at, in windows of the template's ``span`` words.
-    """
-    text = F.col(text_col)
-    placed = F.flatten(F.transform(F.split(ascii_lower(text), "\n"), lambda line, i: F.transform(
-        F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), lambda w: F.struct(w.alias("word"), i.alias("line")))))
-    texts = (docs.where(text.contains("\n") & text.rlike(f"(?i)(?:{'|'.join(words)})(?![0-9a-z])"))
-             .select(F.col(id_col).alias("doc_id"), placed.alias("words")))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i)["word"].isin(words))
-    around = texts.select("doc_id", F.inline(F.transform(places, lambda i: F.struct(
-        F.get("words", i)["word"].alias("word"),
-        F.slice("words", F.greatest(i - reach + 2, F.lit(1)), F.lit(2 * reach - 1)).alias("near")))))
-
-    def shared(of: Column) -> Column:
-        return F.size(F.array_intersect(of, F.col("template_words")))
-
-    # Of equal windows the last, which starts with the notice.
-    best = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), lambda i: F.struct(
-        shared(F.slice("near.word", i, F.col("span"))).alias("shared"), i.alias("start"))))
-    lines = F.transform(F.filter(F.slice("near", F.col("best.start"), F.col("span")),
-                                 lambda w: F.array_contains("template_words", w["word"])), lambda w: w["line"])
-    return (around.join(F.broadcast(templates), "word").where(shared(F.col("near.word")) >= F.col("need"))
-            .withColumn("best", best).where(F.col("best.shared") >= F.col("need"))
-            .select("doc_id", "template", "label", F.array_min(lines).alias("block"), F.array_max(lines).alias("last"),
-                    F.col("best.shared").alias("shared"),
-                    (F.col("best.shared") / F.size("template_words")).alias("containment"))
-            .where("last > block").distinct())
-
-
-def similar_blocks(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, id_col: str = "doc_id",
-                   text_col: str = "text", containment: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, block, label, shared, containment``: every notice that contains enough of a template.
-
-    An exact set-similarity join. Only template words can count, so each line
-    keeps just those, ordered from the rarest in the corpus to the most common.
-    A line and a template that share enough words share one within the first
-    few of both lists (prefix filter); lines with too few words (length filter)
-    and matches after which too few words follow (positional filter) are left
-    out before the overlap is counted. ``block`` is the line number from 0 and
-    ``shared`` the number of template words in it.
-
-    A notice may also be wrapped: its words then stand on several lines, none of
-    which has enough of them, and within ``SPREAD`` times the length of the
-    template. ``block`` is its first line. The prefix filter finds the places to
-    look at.
-
-    Null texts have no lines. A line that repeats is reported each time.
+    return re.findall(WORD, text.lower())
+
+
+def place_words(docs: DataFrame, vocabulary: set[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_words, places``: where words of ``vocabulary`` stand in each text, in words from 0; A-Z count as a-z."""
+    known = sorted(vocabulary)
+    cut = docs.select(F.col(id_col).alias("doc_id"), F.regexp_extract_all(
+        F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD_ANY_CASE), F.lit(0)).alias("words"))
+    placed = F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("word")))
+    # ``lower`` is fast, but also turns some letters beyond ASCII into a-z; what is left is compared exactly.
+    likely = F.filter(placed, lambda p: F.lower(p["word"]).isin(known))
+    exact = F.transform(likely, lambda p: F.struct(p["at"].alias("at"), ascii_lower(p["word"]).alias("word")))
+    return stored(cut.select("doc_id", F.size("words").alias("n_words"),
+                             F.filter(exact, lambda p: p["word"].isin(known)).alias("places")), "placed-words")
+
+
+def similar_blocks(texts: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
+                   containment: float = CONTAINMENT) -> DataFrame:
+    """``doc_id, start, template, label, shared, containment``: every block that contains enough of a template.
+
+    An exact set-similarity join. ``texts`` are the placed words of texts. A block is
+    a run of words, ``SPREAD`` times as long as the template, whatever lines it
+    stands on. Words are ordered from the rarest in the corpus to the most common.
+    A block with enough words of a template holds one of the first few in that order
+    (prefix filter), so only the surroundings of these are looked at. They are left
+    out if too few template words stand there at all (length filter) or too few from
+    a start on (positional filter); then the overlap is counted. Around each such
+    word the fullest block counts, of equal ones the last; ``start`` is its first
+    word and ``shared`` its number of template words. ``template`` is the number of
+    the template in ``templates``. Texts without words have no blocks.
     """
-    spark = docs.sparkSession
-    sets = [(k, label, _words(text)) for k, (text, label) in enumerate(templates)]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for s in sets for w in s[2]})])
-    least = min(math.ceil(containment * len(s[2])) for s in sets)
-    blocks = stored(
-        # Split before the rows are made, because the filter on them would split each line again.
-        docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.transform(
-            F.split(ascii_lower(F.col(text_col)), "\n"),
-            lambda line: F.array_intersect(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), vocabulary)))
-            .alias("block", "words"))
-        .where(F.size("words") >= least), "blocks")
-    # Words that no block has come first: none of them can be matched.
-    counts = {r["w"]: r["n"] for r in blocks.select(F.explode("words").alias("w"))
-              .groupBy("w").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ranked = sorted({w for s in sets for w in s[2]}, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: i for i, w in enumerate(ranked)}
-    ranks = F.create_map(*[F.lit(x) for w in ranked for x in (w, rank[w])])
-    prefixes, leads, reach = [], [], 0
-    for k, label, words in sets:
-        need, own = math.ceil(containment * len(words)), sorted(rank[w] for w in words)
-        prefixes += [(t, i, k, label, own, need) for i, t in enumerate(own[:len(own) - need + 1])]
-        span = math.ceil(SPREAD * len(re.findall(WORD, templates[k][0].lower())))
-        leads += [(ranked[t], k, label, words, need, span) for t in own[:len(own) - need + 1]]
-        reach = max(reach, span)
-    prefix = spark.createDataFrame(
-        prefixes, "rank int, at int, template int, label string, template_ranks array<int>, need int")
-    ordered = blocks.select("doc_id", "block", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("ranks"))
-    shared = F.size(F.array_intersect("ranks", "template_ranks"))
-    lines = stored(
-        ordered.select("doc_id", "block", "ranks", F.posexplode("ranks").alias("pos", "rank"))
-        .join(F.broadcast(prefix), "rank")
-        .where((F.size("ranks") - F.col("pos") >= F.col("need"))
-               & (F.size("template_ranks") - F.col("at") >= F.col("need")))
-        # A pair is counted at its first shared word only.
-        .where(F.array_min(F.array_intersect("ranks", "template_ranks")) == F.col("rank"))
-        .where(shared >= F.col("need"))
-        .select("doc_id", "template", "label", "block", shared.alias("shared"),
-                (shared / F.size("template_ranks")).alias("containment")), "notices")
-    wrapped = _wrapped(docs, spark.createDataFrame(
-        leads, "word string, template int, label string, template_words array<string>, need int, span int"),
-        sorted({lead[0] for lead in leads}), reach, id_col, text_col)
-    whole = lines.select("doc_id", "template", F.col("block").alias("line"))
-    wrapped = wrapped.join(whole, (wrapped["doc_id"] == whole["doc_id"]) & (wrapped["template"] == whole["template"])
-                           & whole["line"].between(wrapped["block"], wrapped["last"]), "left_anti")
-    columns = ["doc_id", "block", "label", "shared", "containment"]
-    return lines.select(columns).unionByName(wrapped.select(columns))
-
-
-def _places(words: Column, phrase: str, label: str) -> Column:
-    parts = phrase.split(" ")
-
-    def starts(i: Column) -> Column:
-        match = F.get(words, i) == parts[0]
-        for k, part in enumerate(parts[1:], 1):
-            match = match & F.coalesce(F.get(words, i + k) == part, F.lit(False))
+    spark = texts.sparkSession
+    counts = {r["word"]: r["n"] for r in texts.select(F.explode("places.word").alias("word"))  # one row per known word
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    leads = []
+    for number, (text, label) in enumerate(templates):
+        words = sorted(set(_words(text)), key=lambda w: (counts.get(w, 0), w))
+        need = math.ceil(containment * len(words))
+        leads += [(word, number, label, words, need, math.ceil(SPREAD * len(_words(text))))
+                  for word in words[:len(words) - need + 1]]
+    reach = max(lead[-1] for lead in leads)
+    leads = spark.createDataFrame(
+        leads, "lead string, template int, label string, template_words array<string>, need int, span int")
+    rare = [r["lead"] for r in leads.select("lead").distinct().collect()]
+    # A block has at most one known word per place, so these neighbours include all of it.
+    around = texts.select("doc_id", F.inline(F.filter(F.transform("places", lambda p, i: F.struct(
+        p["word"].alias("lead"), p["at"].alias("at"),
+        F.when(p["word"].isin(rare), F.slice("places", F.greatest(i - reach + 2, F.lit(1)), F.lit(2 * reach - 1)))
+        .alias("near"))), lambda p: p["near"].isNotNull())))
+    near = F.filter("near", lambda p: F.array_contains("template_words", p["word"])
+                    & (F.abs(p["at"] - F.col("at")) < F.col("span")))
+    joined = (around.join(F.broadcast(leads), "lead").withColumn("near", near)
+              .where(F.size(F.array_distinct("near.word")) >= F.col("need")))
+
+    def block(start: Column, i: Column) -> Column:
+        words = F.filter("near", lambda p: (p["at"] >= start["at"]) & (p["at"] < start["at"] + F.col("span")))
+        enough = (F.size("near") - i >= F.col("need")) & (start["at"] <= F.col("at"))
+        return F.struct(F.when(enough, F.size(F.array_distinct(words["word"]))).alias("shared"), start["at"].alias("start"))
+
+    return (joined.withColumn("best", F.array_max(F.transform("near", block)))
+            .where(F.col("best.shared") >= F.col("need"))
+            .select("doc_id", "best.start", "template", "label", "best.shared",
+                    (F.col("best.shared") / F.size("template_words")).alias("containment")).distinct())
+
+
+def _places(phrase: str, label: str) -> Column:
+    """Where the words of ``phrase`` stand consecutively, with the label."""
+    first, *others = phrase.split(" ")
+
+    def stands(place: Column, i: Column) -> Column:
+        match = place["word"] == first
+        for k, word in enumerate(others, 1):
+            following = F.get("places", i + k)
+            match = match & F.coalesce((following["word"] == word) & (following["at"] == place["at"] + k), F.lit(False))
         return match
 
-    places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), starts)
-    return F.transform(places, lambda i: F.struct(i.alias("at"), F.lit(label).alias("label")))
+    return F.transform(F.filter("places", stands), lambda p: F.struct(p["at"].alias("at"), F.lit(label).alias("label")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -170,24 +137,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     Rows that share an id share the labels of their notices.
     """
     phrases = PHRASES if phrases is None else phrases
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # Only texts that hold some phrase's words side by side are split into words.
-    near = "(?i)" + "|".join("[^a-z0-9]+".join(p.split(" ")) for p in phrases)
-    words = F.when(text.rlike(near), F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0)))
-    base = docs.select(F.col(id_col).alias("doc_id"), F.regexp_count(text, F.lit(WORD_ANY_CASE)).cast("long")
-                       .alias("n_words"), words.alias("words"))
-    base = base.select("doc_id", "n_words", F.when(F.size("words") > 0, F.flatten(F.array(*[
-        _places(F.col("words"), phrase, label) for phrase, label in phrases.items()]))).alias("found"))
-    # Of several templates that start in one line, the one with most words there is the notice.
-    notices = (similar_blocks(docs, templates, id_col, text_col).groupBy("doc_id", "block")
+    texts = place_words(docs, {w for text in (*phrases, *(t for t, _ in templates)) for w in _words(text)}, id_col, text_col)
+    # Of several templates whose blocks start at one word, the one with most words there is the notice.
+    notices = (similar_blocks(texts, templates).groupBy("doc_id", "start")
                .agg(F.max(F.struct("shared", "containment", "label")).alias("most"))
                .groupBy("doc_id").agg(F.collect_set("most.label").alias("own"), F.max("most.containment").alias("best")))
-    found = F.coalesce("found", F.expr("array()").cast("array<struct<at:int,label:string>>"))
-    return (base.join(notices, "doc_id", "left").withColumn("found", found)
-            .select("doc_id", "n_words", F.size("found").cast("long").alias("n_base"),
+    base = texts.select("doc_id", "n_words", F.flatten(F.array(*(_places(*p) for p in phrases.items()))).alias("found"))
+    own = F.coalesce("own", F.array().cast("array<string>"))
+    return (base.join(notices, "doc_id", "left")
+            .select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("found").cast("long").alias("n_base"),
                     F.array_min("found.at").cast("long").alias("first_word"),
                     F.array_max("found.at").cast("long").alias("last_word"),
                     F.array_join(F.array_sort(F.array_distinct("found.label")), ",").alias("base_labels"),
-                    F.array_join(F.array_sort(F.array_union(
-                        "found.label", F.coalesce("own", F.expr("array()").cast("array<string>")))), ",").alias("labels"),
+                    F.array_join(F.array_sort(F.array_union("found.label", own)), ",").alias("labels"),
                     F.when(F.size("found") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score")))

@@ -1,6 +1,7 @@
 """The text operators on small rows, compared with plain Python over the same rows."""
 
 import hashlib
+import math
 import re
 import textwrap
 from collections import defaultdict
@@ -101,27 +102,49 @@ def test_phrases_are_counted_where_their_words_stand_together(spark):
                                       ",".join(sorted({label for _, label in at})))
 
 
-def test_similar_blocks_equal_brute_force(spark):
-    templates = (("one two three four five", "a"), ("one two six", "b"), ("seven", "c"))
-    lines = ["five four three two one", "one two three four", "six one x two", "seven seven", "one two", "", "One TWO six seven"]
-    docs = _docs(spark, ["\n".join(lines), None, "", lines[0]])
-    got = {(r.doc_id, r.block, r.label) for r in license_scan.similar_blocks(docs, templates, containment=0.8).collect()}
-    expected = {(d, b, label) for d, text in ((0, lines), (3, lines[:1])) for b, line in enumerate(text)
-                for t, label in templates if len(set(t.split()) & set(line.lower().split())) >= 0.8 * len(t.split())}
-    assert got == expected
-
-
-def test_wrapped_notices_are_found(spark):
+def _blocks(texts, templates, containment):
+    """(text, template, shared, start) of the fullest block around each rare word, found by trying every block."""
+    cut, found = [WORD.findall(_lower(text)) for text in texts], set()
+    for number, (template, _) in enumerate(templates):
+        words = WORD.findall(_lower(template))
+        wanted, span = sorted(set(words), key=lambda w: (sum(t.count(w) for t in cut), w)), math.ceil(1.25 * len(words))
+        need = math.ceil(containment * len(wanted))
+        for text, words in enumerate(cut):
+            shared = {i: len(set(wanted) & set(words[i:i + span])) for i, w in enumerate(words) if w in wanted}
+            for at, word in enumerate(words):
+                best = max(((n, i) for i, n in shared.items() if i <= at < i + span), default=(0, 0))
+                if best[0] >= need and word in wanted[:len(wanted) - need + 1]:
+                    found.add((text, number, *best))
+    return found
+
+
+@pytest.mark.parametrize("containment", [0.8, 0.9, 1.0])
+def test_similar_blocks_equal_brute_force(spark, containment):
+    templates = (("a b c d e f g h i j", "one"), ("k l m k l", "two"), ("a b k", "three"), ("Z", "four"))
+    pick = np.random.default_rng(5)
+    texts = [" ".join(pick.choice(list("abcdefghijklmz") + ["x", "\n", "A,", "é"], n)) for n in (0, 3, 12, 40, 40, 300)]
+    texts += [None, "j i h g f e d c\nb a", "a b c d e " + "x " * 20 + "f g h i j", "a b c d e f g h i j " * 3]
+    placed = license_scan.place_words(_docs(spark, texts), {w for t, _ in templates for w in _lower(t).split()})
+    blocks = license_scan.similar_blocks(placed, templates, containment)
+    assert {(r.doc_id, r.template, r.shared, r.start) for r in blocks.collect()} == _blocks(texts, templates, containment)
+
+
+def test_notices_are_found_whatever_the_line_breaks(spark):
     by_label = {label: text for text, label in license_scan.TEMPLATES}
     permission = license_scan.TEMPLATES[-2][0]
-    texts = ["Intro\n\n" + textwrap.fill(permission + ' (the "Software"), to deal in the Software', 78) + "\nmore",
-             textwrap.fill(by_label["bsd"] + ":", 72, initial_indent="# ", subsequent_indent="# "),
-             "By the author.\r\nLicensed under CC\r\nBY-SA 4.0", textwrap.fill(permission, 20),
-             "Redistribution and use\n" + "of other words\n" * 20 + by_label["bsd"][23:], by_label["bsd"], None]
-    got = {r.doc_id: r for r in license_scan.scan_licenses(_docs(spark, texts)).collect()}
-    assert [got[i].labels for i in range(7)] == ["mit", "bsd", "cc-by,cc-by-sa-4.0", "mit", "", "bsd", ""]
-    blocks = license_scan.similar_blocks(_docs(spark, texts)).where("doc_id in (0, 1, 3, 5)").collect()
-    assert sorted((r.doc_id, r.block, r.containment) for r in blocks) == [(0, 2, 1), (1, 0, 1), (3, 0, 1), (5, 0, 1)]
+    scattered = ["x"] * 600
+    for at, word in zip(range(0, 600, 97), ["4", "by", "under", "0", "cc", "licensed"]):
+        scattered[at] = word
+    texts = {
+        "Intro\n\n" + textwrap.fill(permission + ' (the "Software"), to deal in the Software', 78) + "\nmore": "mit",
+        textwrap.fill(by_label["bsd"] + ":", 72, initial_indent="# ", subsequent_indent="# "): "bsd",
+        "By the author.\r\nLicensed under CC\r\nBY-SA 4.0": "cc-by,cc-by-sa-4.0", textwrap.fill(permission, 20): "mit",
+        "Redistribution and use\n" + "of other words\n" * 20 + by_label["bsd"][23:]: "", by_label["bsd"]: "bsd",
+        permission + ". " + by_label["bsd"]: "bsd,mit", permission + "\n" + by_label["bsd"]: "bsd,mit",
+        " ".join(scattered): "", "\n".join(scattered): "", "wor\u212a is licensed": ""}
+    got = {r.doc_id: r for r in license_scan.scan_licenses(_docs(spark, [*texts, None])).collect()}
+    assert [got[i].labels for i in range(len(texts) + 1)] == [*texts.values(), ""]
+    assert all(got[i].score == (1 if label else 0) for i, label in enumerate(texts.values()))
 
 
 # --- benchmark passages ------------------------------------------------------------------------------
