@@ -49,9 +49,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.OrdinalModel:
-    """Fit on the labelled documents: 0 harmless, 1 toxic, 2 toxic and of low quality."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
+    """Fit on the labelled documents; how severe a toxic one is follows from its text."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     return toxicity.fit(read_table(spark, tables_dir, "documents"), labels)
 
 

@@ -20,6 +20,8 @@ TRAINING_ROWS = 20_000
 FEATURES = 2_000
 # Labelled texts of the higher grades in which a feature must occur.
 LEAST_TEXTS = 5
+# Grades of toxic texts where the labels tell no more than toxic or not.
+TOXIC_GRADES = 3
 # Words whose features a task remembers.
 REMEMBERED = 500_000
 
@@ -79,6 +81,20 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_features: int, n_gr
     return x[:n_features], x[n_features] + np.concatenate([[0.0], np.cumsum(np.exp(x[n_features + 1:]))])
 
 
+def grade_by_extent(toxic: np.ndarray, n_marks: np.ndarray, grades: int = TOXIC_GRADES) -> np.ndarray:
+    """Severity of texts that are only known to be toxic or not, by how many different marks of toxic text each holds.
+
+    Harmless texts are 0. Toxic ones are divided into ``grades`` about equal parts,
+    from 1 on; texts with equally many marks share a grade, so there may be fewer.
+    """
+    found = n_marks[toxic]
+    if not len(found):
+        return np.zeros(len(toxic), np.int64)
+    cuts = np.unique(np.quantile(found, np.arange(1, grades) / grades, method="higher"))
+    place = np.searchsorted(cuts[cuts > found.min()], n_marks, side="right")
+    return np.where(toxic, 1 + place, 0)
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         grade_col: str = "grade", max_rows: int = TRAINING_ROWS, max_features: int = FEATURES) -> OrdinalModel:
     """Fit on the texts of at most ``max_rows`` labelled ids, chosen by the hash of the id.
@@ -86,8 +102,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     The chosen labels are broadcast, so only their texts leave the scan. Equal
     texts count once, with their highest grade. Grades are integers from 0
     (harmless). Features that mark the higher grades are chosen by how much more
-    often they occur there. Rows with a null grade are left out. Without two
-    different grades no text is judged toxic.
+    often they occur there. If no grade is higher than 1, toxic texts get grades by
+    how much in them marks toxic text. Rows with a null grade are left out. Without
+    two different grades no text is judged toxic.
     """
     chosen = (labels.where(F.col(grade_col).isNotNull())
               .select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade"))
@@ -112,8 +129,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                                                             F.expr("array()").cast("array<string>")).alias("marks"))
             .orderBy("key").collect())
     sample.unpersist()
-    weights, thresholds = fit_ordinal([[place[f] for f in r["marks"]] for r in kept],
-                                      np.array([r["grade"] for r in kept]), len(marks), max(sizes) + 1)
+    grades = np.array([r["grade"] for r in kept])
+    if grades.max() == 1:
+        # Whole words only, because their beginnings would count them again.
+        words = np.array([sum(not f.endswith("*") for f in r["marks"]) for r in kept])
+        grades = grade_by_extent(grades > 0, words)
+    weights, thresholds = fit_ordinal([[place[f] for f in r["marks"]] for r in kept], grades, len(marks),
+                                      int(grades.max()) + 1)
     return OrdinalModel({f: float(w) for f, w in zip(marks, weights, strict=True)}, thresholds)
 
 
