@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from lexlink.llm.columns import stored
 
-# Permitted sequence lengths, and the fixed cost of a sequence in the same unit.
+# Permitted sequence lengths, the fixed cost of a sequence in the same unit, and the length from which
+# attention, whose cost grows with the square of the length, costs more than everything else.
 CAPACITIES = (512, 1024, 2048, 4096)
 OVERHEAD = 32
+ATTENTION = 16_384
 # Pieces that one task packs together.
 GROUP_PIECES = 50_000
 
@@ -20,22 +22,41 @@ BINS = ("doc_id string, piece int, start long, length long, bin_id string, posit
         "bin_length long, capacity long")
 
 
+def sequence_cost(size: int, overhead: int = OVERHEAD) -> float:
+    """What training on one sequence of ``size`` costs, full or not."""
+    return overhead + size + size * size / ATTENTION
+
+
+def _filling(gap: int, waiting: list[int], end: int) -> int:
+    """How much of ``gap`` the longest that fit of ``waiting[:end]`` (ascending) would fill, one after another."""
+    filled = 0
+    while end and gap >= waiting[0]:
+        end = bisect_right(waiting, gap, 0, end) - 1
+        if end < 0:
+            break
+        filled += waiting[end]
+        gap -= waiting[end]
+    return filled
+
+
 def pack(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES,
          overhead: int = OVERHEAD) -> tuple[list[int], list[int], list[int], list[int]]:
     """Bin and position of each length, and the contents and capacity of each bin.
 
-    Takes the longest first. Each goes to the open bin that it fills best; if
-    none has room, the bin size opens that costs least per unit which what is
-    left to pack could fill. In the end every bin shrinks to the smallest
-    capacity that holds its contents. Lengths must not exceed the largest
-    capacity; the order of equal lengths is kept.
+    Takes the longest first. Each goes to the open bin that it fills best. If none
+    has room, a bin opens: each permitted size is filled on trial with what is left
+    to pack, and the one that costs least per unit of its contents is taken. So long
+    pieces get long bins, whose gaps take short pieces, and short pieces that no gap
+    needs get short bins. In the end every bin shrinks to the smallest capacity that
+    holds its contents. Lengths must not exceed the largest capacity; the order of
+    equal lengths is kept.
     """
     sizes = sorted(capacities)
-    left = sum(lengths)
+    waiting = sorted(lengths)
     room: list[tuple[int, int]] = []  # (free space, bin), sorted
     used: list[int] = []
     bins, positions = [0] * len(lengths), [0] * len(lengths)
-    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+    for packed, i in enumerate(sorted(range(len(lengths)), key=lambda i: -lengths[i]), 1):
         need = lengths[i]
         at = bisect_left(room, (need, -1))
         if at < len(room):
@@ -43,10 +64,10 @@ def pack(lengths: list[int], capacities: tuple[int, ...] = CAPACITIES,
         else:
             b = len(used)
             used.append(0)
-            free = min((s for s in sizes if s >= need), key=lambda s: ((s + overhead) / max(1, min(s, left)), s))
+            free = min((s for s in sizes if s >= need), key=lambda s: (
+                sequence_cost(s, overhead) / (need + _filling(s - need, waiting, len(waiting) - packed)), s))
         bins[i], positions[i] = b, used[b]
         used[b] += need
-        left -= need
         if free > need:
             insort(room, (free - need, b))
     return bins, positions, used, [next(s for s in sizes if s >= u) for u in used]
