@@ -172,11 +172,11 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
     def union(field: str):
         return F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(n)[field] for n in names]))))
 
-    return (docs.withColumns(dict(zip(names, parts, strict=True)))
-            .withColumn("found", F.struct(F.col(names[0])["n_words"].alias("n_words"), union("hit").alias("hit"),
-                                          union("items").alias("items"),
-                                          F.array_except(union("near"), union("items")).alias("near")))
-            .drop(*names))
+    return (docs.select(F.struct(*[c for c in docs.columns if c != "found"]).alias("doc"),
+                        *(part.alias(name) for name, part in zip(names, parts, strict=True)))
+            .select("doc.*", F.struct(F.col(names[0])["n_words"].alias("n_words"), union("hit").alias("hit"),
+                                      union("items").alias("items"),
+                                      F.array_except(union("near"), union("items")).alias("near")).alias("found")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:

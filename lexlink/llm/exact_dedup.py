@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lexlink.llm.columns import stored
 
-# A text that fills more than this share of all rows counts as frequent.
+# A text that fills more than this share of all rows, or about this many rows, counts as frequent.
 SUPPORT = 0.001
+SUPPORT_ROWS = 1_000_000
+LEAST_SUPPORT = 0.0001  # the smallest share that Spark's sketch takes
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -28,6 +30,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = stored(docs.select(F.col(id_col).alias("doc_id"),
                               F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256")),
                   "digests")
+    support = max(LEAST_SUPPORT, min(support, SUPPORT_ROWS / max(1, rows.count())))
     winner = (F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     frequent = (rows.stat.freqItems(["text_sha256"], support)
                 .select(F.explode("text_sha256_freqItems").alias("text_sha256")))
@@ -45,7 +48,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row keeps; columns are unchanged."""
     # By id and text, because another text may have the same id.
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(
-        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")).distinct()
-    return docs.join(dropped, (docs[id_col] == F.col("_dropped_id"))
-                     & (F.sha2(F.coalesce(docs[text_col], F.lit("")), 256) == F.col("_dropped_text")), "left_anti")
+    dropped = (exact_duplicates(docs, id_col, text_col).where("not kept")
+               .select("doc_id", "text_sha256").distinct())
+    return (docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"),
+                        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("text_sha256"))
+            .join(dropped, ["doc_id", "text_sha256"], "left_anti").select("doc.*"))

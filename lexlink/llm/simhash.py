@@ -153,7 +153,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     fingerprint zero and are linked like others; null ids are ignored when the
     smallest is taken. Other columns are ignored.
     """
-    rows = stored(docs.select(F.col(id_col).alias("doc_id"),
+    return (_grouped(docs, id_col, text_col, shingle_words, distance)
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS,
+             distance: int = MAX_DISTANCE) -> DataFrame:
+    """``doc_id, text_hash, fingerprint, component_id``: one row per row of ``docs``."""
+    rows = stored(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
                               fingerprints(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = stored(fingerprint_links(prints.select("fingerprint"), distance), "fingerprint-links")
@@ -164,16 +171,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Written first, so that Spark can split the rows of a frequent fingerprint in the last join.
     groups = stored(prints.join(linked.join(smallest, "component").select("fingerprint", "smallest"), "fingerprint", "left")
                     .select("fingerprint", F.coalesce("smallest", "first_id").alias("component_id")), "groups")
-    return (rows.join(groups, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+    return rows.join(groups, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates; columns are unchanged."""
-    # By id and fingerprint, because another text may have the same id.
-    dropped = (near_duplicate_groups(docs, id_col, text_col).where("doc_id != component_id")
-               .select(F.col("doc_id").alias("_dropped_id"), F.conv("fingerprint", 16, -10).cast("long").alias("_dropped_print"))
-               .distinct())
-    return (docs.withColumn("_print", fingerprints(F.col(text_col)))
-            .join(dropped, (F.col(id_col) == F.col("_dropped_id")) & (F.col("_print") == F.col("_dropped_print")), "left_anti")
-            .drop("_print"))
+    # By id and text, because another text may have the same id.
+    dropped = (_grouped(docs, id_col, text_col).where("doc_id != component_id").select("doc_id", "text_hash").distinct())
+    return (docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+            .join(dropped, ["doc_id", "text_hash"], "left_anti").select("doc.*"))

@@ -9,6 +9,7 @@ from lexlink.llm.columns import ascii_lower
 
 # Pieces into which the urls of one domain are dealt for the sweep.
 SPLITS = 64
+RESULTS = ("host", "path", "rule", "verdict")
 
 
 def host_of(url: Column) -> Column:
@@ -62,17 +63,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     ``://`` get ``default`` and a null rule. Columns of ``pages`` named like the
     four results are replaced.
     """
-    judged = pages.withColumns({"host": host_of(F.col(url_col)), "path": path_of(F.col(url_col))})
+    judged = pages.select(F.struct(*[c for c in pages.columns if c not in RESULTS]).alias("page"),
+                          host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     stacks = nested_rules(rules)
     labels = F.reverse(F.split("host", r"\."))
+    starts = stacks.select("domain", "path", "stack",
+                           F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"))
+    # Dealt before the first join, because one domain may hold most urls.
     keys = (judged.select("host", "path").where("host != ''").distinct()
             .select("host", "path", F.explode(F.transform(
                 F.sequence(F.lit(1), F.size(labels)),
-                lambda n: F.array_join(F.slice(labels, 1, n), "."))).alias("domain"))
-            .join(stacks.select("domain").distinct(), "domain", "left_semi")
-            .withColumn("split", F.pmod(F.xxhash64("host", "path"), F.lit(splits)).cast("int")))
-    starts = stacks.select("domain", "path", "stack",
-                           F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("split"))
+                lambda n: F.array_join(F.slice(labels, 1, n), "."))).alias("domain"),
+                F.pmod(F.xxhash64("host", "path"), F.lit(splits)).cast("int").alias("split"))
+            .join(starts.select("domain", "split").distinct(), ["domain", "split"], "left_semi"))
     sweep = (Window.partitionBy("domain", "split").orderBy("path", F.col("host").isNotNull())
              .rowsBetween(Window.unboundedPreceding, 0))
     fits = (keys.unionByName(starts, allowMissingColumns=True)
@@ -85,7 +88,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     best = (fits.groupBy("host", "path")
             .agg(F.max(F.struct(F.length("rule").alias("n"), F.length("domain").alias("m"), "rule",
                                 F.col("fit.verdict").alias("verdict"))).alias("best")))
-    return (judged.drop("rule", "verdict").join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"),
-                          "verdict": F.coalesce("best.verdict", F.lit(default))})
-            .drop("best"))
+    return (judged.join(best, ["host", "path"], "left")
+            .select("page.*", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")))

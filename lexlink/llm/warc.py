@@ -76,8 +76,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    shared = (rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
-              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # Written first, so that Spark can split the rows of a payload with very many copies in the join.
+    shared = stored(rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
+                    .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-payloads")
     rows = (rows.join(shared, "digest", "left")
             .select(F.col("id").cast("string"), "url", "payload", "digest",
                     F.when(F.col("id") != F.col("first"), F.col("first")).cast("string").alias("refers_to")))

@@ -281,6 +281,25 @@ def test_ordinal_fit_orders_grades():
     assert severity[0] < 0.3 < severity[1] < severity[2]
 
 
+def test_toxic_texts_are_graded_by_how_much_marks_them():
+    toxic = np.array([False, True, True, True, True, True, True])
+    assert toxicity.grade_by_extent(toxic, np.array([9, 1, 1, 2, 2, 5, 7])).tolist() == [0, 1, 1, 2, 2, 3, 3]
+    assert toxicity.grade_by_extent(toxic, np.array([0] * 7)).tolist() == [0] + [1] * 6
+    assert toxicity.grade_by_extent(toxic & False, np.arange(7)).tolist() == [0] * 7
+
+
+def test_more_insults_are_more_severe_in_held_out_rows(spark):
+    # Ten insults made up for the test; a text holds one, four or eight of them.
+    insults = [f"{c}umblix" for c in "bcdfghjklm"]
+    n = [(0, 0, 0, 1, 4, 8)[i % 6] for i in range(900)]
+    docs = [(i, _sentence(i, 30) + " " + " ".join(np.roll(insults, i // 6)[:k]), int(k > 0)) for i, k in enumerate(n)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, grade int")
+    model = toxicity.fit(table, table.where("doc_id % 12 < 6"))
+    scored = toxicity.score_toxicity(table.where("doc_id % 12 >= 6"), model).collect()
+    severity = {k: [r.toxicity.severity for r in scored if n[r.doc_id] == k] for k in (0, 1, 4, 8)}
+    assert max(severity[0]) < min(severity[1]) and max(severity[1]) < min(severity[4]) and max(severity[4]) < min(severity[8])
+
+
 def test_toxic_documents_are_found_in_held_out_rows(spark):
     # The insult is an invented word in several forms.
     docs = [(i, _sentence(i, 40) + (f" grumblix{i % 7}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
@@ -411,3 +430,37 @@ def test_best_fit_takes_the_tightest_bin():
     assert bins[0] == bins[2] and positions[2] == 60 and used[bins[0]] == 100
     assert capacities[bins[3]] in (50, 100) and sum(used) == 180
     assert packing.pack([], (10,)) == ([], [], [], [])
+
+
+def _least_cost(lengths, capacities):
+    """The least cost of any packing, found by trying every way to divide ``lengths`` into bins."""
+    costs = {c: packing.sequence_cost(c) for c in capacities}
+
+    def place(left, bins):
+        if not left:
+            return sum(costs[min(c for c in capacities if c >= b)] for b in bins)
+        tries = [place(left[1:], bins + [left[0]])]
+        tries += [place(left[1:], bins[:k] + [b + left[0]] + bins[k + 1:]) for k, b in enumerate(bins)
+                  if b + left[0] <= max(capacities)]
+        return min(tries)
+
+    return place(lengths, [])
+
+
+def test_packings_cost_little_more_than_the_best():
+    pick, costs = np.random.default_rng(3), []
+    for _ in range(60):
+        lengths = [int(n) for n in pick.choice([60, 200, 500, 900, 1500, 3000, 4096], 7) - pick.integers(0, 50, 7)]
+        used = packing.pack(lengths)[3]
+        costs.append((sum(map(packing.sequence_cost, used)), _least_cost(lengths, packing.CAPACITIES)))
+        assert costs[-1][0] <= 1.25 * costs[-1][1], lengths
+    assert sum(c for c, _ in costs) <= 1.03 * sum(best for _, best in costs)
+
+
+def test_several_lengths_are_used_where_that_costs_less():
+    lengths = [3900] * 20 + [1900] * 20 + [250] * 200 + [100] * 40
+    bins, _, used, capacities = packing.pack(lengths)
+    assert set(capacities) == {512, 2048, 4096}
+    only_long = packing.pack(lengths, (4096,))[3]
+    assert sum(map(packing.sequence_cost, capacities)) < 0.95 * sum(map(packing.sequence_cost, only_long))
+    assert sum(used) > 0.97 * sum(capacities)
