@@ -19,10 +19,13 @@ from lexlink.functions.text import (
 from lexlink.operators.joins import maybe_broadcast
 from lexlink.operators.ranking import top_n
 from lexlink.operators.stats import integer_statistics
+from lexlink.session import checkpoint_root
 from lexlink.sources.stopwords import SHORT_STOP_WORDS, distinct_stop_words
 
 # A stop list is shipped to every task only below this many distinct entries.
 STOP_LIST_BROADCAST_ROWS = 1_000_000
+# A text that more rows than this repeat is looked up where they are read.
+FREQUENT_LINES = 1_000_000
 
 
 def _tokens(df: DataFrame, col: str, pattern: str, out: str, keep: list[str],
@@ -127,6 +130,20 @@ def sample_words(lines: DataFrame, stop_words: DataFrame, col: str = "text",
     return remove_stopwords(drop_empty_tokens(pieces), stop_words)
 
 
+def repeated_lines(lines: DataFrame, frequent: int = FREQUENT_LINES) -> DataFrame:
+    """The rows of ``lines`` (with ``text``) whose text another row has too.
+
+    Texts of more than ``frequent`` rows are at most one in ``frequent`` rows. They
+    are broadcast, so their many rows stay where they are; the rest are shuffled.
+    """
+    checkpoint_root(lines.sparkSession)
+    repeated = lines.groupBy("text").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").checkpoint()
+    common = repeated.where(F.col("_n") > frequent).select("text", F.lit(True).alias("_common"))
+    marked = lines.join(maybe_broadcast(common), "text", "left")
+    rest = marked.where("_common IS NULL").join(repeated.where(F.col("_n") <= frequent), "text", "left_semi")
+    return marked.where("_common").unionByName(rest).select(*lines.columns)
+
+
 def top_titles(lines: DataFrame, stop_words: DataFrame, col: str = "text", n: int = 10,
                delimiters: str = TITLE_DELIMITERS) -> DataFrame:
     """``word, cnt``: the ``n`` greatest ``(cnt, word)`` title-word pairs, ascending."""

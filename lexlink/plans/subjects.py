@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexlink.operators import links as L
 from lexlink.operators import subjects as S
-from lexlink.plans import duck
+from lexlink.operators.text import remove_stopwords
+from lexlink.plans import duck, saved_counts, titles
 from lexlink.plans.links import _adjacency, link_count
 from lexlink.sources.lines import write_table
 from lexlink.sources.tables import read_table
@@ -75,3 +77,76 @@ TITLE_PHRASES_SQL = (
 
 def run_title_phrases_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_table(title_phrases_job(spark, tables_dir), out_dir)
+
+
+def distinctive_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``word, cnt, saved_cnt, score``: words that set this title corpus apart from those of earlier saved runs."""
+    saved = remove_stopwords(saved_counts.merge_saved_word_counts(spark, tables_dir),
+                             read_table(spark, tables_dir, "stop_words"))
+    return S.distinctive_words(titles.title_count_job(spark, tables_dir), saved)
+
+
+DISTINCTIVE_WORDS_SQL = (
+    f"WITH {duck.TITLE_WORDS_CTE}, {duck.COUNTS_CTE}, earlier AS (SELECT key AS word, greatest(sum(cnt), 0) AS cnt FROM saved "
+    "WHERE kind = 'word' AND key NOT IN (SELECT word FROM stops) GROUP BY key), "
+    "both_ AS (SELECT word, coalesce(t.cnt, 0)::DOUBLE AS a, coalesce(e.cnt, 0)::DOUBLE AS b "
+    "FROM title_counts t FULL JOIN earlier e USING (word)), "
+    "sums AS (SELECT *, sum(a) OVER () AS t, sum(b) OVER () AS s FROM both_), "
+    "cells AS (SELECT word, a, b, unnest([a, b, t - a, s - b]) AS seen, unnest([t * (a + b), s * (a + b), "
+    "t * (t + s - a - b), s * (t + s - a - b)]) / (t + s) AS expected FROM sums WHERE a > t * (a + b) / (t + s)) "
+    "SELECT word, any_value(a)::BIGINT AS cnt, any_value(b)::BIGINT AS saved_cnt, "
+    "2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END) AS score FROM cells "
+    f"GROUP BY word HAVING score > {S.PHRASE_SCORE}")
+
+
+def run_distinctive_words_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    write_table(distinctive_words_job(spark, tables_dir), out_dir)
+
+
+def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.page_names(read_table(spark, tables_dir, "title_lines"))
+
+
+_NAMES_CTE = ("names AS (SELECT DISTINCT page_id, name FROM (SELECT line_no, list(word ORDER BY seq) AS name "
+              "FROM title_words WHERE word != '' GROUP BY line_no) JOIN title_lines USING (line_no) "
+              "WHERE page_id IS NOT NULL)")
+
+
+def duplicate_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page_id, keep_page, links``: pages whose titles differ only in case and punctuation, and which one to keep."""
+    return S.duplicate_pages(_names(spark, tables_dir), link_count(spark, tables_dir))
+
+
+DUPLICATE_PAGES_SQL = (
+    f"WITH RECURSIVE {duck.TITLE_WORDS_CTE}, {duck.LINKS_CTE}, {_NAMES_CTE}, "
+    "pairs AS (SELECT DISTINCT a.page_id AS a, b.page_id AS b FROM names a JOIN names b USING (name) WHERE a.page_id != b.page_id), "
+    "reach AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a), "
+    "grouped AS (SELECT a AS page_id, least(a, min(b)) AS component FROM reach GROUP BY a), "
+    "linked AS (SELECT g.page_id, component, coalesce(cnt, 0) AS cnt FROM grouped g LEFT JOIN pages p ON p.page_id = g.page_id), "
+    "chosen AS (SELECT component, arg_max(page_id, (cnt, page_id)) AS keep_page, sum(cnt)::BIGINT AS links "
+    "FROM linked GROUP BY component) "
+    "SELECT page_id, keep_page, links FROM linked JOIN chosen USING (component) WHERE page_id != keep_page")
+
+
+def run_duplicate_pages_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    write_table(duplicate_pages_job(spark, tables_dir), out_dir)
+
+
+def unlinked_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page_id, mentioned_page``: pages that name another page in their title but do not link to it."""
+    links = _adjacency(spark, tables_dir).select("src", F.explode("dsts").alias("dst"))
+    return S.unlinked_mentions(_names(spark, tables_dir), links)
+
+
+UNLINKED_MENTIONS_SQL = (
+    f"WITH {duck.TITLE_WORDS_CTE}, {duck.LINKS_CTE}, {_NAMES_CTE}, "
+    "owned AS (SELECT name, min(page_id) AS page_id FROM names WHERE len(name) > 1 GROUP BY name HAVING min(page_id) = max(page_id)), "
+    "sizes AS (SELECT DISTINCT len(name) AS n FROM owned), "
+    "runs AS (SELECT page_id, n, unnest(list_transform(range(1, len(name) - n + 2), lambda i: name[i:i + n - 1])) AS name "
+    "FROM names JOIN sizes ON n < len(name)) "
+    "SELECT DISTINCT r.page_id, o.page_id AS mentioned_page FROM runs r JOIN owned o USING (name) "
+    "WHERE r.page_id != o.page_id AND NOT EXISTS (SELECT 1 FROM edges WHERE src = r.page_id AND dst = o.page_id)")
+
+
+def run_unlinked_mentions_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    write_table(unlinked_mentions_job(spark, tables_dir), out_dir)

@@ -286,13 +286,8 @@ def validate_title_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     flagged = lines.select("line_no", F.explode(F.array_compact(F.array(*(
         F.when(cond, F.lit(name)) for name, cond in checks.items())))).alias("reason"))
-    texts = lines.where(F.length(t) > 0)
-    # Partial aggregation folds a text repeated in a third of the rows before the shuffle.
-    repeated_texts = (texts.groupBy("text").agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select("text"))
-    repeated = (texts.join(repeated_texts, "text", "left_semi")
-                .select("line_no", F.lit("repeated").alias("reason")))
-    return flagged.unionByName(repeated)
+    return flagged.unionByName(text.repeated_lines(lines.where(F.length(t) > 0))
+                               .select("line_no", F.lit("repeated").alias("reason")))
 
 
 VALIDATE_TITLE_LINES_SQL = r"""
