@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from lexlink.plans import graph, links, sampling, saved_counts, subjects, titles
+from lexlink.plans import graph, link_times, links, sampling, saved_counts, subjects, titles
 from lexlink.session import build_session
 
 WRITERS = {
@@ -29,12 +29,16 @@ WRITERS = {
     "word_popularity_job": subjects.run_word_popularity_job,
     "orphan_link_suggestions_job": subjects.run_orphan_link_suggestions_job,
     "title_phrases_job": subjects.run_title_phrases_job,
+    "distinctive_words_job": subjects.run_distinctive_words_job,
+    "duplicate_pages_job": subjects.run_duplicate_pages_job,
+    "unlinked_mentions_job": subjects.run_unlinked_mentions_job,
+    "daily_linker_sketches": link_times.write_linker_sketches,
     "sampled_top_words_job": sampling.run_sampled_top_words_job,
     "merge_saved_word_counts": saved_counts.run_merge_saved_word_counts,
     "merge_saved_link_counts": saved_counts.run_merge_saved_link_counts,
 }
 
-QUERY_MODULES = (titles, links, graph, subjects, sampling, saved_counts)
+QUERY_MODULES = (titles, links, link_times, graph, subjects, sampling, saved_counts)
 
 
 def _query(name: str):

@@ -52,7 +52,7 @@ PARSE_LINK_LINES_SQL = f"WITH {duck.LINKS_CTE} SELECT line_id, fetched_at, src,
 
 def run_parse_link_lines(spark: SparkSession, tables_dir: str, adjacency_dir: str,
                          quarantine_dir: str) -> None:
-    """Write the adjacency table and the quarantine; a rerun rewrites both."""
+    """Write the adjacency table and the quarantine to new folders."""
     classified = _classified(spark, tables_dir)
     write_table(adjacency(classified), adjacency_dir)
     write_table(link_quarantine(classified), quarantine_dir)

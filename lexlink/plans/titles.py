@@ -42,7 +42,7 @@ TITLE_COUNT_SQL = f"WITH {duck.TITLE_WORDS_CTE} SELECT word, cnt FROM title_coun
 
 
 def run_title_count_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write ``word<TAB>count`` lines, replacing an earlier output folder."""
+    """Write ``word<TAB>count`` lines to a new folder."""
     write_key_values(title_count_job(spark, tables_dir), out_dir, "word", "cnt")
 
 
