@@ -72,20 +72,30 @@ def draws_with_lines(users: DataFrame, lines: DataFrame, draws: int = DRAWS) ->
     drawn = seeded_draws(users, population, draws)
     if lo == 0 and hi == population - 1:
         return drawn.select("user_key", "draw", "position", F.col("position").alias("line_no"))
-    return drawn.join(line_positions(lines), "position").select("user_key", "draw", "position", "line_no")
+    return locate_draws(drawn, line_positions(lines))
+
+
+def locate_draws(drawn: DataFrame, positions: DataFrame) -> DataFrame:
+    """``user_key, draw, position, line_no``: the line at the position of each draw.
+
+    Spark takes the draws for as small as the list of users they come from and
+    would send all of them to every task, so both sides are shuffled.
+    """
+    return drawn.join(positions.hint("merge"), "position").select("user_key", "draw", "position", "line_no")
 
 
 def sample_lines(drawn: DataFrame, lines: DataFrame) -> DataFrame:
     """``user_key, line_no, text, weight``: each drawn line once, weighted by its draws.
 
     If the draws are few, their line numbers filter the corpus where it is read,
-    so only drawn lines are shuffled.
+    so only drawn lines are shuffled. The weights are never sent to every task,
+    however small Spark takes them for.
     """
     if is_small(drawn):
         ids = drawn.select("line_no").distinct()
         lines = lines.join(F.broadcast(ids), "line_no", "left_semi")
     weights = drawn.groupBy("user_key", "line_no").agg(F.count(F.lit(1)).alias("weight"))
-    return weights.join(lines.select("line_no", "text"), "line_no").select(
+    return weights.join(lines.select("line_no", "text").hint("merge"), "line_no").select(
         "user_key", "line_no", "text", "weight")
 
 

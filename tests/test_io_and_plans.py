@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import oracle
+from conftest import write_tables
 from lexlink.operators.numbering import number_rows
 from lexlink.plans import links, sampling, saved_counts, titles
 from lexlink.sources import lines as line_io
@@ -196,3 +197,15 @@ def test_link_counts_round_trip_with_numeric_keys(spark, scratch):
     line_io.write_key_values(links.link_count(spark, d), out, "page_id", "cnt")
     back = read_counts(spark, out, key_type="bigint")
     assert oracle.spark_rows(back) == oracle.spark_rows(links.link_count(spark, d))
+
+
+@pytest.mark.parametrize("query", [
+    sampling.sampled_lines,
+])
+def test_draws_are_not_sent_to_every_task(spark, scratch, query):
+    d = write_tables(spark, scratch,
+                     title_lines=([(i, f"Line {i}") for i in range(50)], "line_no bigint, text string"),
+                     sample_requests=([(1, "ann"), (2, "bo")], "request_id bigint, user_key string"),
+                     stop_words=([("the",)], "word string"))
+    plan = query(spark, d)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [line_no" in plan  # a few users already have many draws
