@@ -200,7 +200,7 @@ def test_link_counts_round_trip_with_numeric_keys(spark, scratch):
 
 
 @pytest.mark.parametrize("query", [
-    sampling.sampled_lines, sampling.sampled_top_words_job,
+    sampling.sampled_lines, sampling.sampled_top_words_job, sampling.sampled_vs_full_top_words,
 ])
 def test_draws_are_not_sent_to_every_task(spark, scratch, query):
     d = write_tables(spark, scratch,
