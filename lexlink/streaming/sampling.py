@@ -37,7 +37,7 @@ def start_sampled_top_words(requests: DataFrame, lines: DataFrame, stop_words: D
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Each use of the batch would otherwise run the stateful de-duplication again.
         batch = batch.persist()
-        drawn = S.seeded_draws(batch, population).join(positions, "position")
+        drawn = S.locate_draws(S.seeded_draws(batch, population), positions)
         sampled = S.sample_lines(drawn, lines)
         answers.append(S.sampled_top_words(S.sampled_word_count(sampled, stop_words)), batch_id)
         batch.unpersist()

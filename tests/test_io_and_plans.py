@@ -210,3 +210,12 @@ def test_draws_are_not_sent_to_every_task(spark, scratch, query):
                      stop_words=([("the",)], "word string"))
     plan = query(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [line_no" in plan  # a few users already have many draws
+
+
+def test_draws_find_their_lines_by_a_shuffle(spark):
+    from lexlink.operators.sampling import locate_draws, seeded_draws
+    users = spark.createDataFrame([("ann",)], "user_key string")
+    positions = spark.range(50).select(F.col("id").alias("position"), (F.col("id") * 3).alias("line_no"))
+    located = locate_draws(seeded_draws(users, 50, draws=100), positions)
+    assert "SortMergeJoin [position" in located._jdf.queryExecution().executedPlan().toString()
+    assert located.count() == 100 and located.where("line_no <> position * 3").isEmpty()
