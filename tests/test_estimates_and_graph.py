@@ -1,5 +1,8 @@
 """Estimates stay within their error bounds; graph jobs equal brute-force answers."""
 
+import os
+import time
+
 import numpy as np
 import pytest
 
@@ -8,6 +11,7 @@ from lexlink.operators import graph
 from lexlink.plans import duck
 from lexlink.plans import graph as graph_jobs
 from lexlink.plans import links, titles
+from lexlink.session import checkpoint_root
 
 SCALE = "sf0.01"
 
@@ -170,3 +174,18 @@ def test_link_components_job_matches_union_find(spark, duck_con):
     assert got == {n: find(n) for n in nodes}
     sizes = graph_jobs.component_sizes(spark, d).collect()
     assert sum(r.pages for r in sizes) == len(nodes) and sum(r.links for r in sizes) == len(edges)
+
+
+def test_finished_rounds_leave_the_disk(spark):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    edges = [(a, (a * 7 + 1) % 50) for a in range(50)] + [(a, a // 2) for a in range(50)]
+    rounds = graph._Rounds(spark)
+    for _ in range(5 * graph.FREE_EVERY):
+        kept = rounds.keep(_edges_df(spark, edges))
+    for _ in range(100):  # Spark deletes in the background
+        left = set(os.listdir(folder)) - before
+        if len(left) <= 2 * graph.FREE_EVERY:
+            break
+        time.sleep(0.1)
+    assert len(left) <= 2 * graph.FREE_EVERY and kept.count() == 100
