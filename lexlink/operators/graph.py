@@ -128,15 +128,26 @@ COLLAPSE_EVERY = 8
 def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``page_id, hops``: fewest forward links from any seed; seeds have 0.
 
-    Breadth-first rounds: the frontier joins the distinct links on their
-    source and pages already reached are removed with an anti-join. A small
-    frontier is broadcast, so the cached links are not shuffled. Each
-    frontier is checkpointed; the reached set is the union of the stored
-    frontiers, collapsed into one checkpoint every few rounds, so plans grow
-    by one scan per round and never double.
+    Breadth-first rounds: the frontier joins the links on their source and pages
+    already reached are removed with an anti-join. The links are dealt by source
+    once and cached, so only the frontier moves: a small one is broadcast, a
+    large one shuffled to them. The links of a page with very many of them are
+    dealt over several partitions. Each frontier is checkpointed; the reached set
+    is the union of the stored frontiers, collapsed into one checkpoint every few
+    rounds, so plans grow by one scan per round and never double.
     """
-    checkpoint_root(seeds.sparkSession)
-    links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    spark = seeds.sparkSession
+    checkpoint_root(spark)
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    # At most one row for LINKS_PER_SPLIT links.
+    hubs = F.broadcast(edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / LINKS_PER_SPLIT).cast("int").alias("_splits"))
+                       .where("_splits > 1").checkpoint(eager=True))
+    split = F.pmod(F.xxhash64("dst"), F.coalesce("_splits", F.lit(1))).cast("int")
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    links = (edges.join(hubs, "src", "left").select("src", split.alias("_split"), "dst")
+             .repartition(parts, "src", "_split").persist(StorageLevel.MEMORY_AND_DISK))
+    links.count()
+    edges.unpersist()
     frontier = seeds.select("page_id").distinct().checkpoint(eager=True)
     layers = [frontier.select("page_id", F.lit(0).alias("hops"))]
     size = frontier.count()
@@ -146,14 +157,19 @@ def hop_distances(seeds: DataFrame, edges: DataFrame, max_rounds: int | None = N
         reached = reduce(DataFrame.unionByName, layers)
         front = frontier.select(F.col("page_id").alias("src"))
         if size <= FRONTIER_BROADCAST_ROWS:
-            front = F.broadcast(front)
-        frontier = (links.join(front, "src", "left_semi").select(F.col("dst").alias("page_id")).distinct()
+            found = links.join(F.broadcast(front), "src", "left_semi")
+        else:
+            dealt = front.join(hubs, "src", "left").select(
+                "src", F.explode(F.sequence(F.lit(0), F.coalesce("_splits", F.lit(1)) - 1)).alias("_split"))
+            found = links.join(dealt.hint("shuffle_hash"), ["src", "_split"], "left_semi")
+        frontier = (found.select(F.col("dst").alias("page_id")).distinct()
                     .join(reached.select("page_id"), "page_id", "left_anti")
                     .checkpoint(eager=True))
         size = frontier.count()
         layers.append(frontier.select("page_id", F.lit(hop).alias("hops")))
         if len(layers) > COLLAPSE_EVERY:
             layers = [reduce(DataFrame.unionByName, layers).checkpoint(eager=True)]
+            free_finished_work(spark)
     links.unpersist()
     return reduce(DataFrame.unionByName, layers).select("page_id", F.col("hops").cast("int").alias("hops"))
 

@@ -189,3 +189,12 @@ def test_finished_rounds_leave_the_disk(spark):
             break
         time.sleep(0.1)
     assert len(left) <= 2 * graph.FREE_EVERY and kept.count() == 100
+
+
+def test_hop_distances_deal_links_by_source(spark, monkeypatch):
+    monkeypatch.setattr(graph, "FRONTIER_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(graph, "LINKS_PER_SPLIT", 5)
+    edges = [(0, b) for b in range(1, 40)] + [(b, b + 100) for b in range(1, 40)] + [(139, 0), (500, 501)]
+    seeds = spark.createDataFrame([(0,)], "page_id bigint")
+    got = {r.page_id: r.hops for r in graph.hop_distances(seeds, _edges_df(spark, edges)).collect()}
+    assert got == {0: 0, **{b: 1 for b in range(1, 40)}, **{b + 100: 2 for b in range(1, 40)}}
