@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexlink.operators.joins import maybe_broadcast
 from lexlink.session import checkpoint_root, free_finished_work
 
 # A frontier up to this many pages is broadcast into the edge scan.
@@ -180,21 +181,19 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``page_id, component``: the smallest page id of each undirected component.
+def _star_labels(edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``u, label``: the smallest id of the component of each page with a link to another page.
 
     Alternates the large-star and small-star rounds of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", 2014), which converge in
     O(log^2 n) rounds. After each pair of rounds every page takes the smallest
     id among itself and its neighbours; the result is final once no edge joins
-    two different labels. If ``max_rounds`` pass before that, an error is
-    raised. Pages without links to other pages label themselves.
+    two different labels.
 
     The smallest neighbours are written before each join. Both sides of the
     join are then plain shuffles, and Spark splits the many rows of a hub.
     """
-    spark = nodes.sparkSession
-    rounds = _Rounds(spark)
+    rounds = _Rounds(edges.sparkSession)
     sym = rounds.keep(_symmetric(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
     for _ in range(max_rounds):
         # Large star: link every larger neighbour of u to the smallest id around u.
@@ -217,6 +216,38 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     else:
         raise RuntimeError(f"Connected components have not converged after {max_rounds} rounds")
     rounds.close()
+    return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``page_id, component``: the smallest page id of each undirected component.
+
+    A few links of each page already join most pages, so the rounds first run
+    over two links a page: to its smallest and its largest neighbour. All links
+    are then read once more for those between two of the groups found, and the
+    groups are joined by further rounds over these. Pages without links to
+    other pages label themselves. If ``max_rounds`` pass before either is done,
+    an error is raised.
+    """
+    links = edges.select("src", "dst").where("src <> dst").persist(StorageLevel.MEMORY_AND_DISK)
+    ends = F.inline(F.array(F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
+                            F.struct(F.col("dst").alias("u"), F.col("src").alias("v"))))
+    few = (links.select(ends).groupBy("u").agg(F.array(F.min("v"), F.max("v")).alias("vs"))
+           .select(F.col("u").alias("src"), F.explode("vs").alias("dst")))
+    labels = _star_labels(few, max_rounds)
+    largest = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").first()
+    if largest:
+        # Links inside the largest group need no look at their groups.
+        others = maybe_broadcast(labels.where(F.col("label") != largest["label"]))
+        between = (links.join(others.select(F.col("u").alias("src"), F.col("label").alias("a")), "src", "left")
+                   .join(others.select(F.col("u").alias("dst"), F.col("label").alias("b")), "dst", "left")
+                   .where("NOT a <=> b")
+                   .select(F.coalesce("a", F.lit(largest["label"])).alias("src"),
+                           F.coalesce("b", F.lit(largest["label"])).alias("dst")).distinct().checkpoint(eager=True))
+        if not between.isEmpty():
+            joined = _star_labels(between, max_rounds).select(F.col("u").alias("label"), F.col("label").alias("lower"))
+            labels = labels.join(joined, "label", "left").select("u", F.coalesce("lower", "label").alias("label"))
+    links.unpersist()
     result = (nodes.select("page_id").distinct()
               .join(labels.select(F.col("u").alias("page_id"), "label"), "page_id", "left"))
     return result.select("page_id", F.coalesce("label", F.col("page_id")).alias("component"))

@@ -198,3 +198,14 @@ def test_hop_distances_deal_links_by_source(spark, monkeypatch):
     seeds = spark.createDataFrame([(0,)], "page_id bigint")
     got = {r.page_id: r.hops for r in graph.hop_distances(seeds, _edges_df(spark, edges)).collect()}
     assert got == {0: 0, **{b: 1 for b in range(1, 40)}, **{b + 100: 2 for b in range(1, 40)}}
+
+
+def test_component_rounds_see_two_links_a_page(spark, monkeypatch):
+    seen, labels = [], graph._star_labels
+    monkeypatch.setattr(graph, "_star_labels", lambda edges, n: seen.append(edges.count()) or labels(edges, n))
+    edges = [(a, b) for a in range(30) for b in range(30)] + [(a, a + 1) for a in range(40, 44)] + [(44, 7)]
+    nodes = [*range(30), *range(40, 46)]
+    got = {r.page_id: r.component
+           for r in graph.connected_components(_nodes_df(spark, nodes), _edges_df(spark, edges)).collect()}
+    assert got == {n: 45 if n == 45 else 0 for n in nodes}
+    assert max(seen) <= 2 * len(nodes)
