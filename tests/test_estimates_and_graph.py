@@ -209,3 +209,11 @@ def test_component_rounds_see_two_links_a_page(spark, monkeypatch):
            for r in graph.connected_components(_nodes_df(spark, nodes), _edges_df(spark, edges)).collect()}
     assert got == {n: 45 if n == 45 else 0 for n in nodes}
     assert max(seen) <= 2 * len(nodes)
+
+
+def test_large_core_needs_no_colouring(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_largest_by_colour", None)
+    edges = [(a, (a + 1) % 9) for a in range(9)] + [(20, 0), (3, 30), (20, 40), (50, 51), (51, 50)]
+    nodes = sorted({page for edge in edges for page in edge})
+    got = {r.page_id: r.part for r in graph.bow_tie(_nodes_df(spark, nodes), _edges_df(spark, edges)).collect()}
+    assert got == {**{a: "core" for a in range(9)}, 20: "in", 30: "out", 40: "tendril", 50: "island", 51: "island"}
