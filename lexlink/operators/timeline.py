@@ -100,13 +100,21 @@ def fetch_sessions(adj: DataFrame) -> DataFrame:
 def trending_pages(daily: DataFrame, first_day: Column, last_day: Column, span: int = 7) -> DataFrame:
     """``day, page_id, recent, before``: pages that gained more links in ``span`` days than in those before.
 
-    ``daily`` holds ``day, page_id, cnt``, from ``first_day`` to ``last_day``. Each
-    count is added to every day whose spans it lies in, so days without links need no
-    rows of their own and no task holds the whole history of a page.
+    ``daily`` holds ``day, page_id, cnt``, from ``first_day`` to ``last_day``. A count
+    enters the recent sum on its day, moves to the earlier one ``span`` days later
+    and leaves it after as many again. Between such changes the sums stay the same,
+    so days get rows of their own only where the page is trending. A page has at most
+    three changes for each day of the history.
     """
-    reached = daily.select("day", "page_id", "cnt", F.posexplode(F.sequence(F.lit(0), F.lit(2 * span - 1))))
-    return (reached.groupBy(F.date_add("day", F.col("col")).alias("day"), "page_id")
-            .agg(F.coalesce(F.sum(F.when(F.col("col") < span, F.col("cnt"))), F.lit(0)).alias("recent"),
-                 F.coalesce(F.sum(F.when(F.col("col") >= span, F.col("cnt"))), F.lit(0)).alias("before"))
-            .where((F.col("recent") > F.col("before")) & (F.col("day") <= last_day)
-                   & (F.col("day") >= F.date_add(first_day, 2 * span - 1))))
+    cnt, none = F.col("cnt"), F.lit(0)
+    changes = F.inline(F.array(*(
+        F.struct(F.date_add("day", days).alias("day"), recent.alias("recent"), before.alias("before"))
+        for days, recent, before in ((0, cnt, none), (span, -cnt, cnt), (2 * span, none, -cnt)))))
+    so_far = Window.partitionBy("page_id").orderBy("day")
+    sums = (daily.repartition("page_id").select("page_id", changes).groupBy("page_id", "day")
+            .agg(F.sum("recent").alias("recent"), F.sum("before").alias("before"))
+            .select("page_id", "day", F.lead("day").over(so_far).alias("until"),
+                    F.sum("recent").over(so_far).alias("recent"), F.sum("before").over(so_far).alias("before"))
+            .where("recent > before"))
+    return (sums.select(F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "page_id", "recent", "before")
+            .where((F.col("day") <= last_day) & (F.col("day") >= F.date_add(first_day, 2 * span - 1))))

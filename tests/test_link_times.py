@@ -1,11 +1,13 @@
 """Jobs over time: reference SQL on whole tables, hand-worked rows, and keys that hold most rows."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from conftest import write_tables
+from lexlink.operators import timeline
 from lexlink.plans import link_times
 
 CASES = [
@@ -95,3 +97,11 @@ def test_a_feed_without_lines_gives_no_rows(spark, scratch, query):
     write_tables(spark, scratch, link_lines=([(1, START, "no link line")],
                                              "line_id bigint, fetched_at timestamp, line string"))
     assert query(spark, scratch).count() == 0
+
+
+def test_trending_pages_have_no_row_for_each_day_of_a_span(spark):
+    daily = spark.sql("SELECT DATE'2026-01-20' AS day, 1L AS page_id, 2L AS cnt")
+    first, last = F.lit("2026-01-01").cast("date"), F.lit("2026-01-31").cast("date")
+    found = timeline.trending_pages(daily, first, last)
+    assert "posexplode" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(date(2026, 1, day), 1, 2, 0) for day in range(20, 27)]
