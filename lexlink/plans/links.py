@@ -198,10 +198,12 @@ SELF_LINKED_PAGES_SQL = (f"WITH {duck.LINKS_CTE} SELECT src AS page_id, count(*)
 
 def repeated_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``src, dst, cnt, lines`` for links occurring at least twice."""
-    per_line = (_edges(spark, tables_dir, keep=["line_id"]).groupBy("src", "dst", "line_id")
-                .agg(F.count(F.lit(1)).alias("_n")))
-    return (per_line.groupBy("src", "dst")
-            .agg(F.sum("_n").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("lines"))
+    # In sorted order a target that differs from the one before it is new to its line.
+    in_order = _adjacency(spark, tables_dir).select("src", F.array_sort("dsts").alias("dsts"))
+    marked = F.transform("dsts", lambda dst, i: F.struct(
+        dst.alias("dst"), (~dst.eqNullSafe(F.get("dsts", i - 1))).cast("int").alias("_new")))
+    return (in_order.select("src", F.inline(marked)).groupBy("src", "dst")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.sum("_new").alias("lines"))
             .where(F.col("cnt") >= 2))
 
 

@@ -219,3 +219,14 @@ def test_draws_find_their_lines_by_a_shuffle(spark):
     located = locate_draws(seeded_draws(users, 50, draws=100), positions)
     assert "SortMergeJoin [position" in located._jdf.queryExecution().executedPlan().toString()
     assert located.count() == 100 and located.where("line_no <> position * 3").isEmpty()
+
+
+def test_repeated_links_shuffle_links_once(spark, scratch):
+    d = write_tables(spark, scratch, link_lines=(
+        [(1, "1: 2 3 2"), (2, "1: 2"), (3, "4: 5 5"), (4, "4: 6")], "line_id bigint, line string"))
+    table = spark.read.parquet(f"{d}/link_lines.parquet").withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp"))
+    table.write.parquet(f"{d}/dated/link_lines.parquet")
+    found = links.repeated_links(spark, f"{d}/dated")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(src") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3, 2), (4, 5, 2, 1)]
