@@ -2,23 +2,25 @@
 
 ``start_dated_lines`` appends every well-formed line once and notes what counted
 as late when it arrived. Hours and answered links are worked out from that table
-by streams of their own: their state holds only recent lines, and late ones, which
-such a stream could not count any more, are added when the result is read.
+by streams of their own, which look only at recent lines. Late ones, which such a stream
+could not count any more, are added when the result is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexlink.plans import duck
 from lexlink.sources.links import parse_adjacency
-from lexlink.streaming.changelog import ChangedRows, start_updates, state_paths
+from lexlink.streaming.changelog import BATCH, ChangedRows, start_updates, state_paths
 from lexlink.streaming.runner import await_all, new_state_dir, start_file_sink
 from lexlink.streaming.sources import stream_table
 
@@ -31,6 +33,9 @@ SILENCE_SCHEMA = "page_id bigint, silent_since timestamp, silent boolean"
 
 SILENCE = 7 * 24 * 3_600_000_000  # microseconds
 STAMPING_GROUPS = 256
+# Groups in which pages are watched. Each wakes for all of its pages at once.
+WATCHED_GROUPS = 2048
+A_DAY = timedelta(hours=24)
 
 
 def _with_clock(link_lines: DataFrame, delay: str) -> DataFrame:
@@ -129,42 +134,73 @@ HOURLY_LINK_COUNTS_SQL = (f"WITH {duck.LINKS_CTE} SELECT date_trunc('hour', fetc
 
 # --- links that are returned --------------------------------------------------------------
 
-def _links(lines: DataFrame) -> DataFrame:
-    """``line_id, src, dst, fetched_at``: each page that a line lists, once and but for itself."""
-    return (lines.select("line_id", "src", F.explode(F.array_distinct("dsts")).alias("dst"), "fetched_at")
-            .where("src <> dst"))
+def _answers(lines: DataFrame) -> DataFrame:
+    """``line_id, src, dst, answer_line_id, answered_at``: the first answer to each link among ``lines``.
 
-
-def _answers(links: DataFrame, replies: DataFrame) -> DataFrame:
-    """Pairs of a link and a link back that was fetched at the same time or within a day."""
-    replies = replies.select(F.col("line_id").alias("answer_line_id"), F.col("src").alias("answerer"),
-                             F.col("dst").alias("asker"), F.col("fetched_at").alias("answered_at"))
-    answered = ((F.col("dst") == F.col("answerer")) & (F.col("src") == F.col("asker"))
-                & (F.col("answered_at") >= F.col("fetched_at"))
-                & (F.col("answered_at") <= F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")))
-    return links.join(replies, answered).select("line_id", "src", "dst", "answer_line_id", "answered_at")
+    Only answers for which the link or its answer is ``new`` are returned. All links between
+    two pages pass once in order of time, so that many fetches of both give no pairs of each
+    with each.
+    """
+    links = (lines.select("line_id", "src", F.explode(F.array_distinct("dsts")).alias("dst"), "fetched_at", "new")
+             .where("src <> dst")
+             .select(F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b"),
+                     (F.col("src") < F.col("dst")).alias("forward"), "fetched_at", "line_id", "new"))
+    # From the latest link back to all of the same time.
+    from_then_on = Window.partitionBy("page_a", "page_b").orderBy(F.desc("fetched_at"))
+    link = F.struct("fetched_at", "line_id", "new")
+    first = links.select("*", F.min(F.when(F.col("forward"), link)).over(from_then_on).alias("there"),
+                         F.min(F.when(~F.col("forward"), link)).over(from_then_on).alias("back"))
+    return (first.withColumn("answer", F.when(F.col("forward"), F.col("back")).otherwise(F.col("there")))
+            .where((F.col("answer.fetched_at") <= F.col("fetched_at") + A_DAY) & (F.col("new") | F.col("answer.new")))
+            .select("line_id", F.when(F.col("forward"), F.col("page_a")).otherwise(F.col("page_b")).alias("src"),
+                    F.when(F.col("forward"), F.col("page_b")).otherwise(F.col("page_a")).alias("dst"),
+                    F.col("answer.line_id").alias("answer_line_id"), F.col("answer.fetched_at").alias("answered_at")))
+
+
+def _with_partners(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """``new`` lines, and those of ``stored`` that were fetched within a day of any of them."""
+    first, last = new.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    near = stored.where(F.col("fetched_at").between(F.lit(first) - A_DAY, F.lit(last) + A_DAY))
+    return (new.withColumn("new", F.lit(True))
+            .unionByName(near.join(new.select("line_id"), "line_id", "left_anti").withColumn("new", F.lit(False))))
+
+
+def _answer_rows(state_dir: str) -> ChangedRows:
+    return ChangedRows(state_paths(state_dir, "answered_links")[1], ANSWER_SCHEMA, ["line_id", "dst"])
 
 
 def start_answered_links(spark: SparkSession, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each answer to a link as soon as both lines are there, whichever comes first.
 
-    Reads the lines that ``start_dated_lines`` appends. A line stays in the state
-    store until no partner on time can come any more.
+    Reads the lines that ``start_dated_lines`` appends. New lines meet only those stored
+    ones that can be their partners. As lines on time are at most three days old, these are
+    the lines of the last four days.
     """
-    def on_time() -> DataFrame:
-        lines = _stream_dated_lines(spark, state_dir).where("fetched_at > late_before")
-        return _links(lines.withWatermark("fetched_at", LATENESS))
+    def on_time(lines: DataFrame) -> DataFrame:
+        return lines.where("fetched_at > late_before").select("line_id", "fetched_at", "src", "dsts")
+
+    table = _answer_rows(state_dir)
+
+    def answer(new: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            lines = new.withColumn("new", F.lit(True))
+        elif new.isEmpty():
+            return
+        else:
+            lines = _with_partners(new, on_time(dated_lines_table(spark, state_dir)))
+        table.append(_answers(lines), batch_id)
 
-    checkpoint, path = state_paths(state_dir, "answered_links")
-    return start_file_sink(_answers(on_time(), on_time()), path, checkpoint, trigger)
+    return start_updates(on_time(_stream_dated_lines(spark, state_dir)), [table],
+                         state_paths(state_dir, "answered_links")[0], trigger, answer)
 
 
 def answered_links_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """``line_id, src, dst, answer_line_id``: the first answer of each answered link, late lines included."""
-    found = spark.read.schema(ANSWER_SCHEMA).parquet(state_paths(state_dir, "answered_links")[1])
+    found = _answer_rows(state_dir).all_rows(spark).drop(BATCH)
     lines = dated_lines_table(spark, state_dir)
-    late = _links(lines.where("fetched_at <= late_before"))
-    found = found.unionByName(_answers(late, _links(lines))).unionByName(_answers(_links(lines), late))
+    late = lines.where("fetched_at <= late_before").drop("late_before")
+    if not late.isEmpty():
+        found = found.unionByName(_answers(_with_partners(late, lines.drop("late_before"))))
     return (found.groupBy("line_id", "src", "dst")
             .agg(F.min_by("answer_line_id", F.struct("answered_at", "answer_line_id")).alias("answer_line_id")))
 

@@ -109,3 +109,12 @@ def test_a_silence_is_reported_once_and_withdrawn_by_a_late_line(spark, scratch)
     reports = [(r.page_id, _hours(r.silent_since) / day, r.silent)
                for r in S._silences(feed.state).all_rows(spark).collect()]
     assert sorted(reports) == [(1, 0, False), (1, 0, True), (1, 3, True), (2, 1, True), (2, 12, True), (3, 7.5, True)]
+
+
+def test_many_fetches_of_two_pages_give_one_answer_to_each_link(spark, scratch):
+    feed = Feed(spark, scratch)
+    lines = [(i, i / 60, "1: 2" if i % 2 else "2: 1") for i in range(60)]
+    await_all([S.start_dated_lines(feed.add(*lines), feed.state)])
+    await_all([S.start_answered_links(spark, feed.state)])
+    written = spark.read.parquet(S.state_paths(feed.state, "answered_links")[1])
+    assert sorted((r.line_id, r.answer_line_id) for r in written.collect()) == [(i, i + 1) for i in range(59)]
