@@ -222,45 +222,52 @@ ANSWERED_LINKS_SQL = (
 
 # --- pages that fall silent ---------------------------------------------------------------
 
-def _add_fetch(at: int, first: int | None, last: int | None, gaps: dict[int, int]) -> tuple[int, int]:
-    """Note a fetch at ``at``; ``gaps`` holds start and end of every silence between two fetches."""
-    if first is None:
-        return at, at
-    if at > last:
-        start, end, first, last = last, at, first, at
-    elif at < first:
-        start, end, first, last = at, first, at, last
-    else:
-        start = next((s for s, e in gaps.items() if s < at < e), None)
-        if start is not None:  # a late line disproves a silence, or splits it
-            end = gaps.pop(start)
-            gaps.update((s, e) for s, e in ((start, at), (at, end)) if e - s >= SILENCE)
-        return first, last
-    if end - start >= SILENCE:
-        gaps[start] = end
-    return first, last
-
-
-def _watch_page(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Report the silences of one page that began or were withdrawn since the last time.
-
-    The state is the first and last fetch, the silences between fetches, and whether
-    the page is silent now; fetches in between need not be remembered.
+def _add_fetches(points: np.ndarray, fetches: np.ndarray) -> np.ndarray:
+    """Add ``fetches`` (rows of page and time) to the ``points`` of their pages.
+
+    The points of a page are its first and last fetch and both ends of every silence
+    between two fetches. The third column tells whether the page was fetched all the time
+    from a point to its next one (1) or not (0); fetches in between need not be remembered.
     """
-    first, last, starts, ends, silent = state.get if state.exists else (None, None, [], [], False)
-    gaps = dict(zip(starts, ends))
-    reported = set(gaps) | ({last} if silent else set())
+    added = np.column_stack([fetches, np.full(len(fetches), -1)])
+    rows = np.concatenate([points, added])
+    rows = rows[np.lexsort((-rows[:, 2], rows[:, 1], rows[:, 0]))]  # a known point before new fetches at its time
+    rows = rows[np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)])]
+    # A new fetch matters only where its page was not fetched all the time.
+    known = np.maximum.accumulate(np.where(rows[:, 2] >= 0, np.arange(len(rows)), 0))
+    covered = (rows[:, 2] < 0) & (rows[known, 2] == 1) & (rows[known, 0] == rows[:, 0])
+    rows = rows[~covered]
+    same_page = np.concatenate([rows[1:, 0] == rows[:-1, 0], [False]])
+    short = np.concatenate([np.diff(rows[:, 1]) < SILENCE, [False]])
+    busy = same_page & ((rows[:, 2] == 1) | short)
+    rows[:, 2] = busy
+    return rows[~(busy & np.concatenate([[False], busy[:-1]]))]
+
+
+def _silent(points: np.ndarray, now: int) -> np.ndarray:
+    """Which points begin a silence of seven days by the time ``now`` (milliseconds)."""
+    last = np.concatenate([points[1:, 0] != points[:-1, 0], [True]])
+    return np.where(last, (points[:, 1] + SILENCE) // 1000 <= now, points[:, 2] == 0)
+
+
+def _watch_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Report the silences of a group of pages that began or were withdrawn since the last time."""
+    stored, before = state.get if state.exists else (b"", 0)
+    points = np.frombuffer(stored, dtype=np.int64).reshape(-1, 3)
+    reported = points[_silent(points, before), :2] if len(points) else points[:, :2]
     for fetches in batches:
-        for at in fetches["micros"].unique().tolist():
-            first, last = _add_fetch(at, first, last, gaps)
-    now, due = state.getCurrentWatermarkMs(), (last + SILENCE) // 1000
-    silent = due <= now
-    state.update((first, last, list(gaps), list(gaps.values()), silent))
-    if not silent:
-        state.setTimeoutTimestamp(due - 1)  # a timer rings once its time is exceeded
-    current = set(gaps) | ({last} if silent else set())
-    changed = sorted(reported ^ current)
-    yield pd.DataFrame({"page_id": [key[0]] * len(changed), "micros": changed, "silent": [s in current for s in changed]})
+        if len(fetches):
+            points = _add_fetches(points, fetches[["src", "micros"]].drop_duplicates().to_numpy(dtype=np.int64))
+    now = state.getCurrentWatermarkMs()
+    silent = _silent(points, now)
+    state.update((points.tobytes(), now))
+    last = np.concatenate([points[1:, 0] != points[:-1, 0], [True]])
+    due = points[last & ~silent, 1]
+    if len(due):
+        state.setTimeoutTimestamp(int(due.min() + SILENCE) // 1000 - 1)  # a timer rings once its time is exceeded
+    both = pd.DataFrame(np.concatenate([reported, points[silent, :2]]), columns=["page_id", "micros"])
+    both["silent"] = np.arange(len(both)) >= len(reported)
+    yield both.drop_duplicates(["page_id", "micros"], keep=False)
 
 
 def _silences(state_dir: str) -> ChangedRows:
@@ -270,14 +277,16 @@ def _silences(state_dir: str) -> ChangedRows:
 def start_silent_pages(link_lines: DataFrame, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Report each page once it has not been fetched for seven days of the feed's time.
 
-    A timer wakes a page's state, so the page itself need not send a line. Late lines
-    withdraw the silences that they disprove.
+    Pages are watched in groups, with one timer for the page of a group that is due next,
+    so the page itself need not send a line. Late lines withdraw the silences that they
+    disprove.
     """
     lines = parse_adjacency(_with_clock(link_lines, "0 seconds"))
-    fetches = lines.where("status = 'good'").select("src", F.unix_micros("fetched_at").alias("micros"), "clock")
-    changes = fetches.groupBy("src").applyInPandasWithState(
-        _watch_page, "page_id bigint, micros bigint, silent boolean",
-        "first bigint, last bigint, starts array<bigint>, ends array<bigint>, silent boolean",
+    fetches = lines.where("status = 'good'").select(
+        F.pmod(F.xxhash64("src"), F.lit(WATCHED_GROUPS)).alias("part"), "src",
+        F.unix_micros("fetched_at").alias("micros"), "clock")
+    changes = fetches.groupBy("part").applyInPandasWithState(
+        _watch_pages, "page_id bigint, micros bigint, silent boolean", "points binary, now bigint",
         "update", GroupStateTimeout.EventTimeTimeout)
     rows = changes.select("page_id", F.timestamp_micros("micros").alias("silent_since"), "silent")
     return start_updates(rows, [_silences(state_dir)], state_paths(state_dir, "silent_pages")[0], trigger)

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 
 import oracle
@@ -118,3 +119,17 @@ def test_many_fetches_of_two_pages_give_one_answer_to_each_link(spark, scratch):
     await_all([S.start_answered_links(spark, feed.state)])
     written = spark.read.parquet(S.state_paths(feed.state, "answered_links")[1])
     assert sorted((r.line_id, r.answer_line_id) for r in written.collect()) == [(i, i + 1) for i in range(59)]
+
+
+def test_pages_watched_together_have_the_silences_of_each(spark):
+    draw = np.random.default_rng(5)
+    fetches = np.column_stack([draw.integers(-20, 20, 400), draw.integers(0, 100 * S.SILENCE // 7, 400)])
+    points = np.empty((0, 3), dtype=np.int64)
+    for some in np.array_split(fetches, 23):
+        points = S._add_fetches(points, some)
+    now = int(fetches[:, 1].max())
+    want = set()
+    for page in set(fetches[:, 0].tolist()):
+        times = sorted(set(fetches[fetches[:, 0] == page, 1].tolist()))
+        want |= {(page, at) for at, then in zip(times, [*times[1:], now]) if then - at >= S.SILENCE}
+    assert {tuple(p) for p in points[S._silent(points, now // 1000), :2].tolist()} == want and len(want) > 40
