@@ -90,34 +90,55 @@ def _too_late() -> Column:
     return F.window("fetched_at", "1 hour")["end"] <= F.col("late_before")
 
 
+def _closed_hours(state_dir: str) -> ChangedRows:
+    return ChangedRows(state_paths(state_dir, "hourly_links")[1], HOURLY_SCHEMA, ["hour", "page_id"])
+
+
 def start_hourly_link_counts(spark: SparkSession, state_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the inbound links of an hour once it closes: when a line over three days younger has come.
 
-    Reads the lines that ``start_dated_lines`` appends. Counts of open hours are kept
-    in the state store; closing removes them.
+    Reads the lines that ``start_dated_lines`` appends. The state store holds one row for
+    each open hour, and closing removes it. The links of a closed hour are then counted
+    where its lines are stored: all that were on time are there, as the line that closed
+    the hour makes any later one too late.
     """
     on_time = _stream_dated_lines(spark, state_dir).where(~_too_late()).withWatermark("fetched_at", LATENESS)
     # Lines without links move the time on too, so they are dropped only after it is read.
-    counts = (on_time.select("fetched_at", F.explode_outer("dsts").alias("page_id")).where("page_id IS NOT NULL")
-              .groupBy(F.window("fetched_at", "1 hour").alias("span"), "page_id").agg(F.count(F.lit(1)).alias("cnt")))
-    checkpoint, path = state_paths(state_dir, "hourly_links")
-    return start_file_sink(counts.select(F.col("span.start").alias("hour"), "page_id", "cnt"), path, checkpoint, trigger)
+    hours = (on_time.select("fetched_at", F.explode_outer(F.slice("dsts", 1, 1)).alias("any_page"))
+             .where("any_page IS NOT NULL").groupBy(F.window("fetched_at", "1 hour").alias("span")).count())
+    table = _closed_hours(state_dir)
+
+    def count(closed: DataFrame, batch_id: int) -> None:
+        starts = [r["start"] for r in closed.select("span.start").collect()]  # at most one for each hour of the feed
+        if starts:
+            lines = dated_lines_table(spark, state_dir).where(
+                (F.col("fetched_at") >= min(starts)) & (F.col("fetched_at") < max(starts) + timedelta(hours=1))
+                & ~_too_late())
+            counts = (lines.select(_hour().alias("hour"), "dsts").where(F.col("hour").isin(starts))
+                      .select("hour", F.explode("dsts").alias("page_id"))
+                      .groupBy("hour", "page_id").agg(F.count(F.lit(1)).alias("cnt")))
+            table.append(counts, batch_id)
+
+    return start_updates(hours.select("span"), [table], state_paths(state_dir, "hourly_links")[0], trigger, count,
+                         mode="append")
 
 
 def closed_hours_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """``hour, page_id, cnt`` as written when each hour closed."""
-    return spark.read.schema(HOURLY_SCHEMA).parquet(state_paths(state_dir, "hourly_links")[1])
+    return _closed_hours(state_dir).current(spark)
 
 
 def hourly_link_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """``hour, page_id, cnt``: closed hours, what came too late for them, and the open hours so far."""
-    closed = closed_hours_table(spark, state_dir)
+    closed = _closed_hours(state_dir).all_rows(spark)
     # One row for each hour of the feed.
     written = F.broadcast(closed.select("hour").distinct().withColumn("written", F.lit(True)))
     lines = dated_lines_table(spark, state_dir).select(_hour().alias("hour"), _too_late().alias("late"), "dsts")
     other = (lines.join(written, "hour", "left").where("late OR written IS NULL")
-             .select("hour", F.explode("dsts").alias("page_id"), F.lit(1).cast("long").alias("cnt")))
-    return closed.unionByName(other).groupBy("hour", "page_id").agg(F.sum("cnt").alias("cnt"))
+             .select("hour", F.explode("dsts").alias("page_id"), F.lit(0).cast("long").alias("cnt"), F.lit(1).alias("more")))
+    # After a restart an hour may have been written twice, with the same counts.
+    return (closed.select("hour", "page_id", "cnt", F.lit(0).alias("more")).unionByName(other)
+            .groupBy("hour", "page_id").agg((F.max("cnt") + F.sum("more")).alias("cnt")))
 
 
 def hourly_link_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,3 +133,12 @@ def test_pages_watched_together_have_the_silences_of_each(spark):
         times = sorted(set(fetches[fetches[:, 0] == page, 1].tolist()))
         want |= {(page, at) for at, then in zip(times, [*times[1:], now]) if then - at >= S.SILENCE}
     assert {tuple(p) for p in points[S._silent(points, now // 1000), :2].tolist()} == want and len(want) > 40
+
+
+def test_an_open_hour_takes_one_row_of_state(spark, scratch):
+    feed = Feed(spark, scratch)
+    await_all([S.start_dated_lines(feed.add((1, 0.5, "1: 2 3 4 5"), (2, 0.6, "2: 6 7"), (3, 1.5, "3: 8")), feed.state)])
+    hours = S.start_hourly_link_counts(spark, feed.state)
+    await_all([hours])
+    assert hours.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert S.hourly_link_counts_table(spark, feed.state).count() == 7
