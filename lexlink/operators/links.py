@@ -7,7 +7,7 @@ aggregation folds hub pages inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexlink.operators.joins import is_small
@@ -16,6 +16,8 @@ from lexlink.operators.ranking import top_n
 
 # A set of league member ids is shipped to every task only up to this many ids.
 MEMBER_BROADCAST_ROWS = 2_000_000
+# Successive fetches that are compared in one task.
+FETCHES_PER_BLOCK = 10_000
 
 
 def explode_links(adj: DataFrame, keep: list[str] | None = None, with_position: bool = False) -> DataFrame:
@@ -67,21 +69,45 @@ def link_history(adj: DataFrame) -> DataFrame:
 
     One row per link and unbroken run of fetches of ``src`` that list ``dst``.
     ``valid_to`` is the time of the next fetch, null while the link exists.
-    Fetches are numbered over all pages at once, then the links found in them;
-    inside a run both numbers grow by one, so their difference names the run.
-    No window holds all fetches of one page, however often it was fetched.
+    Fetches are numbered over all pages at once and each is compared with the one
+    before and the one after it in blocks of even size, so no window holds all fetches of one page, however
+    often it was fetched. A link that neither of them lists is a run of its own. Of
+    longer runs only the first and the last fetch are shuffled, to find each other.
     """
     fetches = number_rows(adj.select("src", "fetched_at", "line_id", F.array_distinct("dsts").alias("dsts")),
                           ["src", "fetched_at", "line_id"], "fetch")
-    following = fetches.select("src", (F.col("fetch") - 1).alias("fetch"), F.col("fetched_at").alias("next_at"))
-    found = (fetches.join(following, ["src", "fetch"], "left")
-             .select("src", F.explode("dsts").alias("dst"), "fetch", "line_id", "fetched_at", "next_at"))
-    runs = (number_rows(found, ["src", "dst", "fetch"], "link")
-            .groupBy("src", "dst", (F.col("fetch") - F.col("link")).alias("run"))
-            .agg(F.min_by("line_id", "fetch").alias("first_line"), F.min("fetched_at").alias("valid_from"),
-                 F.max("next_at").alias("last"), F.count("next_at").alias("ended"), F.count(F.lit(1)).alias("fetches")))
-    return runs.select("src", "dst", "first_line", "valid_from",
-                       F.when(F.col("ended") == F.col("fetches"), F.col("last")).alias("valid_to"), "fetches")
+    none = F.array().cast("array<bigint>")
+
+    def marked(dsts: Column, begins: bool, ends: bool) -> Column:
+        return F.transform(dsts, lambda d: F.struct(
+            d.alias("dst"), F.lit(begins).alias("begins"), F.lit(ends).alias("ends")))
+
+    def block(fetch: Column) -> Column:
+        return F.floor(fetch / F.lit(FETCHES_PER_BLOCK))
+
+    # The first and the last fetch of a block are copied to the block next to them.
+    nearby = Window.partitionBy("block").orderBy("fetch")
+    last, following = (F.when(step("src").over(nearby) == F.col("src"), step(F.struct("fetched_at", "dsts")).over(nearby))
+                       for step in (F.lag, F.lead))
+    compared = (fetches.select("*", F.explode(F.sequence(block(F.col("fetch") - 1), block(F.col("fetch") + 1))).alias("block"))
+                .select("*", last.alias("last"), following.alias("following")).where(F.col("block") == block(F.col("fetch")))
+                .select("src", "fetch", "line_id", "fetched_at", F.col("following.fetched_at").alias("next_at"),
+                        F.array_except("dsts", F.coalesce("last.dsts", none)).alias("begun"),
+                        F.array_except("dsts", F.coalesce("following.dsts", none)).alias("ended")))
+    ends = compared.select("src", "fetch", "line_id", "fetched_at", "next_at", F.inline(F.concat(
+        marked(F.array_intersect("begun", "ended"), True, True), marked(F.array_except("begun", "ended"), True, False),
+        marked(F.array_except("ended", "begun"), False, True))))
+    single = ends.where("begins AND ends").select(
+        "src", "dst", F.col("line_id").alias("first_line"), F.col("fetched_at").alias("valid_from"),
+        F.col("next_at").alias("valid_to"), F.lit(1).cast("bigint").alias("fetches"))
+    # Beginnings and ends of one link take turns.
+    in_order = Window.partitionBy("src", "dst").orderBy("fetch")
+    longer = (ends.where("NOT (begins AND ends)")
+              .select("src", "dst", "begins", F.col("line_id").alias("first_line"), F.col("fetched_at").alias("valid_from"),
+                      F.lead("next_at").over(in_order).alias("valid_to"),
+                      (F.lead("fetch").over(in_order) - F.col("fetch") + 1).alias("fetches"))
+              .where("begins").drop("begins"))
+    return single.unionByName(longer)
 
 
 def member_link_count(edges: DataFrame, members: DataFrame) -> DataFrame:
