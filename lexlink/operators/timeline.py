@@ -64,17 +64,21 @@ def mutual_periods(history: DataFrame) -> DataFrame:
     ``history`` holds the periods of each link, as ``link_history`` gives them. Those
     of one link never overlap, so a period can share its start only with the latest
     period of the opposite link that began by then. Periods that only touch share nothing.
+    The periods of two pages are shuffled once and passed in order of time.
     """
     periods = (history.where("src <> dst AND (valid_to IS NULL OR valid_to > valid_from)")
                .select(F.least("src", "dst").alias("page_a"), F.greatest("src", "dst").alias("page_b"),
                        "valid_from", (F.col("src") < F.col("dst")).alias("forward"), "valid_to"))
-    period = F.struct("page_a", "page_b", "valid_to")
-    known = carry_forward(periods, ["page_a", "page_b", "valid_from", "forward"],
-                          {"there": F.when(F.col("forward"), period), "back": F.when(~F.col("forward"), period)})
-    other = F.when(F.col("forward"), F.col("back")).otherwise(F.col("there"))
-    return (known.withColumn("other", other)
-            .where("other.page_a = page_a AND other.page_b = page_b "
-                   "AND (other.valid_to IS NULL OR other.valid_to > valid_from)")
+    so_far = (Window.partitionBy("page_a", "page_b").orderBy("valid_from", "forward")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    period = F.struct("valid_to")
+
+    def latest(which: Column) -> Column:
+        return F.last(F.when(which, period), ignorenulls=True).over(so_far)
+
+    known = periods.select("*", latest(F.col("forward")).alias("there"), latest(~F.col("forward")).alias("back"))
+    return (known.withColumn("other", F.when(F.col("forward"), F.col("back")).otherwise(F.col("there")))
+            .where("other IS NOT NULL AND (other.valid_to IS NULL OR other.valid_to > valid_from)")
             .select("page_a", "page_b", F.col("valid_from").alias("mutual_from"),
                     F.least("valid_to", "other.valid_to").alias("mutual_to")))
 

@@ -105,3 +105,14 @@ def test_trending_pages_have_no_row_for_each_day_of_a_span(spark):
     found = timeline.trending_pages(daily, first, last)
     assert "posexplode" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.collect())) == [(date(2026, 1, day), 1, 2, 0) for day in range(20, 27)]
+
+
+def test_periods_of_two_pages_are_shuffled_once(spark):
+    at = [datetime(2024, 5, day, tzinfo=timezone.utc) for day in range(1, 6)]
+    history = spark.createDataFrame([(1, 2, at[0], at[3]), (2, 1, at[1], at[2]), (2, 1, at[2], None), (1, 2, at[4], None)],
+                                    "src bigint, dst bigint, valid_from timestamp, valid_to timestamp")
+    periods = timeline.mutual_periods(history)
+    assert {tuple(r) for r in periods.select("page_a", "page_b", F.dayofmonth("mutual_from"), F.dayofmonth("mutual_to")).collect()} == {
+        (1, 2, 2, 3), (1, 2, 3, 4), (1, 2, 5, None)}
+    assert periods._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert periods._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
