@@ -109,12 +109,13 @@ def start_hourly_link_counts(spark: SparkSession, state_dir: str, trigger: dict
     table = _closed_hours(state_dir)
 
     def count(closed: DataFrame, batch_id: int) -> None:
-        starts = [r["start"] for r in closed.select("span.start").collect()]  # at most one for each hour of the feed
+        # At most one for each hour of the feed.
+        starts = [r[0] for r in closed.select(F.unix_micros("span.start")).collect()]
         if starts:
             lines = dated_lines_table(spark, state_dir).where(
-                (F.col("fetched_at") >= min(starts)) & (F.col("fetched_at") < max(starts) + timedelta(hours=1))
-                & ~_too_late())
-            counts = (lines.select(_hour().alias("hour"), "dsts").where(F.col("hour").isin(starts))
+                (F.col("fetched_at") >= F.timestamp_micros(F.lit(min(starts))))
+                & (F.col("fetched_at") < F.timestamp_micros(F.lit(max(starts))) + timedelta(hours=1)) & ~_too_late())
+            counts = (lines.select(_hour().alias("hour"), "dsts").where(F.unix_micros("hour").isin(starts))
                       .select("hour", F.explode("dsts").alias("page_id"))
                       .groupBy("hour", "page_id").agg(F.count(F.lit(1)).alias("cnt")))
             table.append(counts, batch_id)
@@ -180,8 +181,9 @@ def _answers(lines: DataFrame) -> DataFrame:
 
 def _with_partners(new: DataFrame, stored: DataFrame) -> DataFrame:
     """``new`` lines, and those of ``stored`` that were fetched within a day of any of them."""
-    first, last = new.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-    near = stored.where(F.col("fetched_at").between(F.lit(first) - A_DAY, F.lit(last) + A_DAY))
+    ends = new.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(end)) for end in ends)
+    near = stored.where(F.col("fetched_at").between(first - A_DAY, last + A_DAY))
     return (new.withColumn("new", F.lit(True))
             .unionByName(near.join(new.select("line_id"), "line_id", "left_anti").withColumn("new", F.lit(False))))
 
