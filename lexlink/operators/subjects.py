@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexlink.functions.text import TITLE_TOKEN, normalize_word
 from lexlink.operators.graph import connected_components
+from lexlink.operators.joins import maybe_broadcast
 from lexlink.operators.ranking import top_n_per_group
 from lexlink.operators.text import remove_stopwords, title_words
 from lexlink.session import checkpoint_root
@@ -139,31 +140,40 @@ def duplicate_pages(names: DataFrame, counts: DataFrame) -> DataFrame:
 def unlinked_mentions(names: DataFrame, links: DataFrame) -> DataFrame:
     """``page_id, mentioned_page``: pages whose name holds another page's whole name, without a link to it.
 
-    Names of one word, or of several pages, belong to no page. Every run of up to
+    ``links`` holds ``src, dsts``, a list of targets per row. Names of one word, or
+    of several pages, belong to no page. Every shorter run of up to
     ``NAME_KEY_WORDS`` words of a name is looked up among the names that belong to a
     page, by a digest, so that names do not travel with each of their runs. Longer
-    names are found by their first words and then compared whole.
+    names are found by their first words and then compared whole. Only the links
+    of pages that mention others are taken out of their lists.
     """
     def digest(words: Column) -> Column:
-        return F.md5(F.array_join(words, " "))  # words hold no spaces
+        return F.unhex(F.md5(F.array_join(words, " ")))  # words hold no spaces
 
+    def run_keys(n: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: digest(F.slice("name", i, n)))
+
+    checkpoint_root(names.sparkSession)
     size = F.size("name")
     owned = (names.where(size > 1).groupBy("name").agg(F.min("page_id").alias("mentioned_page"),
                                                        F.max("page_id").alias("other"))
-             .where("mentioned_page = other")
-             .select("mentioned_page", size.alias("words"),
-                     digest(F.slice("name", 1, NAME_KEY_WORDS)).alias("key"), digest(F.col("name")).alias("mention_key")))
-    runs = F.flatten(F.transform(F.sequence(F.lit(2), F.least(size, F.lit(NAME_KEY_WORDS))), lambda n: F.transform(
-        F.sequence(F.lit(1), size - n + 1), lambda i: F.struct(digest(F.slice("name", i, n)).alias("key"), i.alias("at")))))
-    longer = names.where(size > 2).select("page_id", "name", size.alias("size"), digest(F.col("name")).alias("name_key"))
+             .where("mentioned_page = other"))
     # Spark would take the runs for as small as their names and send them to every task.
-    found = (longer.select("page_id", "name_key", "size", F.inline(runs))
-             .join(owned.hint("merge"), "key")
-             .where("words < size AND page_id != mentioned_page"))
-    long = (found.where(F.col("words") > NAME_KEY_WORDS)
-            .join(longer.select("page_id", "name_key", "name"), ["page_id", "name_key"])
-            .where(digest(F.slice("name", F.col("at"), F.col("words"))) == F.col("mention_key")))
-    pairs = (found.where(F.col("words") <= NAME_KEY_WORDS).select("page_id", "mentioned_page")
-             .unionByName(long.select("page_id", "mentioned_page")).distinct())
-    return pairs.join(links.select(F.col("src").alias("page_id"), F.col("dst").alias("mentioned_page")),
-                      ["page_id", "mentioned_page"], "left_anti")
+    runs = F.flatten(F.transform(F.sequence(F.lit(2), F.least(size - 1, F.lit(NAME_KEY_WORDS))), run_keys))
+    short = (names.where(size > 2).select("page_id", F.explode(runs).alias("key"))
+             .join(owned.where(size <= NAME_KEY_WORDS).select("mentioned_page", digest(F.col("name")).alias("key"))
+                   .hint("merge"), "key"))
+    holders = names.where(size > NAME_KEY_WORDS + 1).select("page_id", "name", digest(F.col("name")).alias("name_key"))
+    long = (holders.select("page_id", "name_key", size.alias("size"), F.posexplode(run_keys(F.lit(NAME_KEY_WORDS))).alias("at", "key"))
+            .join(owned.where(size > NAME_KEY_WORDS)
+                  .select("mentioned_page", size.alias("words"), digest(F.slice("name", 1, NAME_KEY_WORDS)).alias("key"),
+                          digest(F.col("name")).alias("mention_key")).hint("merge"), "key")
+            .where("at + words <= size AND words < size AND page_id != mentioned_page")
+            .join(holders, ["page_id", "name_key"])
+            .where(digest(F.slice("name", F.col("at") + 1, F.col("words"))) == F.col("mention_key")))
+    pairs = (short.where("page_id != mentioned_page").select("page_id", "mentioned_page")
+             .unionByName(long.select("page_id", "mentioned_page")).distinct().checkpoint())
+    sources = maybe_broadcast(pairs.select(F.col("page_id").alias("src")).distinct())
+    known = (links.join(sources, "src", "left_semi")
+             .select(F.col("src").alias("page_id"), F.explode("dsts").alias("mentioned_page")))
+    return pairs.join(known, ["page_id", "mentioned_page"], "left_anti")

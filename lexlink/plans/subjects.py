@@ -134,8 +134,7 @@ def run_duplicate_pages_job(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def unlinked_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``page_id, mentioned_page``: pages that name another page in their title but do not link to it."""
-    links = _adjacency(spark, tables_dir).select("src", F.explode("dsts").alias("dst"))
-    return S.unlinked_mentions(_names(spark, tables_dir), links)
+    return S.unlinked_mentions(_names(spark, tables_dir), _adjacency(spark, tables_dir).select("src", "dsts"))
 
 
 UNLINKED_MENTIONS_SQL = (

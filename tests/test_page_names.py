@@ -55,6 +55,12 @@ def test_mentions_of_whole_names(spark, scratch, monkeypatch, key_words):
         (2, 3), (3, 1), (9, 1), (9, 3)}
 
 
+def test_only_links_of_pages_that_mention_others_are_unpacked(spark, scratch):
+    _tables(spark, scratch, [(1, "red fox"), (2, "the red fox")], ["3: 1 2"])
+    plan = subjects.unlinked_mentions_job(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("explode(dsts") < plan.find("Join LeftSemi")  # the first steps of a plan are printed last
+
+
 def test_frequent_lines_are_found_without_a_shuffle(spark):
     folder = oracle.data_dir("sf0.001")
     lines = spark.read.parquet(f"{folder}/title_lines.parquet").where("length(text) > 0").select("line_no", "text")
