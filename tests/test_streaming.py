@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lexlink.streaming import sampling as stream_sampling
 from lexlink.streaming import titles as stream_titles
 from lexlink.streaming.changelog import ChangedRows
 from lexlink.streaming.runner import await_all
-from lexlink.streaming.sources import stream_parquet
+from lexlink.streaming.sources import stream_parquet, stream_table
 
 SCALE = "sf0.01"
 PARTS = 4
@@ -126,6 +127,18 @@ def test_league_rank_changes_resume_and_count_a_repeated_batch_once(spark, scrat
         ("2024-05-03", "a", 3, None, 0), ("2024-05-03", "a", 2, 0, 1), ("2024-05-03", "a", 1, 1, 2)}
 
 
+def test_league_rank_changes_keep_no_state_for_each_line(spark, scratch):
+    rows = [(1, datetime(2024, 5, 1), "9: 1"), (1, datetime(2024, 5, 1), "9: 1"), (2, datetime(2024, 5, 2), "9: 2")]
+    write_tables(spark, scratch, link_lines=(rows, "line_id bigint, fetched_at timestamp, line string"))
+    members = spark.createDataFrame([("a", 1), ("a", 2)], "league string, page_id bigint")
+    state = os.path.join(scratch, "state")
+    queries = stream_links.start_league_rank_changes(stream_table(spark, scratch, "link_lines"), members, state)
+    await_all(queries)
+    assert not any(p.stateOperators for p in queries[0].recentProgress)
+    assert {r.line_id for r in stream_links._seen_lines(state).current(spark).collect()} == {1, 2}
+    assert stream_links._member_counts(state).current(spark).agg(F.sum("cnt")).first()[0] == 2
+
+
 def test_title_counts_resume(spark, scratch):
     d = oracle.data_dir(SCALE)
     stops = read_table(spark, d, "stop_words")
