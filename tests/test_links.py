@@ -143,6 +143,12 @@ def test_side_list_reader(spark, scratch):
     assert [r.value for r in read_side_list(spark, path).collect()][-1] == "42"
 
 
+def test_component_sizes_parse_the_feed_once(spark, tables):
+    from lexlink.plans import graph as graph_jobs
+    sizes = graph_jobs.component_sizes(spark, tables)
+    assert "regexp_extract_all" not in sizes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_component_sizes(spark, tables):
     from lexlink.plans import graph as graph_jobs
     got = [(r.component, r.pages, r.links) for r in graph_jobs.component_sizes(spark, tables).collect()]
